@@ -41,14 +41,36 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, float(f"{v:.5g}")))
+        elif v is None:
+            out.append((0, 0))
+        else:
+            out.append((2, repr(v)))
+    return out
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, sql: str, folder: str) -> None:
+    """Same columns and the same multiset of rows; doubles compared with a tolerance."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, folder)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
+    assert len(s_rows) == len(d_rows), f"{len(s_rows)} spark rows vs {len(d_rows)} reference rows"
     s = Counter(tuple(_norm(v) for v in r) for r in s_rows)
     d = Counter(tuple(_norm(v) for v in r) for r in d_rows)
-    only_s = list((s - d).elements())[:5]
-    only_d = list((d - s).elements())[:5]
-    assert not only_s and not only_d, (
-        f"{len(s_rows)} spark rows vs {len(d_rows)} reference rows; "
-        f"only in spark: {only_s}; only in reference: {only_d}")
+    only_s = sorted((s - d).elements(), key=_sort_key)
+    only_d = sorted((d - s).elements(), key=_sort_key)
+    bad = [(a, b) for a, b in zip(only_s, only_d) if not _close(a, b)]
+    assert len(only_s) == len(only_d) and not bad, (
+        f"{len(only_s)} rows differ; first: {bad[:3] or (only_s[:3], only_d[:3])}")
