@@ -71,6 +71,11 @@ class TableStore:
         writer.parquet(target)
         return target
 
+    def new_scratch(self, name: str) -> str:
+        """A fresh folder under ``<root>/_runs/<name>/`` for one run's own files."""
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        return f"{self.root}/_runs/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 

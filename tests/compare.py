@@ -74,3 +74,12 @@ def assert_same(df, sql: str, folder: str) -> None:
     bad = [(a, b) for a, b in zip(only_s, only_d) if not _close(a, b)]
     assert len(only_s) == len(only_d) and not bad, (
         f"{len(only_s)} rows differ; first: {bad[:3] or (only_s[:3], only_d[:3])}")
+
+
+def assert_frames_equal(actual, expected) -> None:
+    """Two DataFrames hold the same multiset of rows (columns compared by name)."""
+    cols = sorted(expected.columns)
+    assert sorted(actual.columns) == cols
+    a = Counter(tuple(_norm(v) for v in r) for r in actual.select(*cols).collect())
+    e = Counter(tuple(_norm(v) for v in r) for r in expected.select(*cols).collect())
+    assert a == e, f"only actual: {list((a - e).elements())[:3]}; only expected: {list((e - a).elements())[:3]}"
