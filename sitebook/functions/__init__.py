@@ -15,6 +15,7 @@ from sitebook.functions.dates import (
 from sitebook.functions.numbers import (
     abbreviate_amount,
     capped_ratio,
+    exact_sum,
     format_amount,
     nan_to_zero,
     pct_variance,
@@ -30,7 +31,7 @@ from sitebook.functions.text import (
 )
 
 __all__ = [
-    "abbreviate_amount", "capped_ratio", "category_by_keywords", "concat_strict",
+    "abbreviate_amount", "capped_ratio", "category_by_keywords", "concat_strict", "exact_sum",
     "first_token", "format_amount", "format_hhmm", "month_number", "nan_to_zero",
     "parse_clock_seconds", "parse_date_any", "path_segment", "path_tail",
     "pct_variance", "row_share", "seconds_between", "time_of_day_seconds", "wrap_words",

@@ -15,6 +15,16 @@ def nan_to_zero(c) -> Column:
     return F.coalesce(F.nanvl(_col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
+# Amounts are summed as decimals so that a sum does not depend on the order of
+# its terms; this matters when the sum is then rounded or truncated.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum(c) -> Column:
+    """Order-independent sum of a double column, returned as double."""
+    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+
+
 def pct_variance(new, old, base) -> Column:
     """``(new - old) / base * 100`` rounded half to even; 0 when base is 0."""
     new, old, base = _col(new), _col(old), _col(base)

@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitebook.functions import abbreviate_amount, capped_ratio, format_amount, pct_variance
+from sitebook.functions import (abbreviate_amount, capped_ratio, exact_sum, format_amount,
+                                pct_variance)
+from sitebook.functions.numbers import EXACT_SUM_TYPE
 from sitebook.operators.joins import sized_broadcast
 from sitebook.plans.procurement import mart_table
 from sitebook.sources.store import default_store
@@ -60,7 +62,7 @@ def report_base(mart: DataFrame, cost_centres: DataFrame, year: int = REPORT_YEA
 
 def _sums(cols: Sequence[str], names: Sequence[str] | None = None) -> list:
     names = names or cols
-    return [F.coalesce(F.sum(c), F.lit(0.0)).alias(n) for c, n in zip(cols, names)]
+    return [F.coalesce(exact_sum(c), F.lit(0.0)).alias(n) for c, n in zip(cols, names)]
 
 
 def monthly_provision(base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +76,7 @@ def annual_kpis(base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rounded year totals and two variances computed from the rounded totals."""
     names = ["est_total", "ord_total", "in_plan_total", "off_plan_total"]
     totals = base.groupBy(*by).agg(*[
-        F.bround(F.coalesce(F.sum(c), F.lit(0.0)), 0).alias(n)
+        F.bround(F.coalesce(exact_sum(c), F.lit(0.0)), 0).alias(n)
         for c, n in zip(COST_MEASURES, names)])
     return totals.select(
         *by, *[F.col(n).cast("long").alias(n) for n in names],
@@ -104,7 +106,7 @@ def cumulative_provision(base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     monthly = monthly_provision(base, by)
     w = Window.partitionBy(*by).orderBy("month_no").rowsBetween(Window.unboundedPreceding, 0)
     names = ["cum_est_cost", "cum_ord_cost", "cum_in_plan_cost", "cum_off_plan_cost"]
-    running = [F.sum(c).over(w) for c in COST_MEASURES]
+    running = [F.sum(F.col(c).cast(EXACT_SUM_TYPE)).over(w).cast("double") for c in COST_MEASURES]
     return monthly.select(*by, "month_no", "month_name", *[
         F.when(r != 0, r).alias(n) for r, n in zip(running, names)])
 
@@ -151,7 +153,7 @@ def receipt_split(base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     flag = F.col("prior_flag")
 
     def total(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("rcv_cost"))), F.lit(0.0))
+        return F.coalesce(exact_sum(F.when(cond, F.col("rcv_cost"))), F.lit(0.0))
 
     return base.groupBy(*by).agg(
         total(flag == "yes").alias("off_plan_cost"),

@@ -182,16 +182,16 @@ base AS (
 """
 
 MONTHLY_PROVISION_SQL = _MART + """
-SELECT month_no, month_name, sum(est_cost) AS est_cost, sum(ord_cost) AS ord_cost,
-       sum(rcv_cost_in_plan) AS rcv_cost_in_plan, sum(rcv_cost_off_plan) AS rcv_cost_off_plan
+SELECT month_no, month_name, CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBLE) AS est_cost, CAST(sum(CAST(ord_cost AS DECIMAL(38,10))) AS DOUBLE) AS ord_cost,
+       CAST(sum(CAST(rcv_cost_in_plan AS DECIMAL(38,10))) AS DOUBLE) AS rcv_cost_in_plan, CAST(sum(CAST(rcv_cost_off_plan AS DECIMAL(38,10))) AS DOUBLE) AS rcv_cost_off_plan
 FROM base WHERE month_no IS NOT NULL GROUP BY month_no, month_name
 """
 
 ANNUAL_KPIS_SQL = _MART + """
-, t AS (SELECT round_even(coalesce(sum(est_cost), 0), 0) AS e,
-               round_even(coalesce(sum(ord_cost), 0), 0) AS o,
-               round_even(coalesce(sum(rcv_cost_in_plan), 0), 0) AS i,
-               round_even(coalesce(sum(rcv_cost_off_plan), 0), 0) AS f FROM base)
+, t AS (SELECT round_even(coalesce(CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBLE), 0), 0) AS e,
+               round_even(coalesce(CAST(sum(CAST(ord_cost AS DECIMAL(38,10))) AS DOUBLE), 0), 0) AS o,
+               round_even(coalesce(CAST(sum(CAST(rcv_cost_in_plan AS DECIMAL(38,10))) AS DOUBLE), 0), 0) AS i,
+               round_even(coalesce(CAST(sum(CAST(rcv_cost_off_plan AS DECIMAL(38,10))) AS DOUBLE), 0), 0) AS f FROM base)
 SELECT CAST(e AS BIGINT) AS est_total, CAST(o AS BIGINT) AS ord_total,
        CAST(i AS BIGINT) AS in_plan_total, CAST(f AS BIGINT) AS off_plan_total,
        CAST(CASE WHEN e = 0 THEN 0 ELSE round_even((o - e) / e * 100, 0) END AS BIGINT)
@@ -202,8 +202,8 @@ FROM t
 """
 
 COST_CENTRE_VARIANCE_SQL = _MART + """
-, s AS (SELECT cc_code, cc_group, cc_name, sort_no, sum(est_cost) AS e, sum(ord_cost) AS o,
-               sum(rcv_cost_in_plan) AS i, sum(rcv_cost_off_plan) AS f
+, s AS (SELECT cc_code, cc_group, cc_name, sort_no, CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBLE) AS e, CAST(sum(CAST(ord_cost AS DECIMAL(38,10))) AS DOUBLE) AS o,
+               CAST(sum(CAST(rcv_cost_in_plan AS DECIMAL(38,10))) AS DOUBLE) AS i, CAST(sum(CAST(rcv_cost_off_plan AS DECIMAL(38,10))) AS DOUBLE) AS f
         FROM base WHERE cc_code IS NOT NULL AND cc_group IS NOT NULL AND cc_name IS NOT NULL
           AND sort_no IS NOT NULL
         GROUP BY cc_code, cc_group, cc_name, sort_no)
@@ -219,8 +219,8 @@ FROM s
 """
 
 TOP_ITEMS_BY_COST_SQL = _MART + """
-, s AS (SELECT item_label, sum(est_cost) AS est_cost, sum(ord_cost) AS ord_cost,
-               sum(rcv_cost_in_plan) AS rcv_cost_in_plan, sum(rcv_cost_off_plan) AS rcv_cost_off_plan
+, s AS (SELECT item_label, CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBLE) AS est_cost, CAST(sum(CAST(ord_cost AS DECIMAL(38,10))) AS DOUBLE) AS ord_cost,
+               CAST(sum(CAST(rcv_cost_in_plan AS DECIMAL(38,10))) AS DOUBLE) AS rcv_cost_in_plan, CAST(sum(CAST(rcv_cost_off_plan AS DECIMAL(38,10))) AS DOUBLE) AS rcv_cost_off_plan
         FROM base WHERE item_label IS NOT NULL GROUP BY item_label)
 SELECT CAST(row_number() OVER (ORDER BY est_cost DESC, item_label) AS INTEGER) AS rank_no,
        item_label, est_cost, ord_cost, rcv_cost_in_plan, rcv_cost_off_plan
@@ -228,21 +228,21 @@ FROM s QUALIFY rank_no <= 10
 """
 
 ITEM_SUMMARY_SQL = _MART + """
-SELECT item_label, sum(est_cost) AS est_cost, sum(ord_cost) AS ord_cost,
-       sum(rcv_cost_in_plan) AS in_plan_cost, sum(est_qty) AS est_qty, sum(ord_qty) AS ord_qty,
-       sum(rcv_qty_in_plan) AS in_plan_qty
+SELECT item_label, CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBLE) AS est_cost, CAST(sum(CAST(ord_cost AS DECIMAL(38,10))) AS DOUBLE) AS ord_cost,
+       CAST(sum(CAST(rcv_cost_in_plan AS DECIMAL(38,10))) AS DOUBLE) AS in_plan_cost, CAST(sum(CAST(est_qty AS DECIMAL(38,10))) AS DOUBLE) AS est_qty, CAST(sum(CAST(ord_qty AS DECIMAL(38,10))) AS DOUBLE) AS ord_qty,
+       CAST(sum(CAST(rcv_qty_in_plan AS DECIMAL(38,10))) AS DOUBLE) AS in_plan_qty
 FROM base WHERE item_label IS NOT NULL GROUP BY item_label
 """
 
 RECEIPT_SPLIT_SQL = _MART + """
-SELECT coalesce(sum(CASE WHEN prior_flag = 'yes' THEN rcv_cost END), 0) AS off_plan_cost,
-       coalesce(sum(CASE WHEN prior_flag = 'no' THEN rcv_cost END), 0) AS in_plan_cost,
-       coalesce(sum(CASE WHEN prior_flag IN ('yes', 'no') THEN rcv_cost END), 0) AS flagged_total
+SELECT coalesce(CAST(sum(CAST(CASE WHEN prior_flag = 'yes' THEN rcv_cost END AS DECIMAL(38,10))) AS DOUBLE), 0) AS off_plan_cost,
+       coalesce(CAST(sum(CAST(CASE WHEN prior_flag = 'no' THEN rcv_cost END AS DECIMAL(38,10))) AS DOUBLE), 0) AS in_plan_cost,
+       coalesce(CAST(sum(CAST(CASE WHEN prior_flag IN ('yes', 'no') THEN rcv_cost END AS DECIMAL(38,10))) AS DOUBLE), 0) AS flagged_total
 FROM base
 """
 
 UNMAPPED_COST_CENTRES_SQL = _MART + """
-SELECT cost_centre, count(*) AS row_count, sum(est_cost) AS est_cost, sum(ord_cost) AS ord_cost,
-       sum(rcv_cost) AS rcv_cost
+SELECT cost_centre, count(*) AS row_count, CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBLE) AS est_cost, CAST(sum(CAST(ord_cost AS DECIMAL(38,10))) AS DOUBLE) AS ord_cost,
+       CAST(sum(CAST(rcv_cost AS DECIMAL(38,10))) AS DOUBLE) AS rcv_cost
 FROM base WHERE cc_code IS NULL GROUP BY cost_centre
 """
