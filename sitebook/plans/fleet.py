@@ -113,6 +113,23 @@ def run_folder_load(spark: SparkSession, sheet_rows: DataFrame,
     return written, quarantine_table
 
 
+def run_workbook_folder_load(spark: SparkSession, workbook_folder: str,
+                             store: TableStore | None = None) -> DataFrame:
+    """The morning load straight from a folder of ``.xlsx`` exports.
+
+    Workbooks are decoded in parallel into sheet rows (files that cannot be
+    decoded are written to ``fleet_undecodable``), then loaded as above.
+    """
+    from sitebook.sources.workbooks import read_workbooks
+
+    store = store or default_store(spark)
+    rows, errors = read_workbooks(spark, workbook_folder)
+    rows = store.replace_and_read("fleet_sheet_rows", rows)
+    store.replace("fleet_undecodable", errors)
+    written, quarantine = run_folder_load(spark, rows, store)
+    return folder_load_summary(rows, written, quarantine)
+
+
 def folder_load_summary(sheet_rows: DataFrame, written: dict[str, DataFrame],
                         quarantine: DataFrame) -> DataFrame:
     layouts = sheet_rows.sparkSession.createDataFrame(
