@@ -134,8 +134,9 @@ def folder_load_summary(sheet_rows: DataFrame, written: dict[str, DataFrame],
                         quarantine: DataFrame) -> DataFrame:
     layouts = sheet_rows.sparkSession.createDataFrame(
         [(n, l.prefix) for n, l in LAYOUTS.items()], "layout string, prefix string")
-    files = (sheet_rows.select("file").distinct()
-             .join(F.broadcast(layouts), F.col("file").startswith(F.col("prefix")))
+    folder = F.regexp_extract(F.col("file"), r"^(.*/)", 1)
+    files = (sheet_rows.select("file").distinct().withColumn("prefix", folder)
+             .join(F.broadcast(layouts), "prefix")
              .groupBy("layout").agg(F.count(F.lit(1)).alias("files")))
     rejected = quarantine.groupBy("layout").agg(F.count_distinct("file").alias("quarantined"))
     counts = None
