@@ -122,8 +122,8 @@ SHIFT_KEYS = ["full_name", "position_name", "function_name", "path", "outstaff",
 def shift_attendance(shifted: DataFrame) -> DataFrame:
     """Latest entry and exit per person, shift and work date.
 
-    The table-wide values (newest work date, mean hours) come from a one-row
-    aggregate joined back by broadcast.
+    The table-wide values (newest work date, mean hours) are scalar
+    subqueries: each is one aggregate, computed once and read by every row.
     """
     named = shifted.select(*[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in
                              ("full_name", "position_name", "function_name", "path")],
@@ -138,14 +138,13 @@ def shift_attendance(shifted: DataFrame) -> DataFrame:
             .withColumn("hhmm", F.when(F.col("seconds").isNotNull(), format_hhmm("seconds"))))
     wrapped = F.pmod(F.col("seconds"), F.lit(86400))
     clock_hours = F.floor(wrapped / 3600) + F.floor(F.pmod(wrapped, F.lit(3600)) / 60) / 60
-    overall = rows.agg(F.max("work_date").alias("_newest"),
-                       F.avg(clock_hours).alias("_mean_hours"))
-    out = rows.crossJoin(F.broadcast(overall))
-    return out.select(
+    newest = rows.select(F.max("work_date")).scalar()
+    mean_hours = rows.select(F.avg(clock_hours)).scalar()
+    return rows.select(
         *SHIFT_KEYS, "entry", "exit", "error", "seconds", "hhmm",
-        F.coalesce(F.col("work_date") == F.date_sub("_newest", 1), F.lit(False))
+        F.coalesce(F.col("work_date") == F.date_sub(newest, 1), F.lit(False))
         .alias("is_yesterday"),
-        F.bround("_mean_hours", 0).cast("long").alias("average_hours"))
+        F.bround(mean_hours, 0).cast("long").alias("average_hours"))
 
 
 # ------------------------------------------------------------ sequences ---
@@ -175,14 +174,15 @@ def sequence_attendance(split: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
             .withColumn("seconds", seconds)
             .withColumn("hours", F.col("seconds") / 3600.0)
             .withColumn("hhmm", F.when(F.col("seconds").isNotNull(), format_hhmm("seconds"))))
-    overall = rows.agg(F.avg("hours").alias("average_hours"))
+    average_hours = rows.select(F.avg("hours")).scalar()
     tod = time_of_day_seconds(entry)
     shift = F.when(tod.between(DAY_SHIFT_START, DAY_SHIFT_END), "day").otherwise("night")
     yesterday = F.lit(as_of - dt.timedelta(days=1))
-    return rows.crossJoin(F.broadcast(overall)).select(
+    return rows.select(
         "full_name", "entry_event_id", "exit_event_id", "part", "position_name", "path",
         "outstaff", F.coalesce(F.to_date(entry), F.to_date(exit_)).alias("work_date"),
-        "entry", "exit", "error", "seconds", "hours", "hhmm", "average_hours",
+        "entry", "exit", "error", "seconds", "hours", "hhmm",
+        average_hours.alias("average_hours"),
         F.coalesce(shift, F.lit("night")).alias("shift"),
         F.coalesce(F.to_date(entry) == yesterday, F.lit(False)).alias("is_yesterday"))
 
