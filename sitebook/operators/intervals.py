@@ -4,8 +4,8 @@ Pairing looks at each event's neighbours in a person's time order.  A plain
 window partitioned by person would put all events of one busy card (a shared
 visitor card can hold a large share of the log) into one task, so the window
 is partitioned by person *and* time bucket.  The first and last event of each
-(person, bucket) are then lined up per person - one row per occupied bucket,
-so that step stays small - to give the first event of a bucket its
+(person, bucket) are then lined up per person - at most two rows per occupied
+bucket, so that step stays small - to give the first event of a bucket its
 predecessor and the last event its successor.  The result is identical to an
 unbucketed window.
 """
@@ -28,24 +28,24 @@ def neighbours(events: DataFrame, key: str, order: Sequence[str], payload: Seque
     Events are ordered by ``order`` within ``key``; ``bucket`` must be
     non-decreasing in that order (for example the event time truncated to
     the hour).  NULL ``key`` values are not allowed.
+
+    A window per ``(key, bucket)`` finds neighbours inside a bucket.  Only the
+    first and last event of a bucket can have a neighbour in another bucket;
+    a second window over just those edge events (at most two per key and
+    bucket) supplies it.  No aggregate and no join is needed.
     """
     fields = list(dict.fromkeys([*order, *payload]))
     rec = F.struct(*[F.col(c) for c in fields])
-    sort_key = F.struct(*[F.col(c) for c in order])
     tagged = events.withColumn("_bucket", bucket).withColumn("_rec", rec)
     inner = Window.partitionBy(key, "_bucket").orderBy(*order)
-    local = (tagged.withColumn("_lag", F.lag("_rec").over(inner))
-             .withColumn("_lead", F.lead("_rec").over(inner)))
-    edges = tagged.groupBy(key, "_bucket").agg(
-        F.min_by("_rec", sort_key).alias("_first"), F.max_by("_rec", sort_key).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    edges = edges.select(key, "_bucket",
-                         F.lag("_last").over(across).alias("_bucket_prev"),
-                         F.lead("_first").over(across).alias("_bucket_next"))
-    joined = local.join(edges, [key, "_bucket"])
-    return (joined.withColumn("_prev", F.coalesce("_lag", "_bucket_prev"))
-            .withColumn("_next", F.coalesce("_lead", "_bucket_next"))
-            .drop("_lag", "_lead", "_bucket_prev", "_bucket_next", "_rec", "_bucket"))
+    local = (tagged.withColumn("_prev", F.lag("_rec").over(inner))
+             .withColumn("_next", F.lead("_rec").over(inner)))
+    is_edge = F.col("_prev").isNull() | F.col("_next").isNull()
+    across = Window.partitionBy(key).orderBy(*order)
+    edges = (local.where(is_edge)
+             .withColumn("_prev", F.coalesce(F.col("_prev"), F.lag("_rec").over(across)))
+             .withColumn("_next", F.coalesce(F.col("_next"), F.lead("_rec").over(across))))
+    return local.where(~is_edge).unionByName(edges).drop("_rec", "_bucket")
 
 
 def pair_events(events: DataFrame, key: str = "full_name", time_col: str = "moment",

@@ -26,7 +26,8 @@ from sitebook.functions import (category_by_keywords, concat_strict, format_hhmm
 from sitebook.operators.hierarchy import hierarchy_paths, subtree_pairs
 from sitebook.operators.intervals import pair_events, split_at_midnight
 from sitebook.operators.joins import sized_broadcast
-from sitebook.sources.store import default_store
+from sitebook.session import ensure_checkpoint_dir
+from sitebook.sources.store import TableStore, default_store
 from sitebook.sources.tables import read_tables
 
 # Transaction types that count as gate passes, and the direction each means.
@@ -62,6 +63,12 @@ SOURCE_TABLES = ("gate_events", "people", "org_units")
 
 # ------------------------------------------------------------- inputs ---
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared checkpoint folder (survives lost executors)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def org_unit_paths(org_units: DataFrame, roots: Sequence[int] = ROOTS) -> DataFrame:
     """One row per unit below ``roots``: ``id, root_id, depth, path``."""
     return hierarchy_paths(org_units, roots).select("id", "root_id", "depth", "path")
@@ -136,6 +143,9 @@ def shift_attendance(shifted: DataFrame) -> DataFrame:
                             .when(F.col("exit").isNull(), "No exit"))
             .withColumn("seconds", seconds)
             .withColumn("hhmm", F.when(F.col("seconds").isNotNull(), format_hhmm("seconds"))))
+    # The rows feed both the output and the table-wide scalars; checkpointing
+    # them keeps the scalars from recomputing the grouping.
+    rows = _materialize(rows)
     wrapped = F.pmod(F.col("seconds"), F.lit(86400))
     clock_hours = F.floor(wrapped / 3600) + F.floor(F.pmod(wrapped, F.lit(3600)) / 60) / 60
     newest = rows.select(F.max("work_date")).scalar()
@@ -174,6 +184,8 @@ def sequence_attendance(split: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
             .withColumn("seconds", seconds)
             .withColumn("hours", F.col("seconds") / 3600.0)
             .withColumn("hhmm", F.when(F.col("seconds").isNotNull(), format_hhmm("seconds"))))
+    # Materialized once: the mean would otherwise recompute the pairing.
+    rows = _materialize(rows)
     average_hours = rows.select(F.avg("hours")).scalar()
     tod = time_of_day_seconds(entry)
     shift = F.when(tod.between(DAY_SHIFT_START, DAY_SHIFT_END), "day").otherwise("night")
@@ -348,9 +360,28 @@ def _inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, source_dir, *SOURCE_TABLES)
 
 
+_PATHS_WRITTEN: dict[tuple[str, str, str], str] = {}
+
+
+def paths_table(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                refresh: bool = False) -> DataFrame:
+    """The org paths (with ancestor chains) of ``source_dir`` as a written table.
+
+    The tree is flattened and written once per application and source folder
+    (or again with ``refresh``); the attendance jobs then read that table.
+    """
+    store = store or default_store(spark)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), store.root)
+    if refresh or key not in _PATHS_WRITTEN:
+        nodes = _inputs(spark, source_dir)["org_units"]
+        _PATHS_WRITTEN[key] = store.replace("org_unit_paths", hierarchy_paths(nodes, ROOTS))
+    return spark.read.parquet(_PATHS_WRITTEN[key])
+
+
 def feed_for(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _inputs(spark, source_dir)
-    return gate_event_feed(t["gate_events"], t["people"], org_unit_paths(t["org_units"]))
+    paths = paths_table(spark, source_dir).select("id", "root_id", "depth", "path")
+    return gate_event_feed(t["gate_events"], t["people"], paths)
 
 
 def shift_rows_for(spark, source_dir) -> DataFrame:
@@ -366,7 +397,8 @@ def sequence_rows_for(spark, source_dir) -> DataFrame:
 
 
 def org_unit_paths_job(spark, source_dir):
-    return org_unit_paths(_inputs(spark, source_dir)["org_units"])
+    """Flattens the org tree, writes it as an atomic replace and returns it."""
+    return paths_table(spark, source_dir, refresh=True).select("id", "root_id", "depth", "path")
 
 
 def gate_event_feed_job(spark, source_dir):
@@ -438,7 +470,7 @@ def monthly_hours_by_site_job(spark, source_dir):
 
 def org_subtree_headcount_job(spark, source_dir):
     t = _inputs(spark, source_dir)
-    paths = hierarchy_paths(t["org_units"], ROOTS)
+    paths = paths_table(spark, source_dir)
     feed = gate_event_feed(t["gate_events"], t["people"], paths.select("id", "root_id", "depth",
                                                                         "path"))
     return org_subtree_headcount(feed, paths, t["people"])
