@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitebook.operators.joins import sized_broadcast
 
 TEXT = "text"
 NUMBER = "number"
@@ -107,13 +106,15 @@ def apply_layout(sheet_rows: DataFrame, layout: Layout) -> tuple[DataFrame, Data
             .when(~F.col("_any"), F.lit(f"header row {layout.header_row} is empty")))
     quarantine = status.where(F.col("reason").isNotNull()).select(
         F.lit(layout.name).alias("layout"), "file", "reason")
-    accepted = sized_broadcast(status.where(F.col("reason").isNull()).select("file", "positions"))
+    # One row per accepted file: the join is many-to-one, and adaptive execution
+    # broadcasts it once its measured size is small.
+    accepted = status.where(F.col("reason").isNull()).select("file", "positions")
     data = rows.where(F.col("row_no") > layout.header_row).join(accepted, "file")
     if layout.stamp:
         s_row, s_pos = layout.stamp
         stamps = rows.where(F.col("row_no") == s_row).select(
             "file", F.get(F.col("cells"), s_pos).alias("report_stamp"))
-        data = data.join(sized_broadcast(stamps), "file", "left")
+        data = data.join(stamps, "file", "left")
     out = []
     for c in layout.columns:
         if c.header is not None:

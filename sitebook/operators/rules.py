@@ -107,31 +107,35 @@ def label_lines(lines: DataFrame, rules: list[Rule], out_col: str = "cost_centre
     return lines.withColumn(out_col, expr.cast("string"))
 
 
+def matched_rule_ids(rules: list[Rule], value_of: Callable[[str], Column]) -> Column:
+    """Ids of all rules a line passes, in priority order (the first one labels it)."""
+    ids = [F.when(rule_matches(r, value_of), F.lit(r.rule_id).cast("long")) for r in rules]
+    return F.filter(F.array(*ids), lambda x: x.isNotNull())
+
+
 def rule_usage(lines: DataFrame, rules: list[Rule],
                overrides: Mapping[str, Column] | None = None) -> DataFrame:
     """Per rule: lines matching it alone, and lines it labels as first match.
 
-    One scan of ``lines`` computes every rule's match count as a conditional
-    sum (map-side partial aggregation, one row out); the first-match rule id
-    is another column of the same scan.  The result has one row per rule.
+    Every line is tested against each rule once, giving the ids of the rules
+    it passes in priority order; exploding that short list (never longer than
+    the rule set) and counting per rule gives both figures in one small
+    aggregation.  The result has one row per rule, zeros included.
     """
-    value_of = column_lookup(overrides)
-    first_id = first_match(rules, value_of, lambda r: F.lit(r.rule_id)).cast("long")
-    match_sums = [F.sum(F.when(rule_matches(r, value_of), 1).otherwise(0)).cast("long")
-                  .alias(f"m{r.rule_id}") for r in rules]
-    label_sums = [F.sum(F.when(F.col("_first") == r.rule_id, 1).otherwise(0)).cast("long")
-                  .alias(f"l{r.rule_id}") for r in rules]
+    spark = lines.sparkSession
+    meta = spark.createDataFrame(
+        [(r.rule_id, r.rule_set, r.priority, r.label) for r in rules],
+        "rule_id bigint, rule_set string, priority int, label string")
     if not rules:
-        return lines.sparkSession.createDataFrame(
-            [], "rule_id bigint, rule_set string, priority int, label string, "
-                "matching bigint, labelled bigint, shadowed boolean")
-    totals = lines.withColumn("_first", first_id).agg(*match_sums, *label_sums)
-    stacked = totals.select(F.explode(F.array(*[
-        F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"),
-                 F.lit(r.rule_set).alias("rule_set"),
-                 F.lit(r.priority).cast("int").alias("priority"),
-                 F.lit(r.label).alias("label"),
-                 F.coalesce(F.col(f"m{r.rule_id}"), F.lit(0)).alias("matching"),
-                 F.coalesce(F.col(f"l{r.rule_id}"), F.lit(0)).alias("labelled"))
-        for r in rules])).alias("r")).select("r.*")
-    return stacked.withColumn("shadowed", (F.col("matching") > 0) & (F.col("labelled") == 0))
+        return meta.select("*", F.lit(0).cast("long").alias("matching"),
+                           F.lit(0).cast("long").alias("labelled"),
+                           F.lit(False).alias("shadowed"))
+    hits = (lines.select(F.posexplode(matched_rule_ids(rules, column_lookup(overrides)))
+                         .alias("pos", "rule_id"))
+            .groupBy("rule_id").agg(F.count(F.lit(1)).alias("matching"),
+                                    F.count_if(F.col("pos") == 0).alias("labelled")))
+    usage = meta.join(F.broadcast(hits), "rule_id", "left").select(
+        "rule_id", "rule_set", "priority", "label",
+        F.coalesce("matching", F.lit(0)).cast("long").alias("matching"),
+        F.coalesce("labelled", F.lit(0)).cast("long").alias("labelled"))
+    return usage.withColumn("shadowed", (F.col("matching") > 0) & (F.col("labelled") == 0))
