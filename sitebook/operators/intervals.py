@@ -51,12 +51,14 @@ def neighbours(events: DataFrame, key: str, order: Sequence[str], payload: Seque
 def pair_events(events: DataFrame, key: str = "full_name", time_col: str = "moment",
                 id_col: str = "event_id", direction_col: str = "direction",
                 attrs: Sequence[str] = ("position_name", "path", "outstaff"),
-                bucket_unit: str = "hour") -> DataFrame:
+                bucket_unit: str = "hour", carry: Sequence[str] = ()) -> DataFrame:
     """One row per pair or orphan; every event with a non-NULL key is in exactly one row.
 
     An exit pairs with the key's immediately preceding event when that is an
     entry.  Unpaired entries get a NULL exit, unpaired exits a NULL entry.
     ``attrs`` are taken from the entry event, else from the exit event.
+    Each row is produced by one event (the exit, or an unpaired entry);
+    ``carry`` columns are copied from that event.
     """
     order = [time_col, id_col]
     payload = [direction_col, *attrs]
@@ -76,7 +78,7 @@ def pair_events(events: DataFrame, key: str = "full_name", time_col: str = "mome
     attr_cols = [F.when(paired, F.col(f"_prev.{a}")).otherwise(F.col(a)).alias(a) for a in attrs]
     return rows.select(F.col(key), entry_id.alias("entry_event_id"),
                        exit_id.alias("exit_event_id"), entry_ts.alias("entry"),
-                       exit_ts.alias("exit"), *attr_cols)
+                       exit_ts.alias("exit"), *attr_cols, *[F.col(c) for c in carry])
 
 
 def split_at_midnight(intervals: DataFrame, start: str = "entry", end: str = "exit") -> DataFrame:

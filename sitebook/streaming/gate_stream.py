@@ -10,9 +10,9 @@ event carry the same ``event_id`` and are dropped.
   Spark's state store keeps the open hours, and every micro-batch writes the
   hours it changed to its own folder, so a replayed batch overwrites itself.
 * ``gate_pairs`` keeps the entry/exit pairs current: each micro-batch appends
-  its feed events (batch-numbered, so replays overwrite) and recomputes the
-  pairs of the people it touched.  People are hashed into buckets; only the
-  touched buckets are re-paired and overwritten.
+  its feed events (batch-numbered, so replays overwrite), pairs the events
+  that the watermark has just closed plus one carried event per person, and
+  appends the rows that became final.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitebook.operators.intervals import pair_events
 from sitebook.plans import attendance
+from sitebook.session import ensure_checkpoint_dir
 from sitebook.sources.tables import read_tables
 
-LATENESS = "11 days"
-PAIR_BUCKETS = 64
+LATENESS_DAYS = 11
+LATENESS = f"{LATENESS_DAYS} days"
 
 GATE_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -110,41 +112,137 @@ def current_traffic(spark: SparkSession, updates_path: str) -> DataFrame:
 
 # --------------------------------------------------------------- pairs ---
 
-def _bucket(name: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
+_FEED_COLUMNS = ["event_id", "moment", "direction", "full_name", "position_name", "path",
+                 "outstaff"]
+
+
+def _pair_window(events: DataFrame, tails: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Pairs of ``events`` preceded by each person's carried tail event.
+
+    A tail that already produced its row (an exit) only supplies the
+    predecessor of the person's first new event.  Returns all rows produced by
+    non-tail-context events, each tagged with its producing event id, and the
+    new tails: every person's last event, which is final only if it is an
+    exit.
+    """
+    window = events.select(*_FEED_COLUMNS, F.lit(False).alias("_context"))
+    if tails is not None:
+        window = window.unionByName(tails.select(*_FEED_COLUMNS, F.col("emitted").alias("_context")))
+    window = window.withColumn("_producer", F.col("event_id"))
+    rows = pair_events(window, carry=["_context", "_producer"]).where(~F.col("_context"))
+    last = window.groupBy("full_name").agg(
+        F.max_by(F.struct(*_FEED_COLUMNS), F.struct("moment", "event_id")).alias("e"))
+    new_tails = last.select("e.*").withColumn("emitted", F.col("direction") == "out")
+    return rows.drop("_context"), new_tails
 
 
 def run_gate_pairs(spark: SparkSession, source: str, static_dir: str, out_root: str,
                    max_files_per_trigger: int | None = None,
-                   stop_after_batches: int | None = None,
-                   buckets: int = PAIR_BUCKETS) -> DataFrame:
-    """Keep midnight-split pairs current; returns the pairs after the processed batches."""
+                   stop_after_batches: int | None = None) -> DataFrame:
+    """Keep midnight-split pairs current; returns the pairs after the processed batches.
+
+    Events are accepted up to ``LATENESS`` after the newest event time seen,
+    so everything before that watermark is complete.  Each micro-batch
+    (1) appends its feed events, (2) pairs only the events between the
+    previous and the new watermark, plus one carried tail event per person,
+    (3) appends the rows that are now final and stores the new tails.  Work
+    per batch follows the new data, not the history.  The current result is
+    the final rows plus a provisional pairing of the open window.
+    """
     static = read_tables(spark, static_dir, "people", "org_units")
     paths = attendance.org_unit_paths(static["org_units"]).cache()
-    feed_path, pairs_path = f"{out_root}/feed", f"{out_root}/pairs"
+    ensure_checkpoint_dir(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        feed = attendance.gate_event_feed(batch, static["people"], paths)
-        feed = feed.where(F.col("full_name").isNotNull()).withColumn(
-            "bucket", _bucket(F.col("full_name"), buckets))
-        _overwrite(feed, f"{feed_path}/batch_id={batch_id}")
-        touched = [r["bucket"] for r in
-                   spark.read.parquet(f"{feed_path}/batch_id={batch_id}")
-                   .select("bucket").distinct().collect()]
-        if not touched:
-            return
-        history = (spark.read.parquet(feed_path).where(F.col("bucket").isin(touched))
-                   .dropDuplicates(["event_id"]))
-        pairs = attendance.split_intervals_at_midnight(attendance.pair_gate_events(history))
-        _overwrite(pairs.withColumn("bucket", _bucket(F.col("full_name"), buckets)),
-                   pairs_path, partition_by=["bucket"], dynamic=True)
+        feed = attendance.gate_event_feed(batch, static["people"], paths).where(
+            F.col("full_name").isNotNull()).withColumn("day", F.to_date("moment"))
+        _overwrite(feed, f"{out_root}/events/batch_id={batch_id}", partition_by=["day"])
+        previous = _step_state(spark, out_root, batch_id - 1)
+        newest = spark.read.parquet(f"{out_root}/events/batch_id={batch_id}").agg(
+            F.max("moment")).first()[0]
+        candidates = [t for t in (previous["newest"], newest) if t is not None]
+        newest_all = max(candidates) if candidates else None
+        mark = newest_all - dt.timedelta(days=LATENESS_DAYS) if newest_all is not None else None
+        low = previous["mark"]
+        tails_path = f"{out_root}/tails/step={batch_id}"
+        final_path = f"{out_root}/final/step={batch_id}"
+        prev_tails = _read_optional(spark, f"{out_root}/tails/step={batch_id - 1}")
+        if mark is not None and (low is None or mark > low):
+            events = spark.read.parquet(f"{out_root}/events").where(F.col("moment") < _ntz(mark))
+            if low is not None:
+                events = events.where(F.col("moment") >= _ntz(low))
+            events = events.dropDuplicates(["event_id"])
+            rows, tails = _pair_window(events, prev_tails)
+            tails = tails.checkpoint()
+            open_tail_ins = tails.where(~F.col("emitted")).select(
+                F.col("event_id").alias("_producer"))
+            final = rows.join(open_tail_ins, "_producer", "left_anti")
+            _overwrite(final.drop("_producer"), final_path)
+            _overwrite(tails, tails_path)
+        else:
+            mark = low
+            _overwrite(_empty_rows(spark), final_path)
+            if prev_tails is not None:
+                _overwrite(prev_tails, tails_path)
+        spark.createDataFrame([(newest_all, mark)], "newest timestamp_ntz, mark timestamp_ntz") \
+            .write.mode("overwrite").parquet(f"{out_root}/state/step={batch_id}")
 
     stream = read_gate_stream(spark, source, max_files_per_trigger)
     _drive(stream.writeStream.foreachBatch(write_batch)
            .option("checkpointLocation", f"{out_root}/_checkpoint"), stop_after_batches)
-    return spark.read.parquet(pairs_path).select(
-        "full_name", "entry_event_id", "exit_event_id", "part", "entry", "exit",
-        "position_name", "path", "outstaff")
+    return current_pairs(spark, out_root)
+
+
+def current_pairs(spark: SparkSession, out_root: str) -> DataFrame:
+    """Final rows plus the provisional pairing of the open window, cut at midnight."""
+    state = _latest_state(spark, out_root)
+    if state is None:
+        return attendance.split_intervals_at_midnight(_empty_rows(spark))
+    step, mark = state["step"], state["mark"]
+    final = spark.read.parquet(f"{out_root}/final").drop("step")
+    events = spark.read.parquet(f"{out_root}/events")
+    if mark is not None:
+        events = events.where(F.col("moment") >= _ntz(mark))
+    tails = _read_optional(spark, f"{out_root}/tails/step={step}")
+    open_rows, _ = _pair_window(events.dropDuplicates(["event_id"]), tails)
+    rows = final.unionByName(open_rows.drop("_producer"))
+    return attendance.split_intervals_at_midnight(rows)
+
+
+def _ntz(value: dt.datetime) -> F.Column:
+    """A wall-clock literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _empty_rows(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "full_name string, entry_event_id bigint, exit_event_id bigint, "
+            "entry timestamp_ntz, exit timestamp_ntz, position_name string, path string, "
+            "outstaff int")
+
+
+def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def _step_state(spark: SparkSession, out_root: str, step: int) -> dict:
+    row = None
+    if step >= 0:
+        df = _read_optional(spark, f"{out_root}/state/step={step}")
+        row = df.first() if df is not None else None
+    return {"newest": row["newest"] if row else None, "mark": row["mark"] if row else None}
+
+
+def _latest_state(spark: SparkSession, out_root: str):
+    df = _read_optional(spark, f"{out_root}/state")
+    if df is None:
+        return None
+    return df.orderBy(F.col("step").desc()).first()
 
 
 def _drive(writer, stop_after_batches: int | None) -> None:
