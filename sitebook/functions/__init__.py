@@ -25,6 +25,7 @@ from sitebook.functions.text import (
     category_by_keywords,
     concat_strict,
     first_token,
+    null_sentinels,
     path_segment,
     path_tail,
     wrap_words,
@@ -32,7 +33,7 @@ from sitebook.functions.text import (
 
 __all__ = [
     "abbreviate_amount", "capped_ratio", "category_by_keywords", "concat_strict", "exact_sum",
-    "first_token", "format_amount", "format_hhmm", "month_number", "nan_to_zero",
+    "first_token", "format_amount", "format_hhmm", "month_number", "nan_to_zero", "null_sentinels",
     "parse_clock_seconds", "parse_date_any", "path_segment", "path_tail",
     "pct_variance", "row_share", "seconds_between", "time_of_day_seconds", "wrap_words",
 ]

@@ -22,6 +22,16 @@ def concat_strict(*cols, sep: str = "") -> Column:
     return F.concat(*parts)
 
 
+# Placeholder spellings of a missing value found in exported text columns.
+MISSING_TOKENS = ("", "-", ";", "None", "nan", "NaT", "Unknown")
+
+
+def null_sentinels(c, tokens=MISSING_TOKENS) -> Column:
+    """NULL where the value is one of the placeholder ``tokens``."""
+    col = _col(c)
+    return F.when(~col.isin(list(tokens)), col)
+
+
 def first_token(c, delim: str = ";") -> Column:
     """Text before the first ``delim``, or the whole value when it has none."""
     return F.substring_index(_col(c), delim, 1)

@@ -205,6 +205,26 @@ def job_category(position) -> F.Column:
     return category_by_keywords(position, CATEGORY_KEYWORDS, default="")
 
 
+def with_job_category(rows: DataFrame, directory: DataFrame | None = None) -> DataFrame:
+    """Add ``category`` from the position keywords; an exact directory entry wins.
+
+    ``directory`` has ``position`` and ``category``; positions are matched
+    lower-cased and trimmed, and an empty directory category does not
+    override the keywords.
+    """
+    by_keywords = job_category("position_name")
+    if directory is None:
+        return rows.withColumn("category", by_keywords)
+    lookup = sized_broadcast(directory.select(
+        F.lower(F.trim("position")).alias("_position"), F.col("category").alias("_listed"))
+        .where(F.col("_position").isNotNull()).dropDuplicates(["_position"]))
+    joined = rows.join(lookup, F.lower(F.trim(F.col("position_name"))) == F.col("_position"),
+                       "left")
+    return joined.withColumn(
+        "category", F.coalesce(F.when(F.col("_listed") != "", F.col("_listed")), by_keywords)
+    ).drop("_position", "_listed")
+
+
 def _contains_any(c: F.Column, words: Sequence[str]) -> F.Column:
     cond = F.lit(False)
     for w in words:
@@ -212,9 +232,13 @@ def _contains_any(c: F.Column, words: Sequence[str]) -> F.Column:
     return cond
 
 
-def attendance_view(shift_rows: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
-    """Yesterday's shift attendance with org parts, category, workforce type and local times."""
-    rows = shift_rows.where(F.col("is_yesterday"))
+def attendance_view(shift_rows: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS,
+                    directory: DataFrame | None = None) -> DataFrame:
+    """Yesterday's shift attendance with org parts, category, workforce type and local times.
+
+    ``directory`` optionally lists job titles with a fixed category.
+    """
+    rows = with_job_category(shift_rows.where(F.col("is_yesterday")), directory)
     org = path_segment("path", 2)
     lower_org = F.lower(org)
     workforce = (F.when(_contains_any(lower_org, OWN_WORKFORCE_KEYWORDS), "own")
@@ -226,7 +250,7 @@ def attendance_view(shift_rows: DataFrame, offset_hours: int = LOCAL_OFFSET_HOUR
         "full_name", "shift", "work_date",
         F.trim(path_segment("path", 1)).alias("site"), org.alias("org"),
         path_tail("path", 3, 5).alias("section"),
-        job_category("position_name").alias("category"),
+        "category",
         workforce.alias("workforce_type"),
         F.coalesce(F.col("path").endswith("Dismissed"), F.lit(False)).alias("dismissed"),
         entry_local.alias("entry_local"), (F.col("exit") - shift_back).alias("exit_local"),

@@ -71,6 +71,12 @@ class TableStore:
         writer.parquet(target)
         return target
 
+    def ensure(self, name: str, schema) -> DataFrame:
+        """The table, created empty with ``schema`` (a DDL string or StructType) if absent."""
+        if not self.exists(name):
+            self.replace(name, self.spark.createDataFrame([], schema))
+        return self.read(name)
+
     def new_scratch(self, name: str) -> str:
         """A fresh folder under ``<root>/_runs/<name>/`` for one run's own files."""
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -347,3 +347,31 @@ def test_repeated_and_blank_headers_resolve_by_occurrence_and_position(spark):
     got = [(r.warehouse, r.q1, r.q2, r.q3, r.q4, r.report_stamp) for r in loaded.collect()]
     assert got == [("W1", 1.0, None, None, 4.5, "Period: May")]
     assert [r.file for r in quarantine.collect()] == ["fleet/stock/b.xlsx"]
+
+
+def test_directory_category_overrides_keywords(spark):
+    rows = spark.createDataFrame(
+        [("Chief Welder",), (" Site Foreman ",), ("Guard",), (None,)], "position_name string")
+    directory = spark.createDataFrame(
+        [("chief welder", "workers"), ("site foreman", "specialists"), ("guard", "")],
+        "position string, category string")
+    got = [r.category for r in attendance.with_job_category(rows, directory)
+           .orderBy(F.col("position_name").asc_nulls_last()).collect()]
+    assert got == ["specialists", "workers", "workers", ""]
+
+
+def test_placeholders_become_null(spark):
+    from sitebook.functions import null_sentinels
+    df = spark.createDataFrame([("-",), ("nan",), ("x",), (None,), ("",)], "v string")
+    assert [r[0] for r in df.select(null_sentinels("v")).collect()] == [None, None, "x", None, None]
+
+
+def test_store_creates_a_missing_table_with_its_schema(spark):
+    import tempfile as _tempfile
+
+    from sitebook.sources.store import TableStore
+    store = TableStore(spark, _tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    table = store.ensure("t", "a bigint, b string")
+    assert table.count() == 0 and table.columns == ["a", "b"]
+    store.replace("t", spark.createDataFrame([(1, "x")], "a bigint, b string"))
+    assert store.ensure("t", "a bigint, b string").count() == 1
