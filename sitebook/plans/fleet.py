@@ -104,13 +104,14 @@ def run_folder_load(spark: SparkSession, sheet_rows: DataFrame,
                     store: TableStore | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load all layouts; write each table and the quarantine list atomically."""
     store = store or default_store(spark)
-    written, quarantines = {}, None
+    tables, quarantines = {}, None
     for name in LAYOUTS:
         rows, quarantine = load_layout(sheet_rows, name)
-        written[name] = store.replace_and_read(f"fleet_{name}", rows)
+        tables[f"fleet_{name}"] = rows
         quarantines = quarantine if quarantines is None else quarantines.unionByName(quarantine)
-    quarantine_table = store.replace_and_read("fleet_quarantine", quarantines)
-    return written, quarantine_table
+    tables["fleet_quarantine"] = quarantines
+    written = store.replace_many(tables)
+    return ({name: written[f"fleet_{name}"] for name in LAYOUTS}, written["fleet_quarantine"])
 
 
 def run_workbook_folder_load(spark: SparkSession, workbook_folder: str,

@@ -69,17 +69,24 @@ def estimate_rule_columns() -> dict:
     return {"division": first_token("division", ";")}
 
 
-def stage_estimates(lines: DataFrame, rules_df: DataFrame) -> DataFrame:
+def _rules_of(rules, rule_set: str) -> list:
+    """Rules of one set, from a rule table or an already loaded list."""
+    if isinstance(rules, DataFrame):
+        return load_rules(rules, rule_set)
+    return [r for r in rules if r.rule_set == rule_set]
+
+
+def stage_estimates(lines: DataFrame, rules_df) -> DataFrame:
     """Estimates with ``year`` from the period name and the rule label."""
-    rules = load_rules(rules_df, ESTIMATE_RULES)
+    rules = _rules_of(rules_df, ESTIMATE_RULES)
     year = F.regexp_extract(F.col("period_name"), r"(\d{4})", 1)
     staged = lines.withColumn("year", F.when(year != "", year))
     staged = label_lines(staged, rules, overrides=estimate_rule_columns())
     return staged.select(*ESTIMATE_COLUMNS)
 
 
-def _stage_dated(lines: DataFrame, rules_df: DataFrame, columns: list[str]) -> DataFrame:
-    rules = load_rules(rules_df, ORDER_RECEIPT_RULES)
+def _stage_dated(lines: DataFrame, rules_df, columns: list[str]) -> DataFrame:
+    rules = _rules_of(rules_df, ORDER_RECEIPT_RULES)
     staged = lines.withColumn("year", F.year("doc_date").cast("string"))
     staged = label_lines(staged, rules)
     return staged.select(*columns)
@@ -98,8 +105,9 @@ def stage_receipts(lines: DataFrame, rules_df: DataFrame) -> DataFrame:
 def cost_rule_usage(estimates: DataFrame, orders: DataFrame, receipts: DataFrame,
                     rules_df: DataFrame) -> DataFrame:
     """Lines each rule matches alone and lines it labels, per rule set."""
-    est_rules = load_rules(rules_df, ESTIMATE_RULES)
-    dated_rules = load_rules(rules_df, ORDER_RECEIPT_RULES)
+    rules = load_rules(rules_df)
+    est_rules = _rules_of(rules, ESTIMATE_RULES)
+    dated_rules = _rules_of(rules, ORDER_RECEIPT_RULES)
     dated = orders.select(*SHARED).unionByName(receipts.select(*SHARED))
     est_usage = rule_usage(estimates.select(*SHARED), est_rules, estimate_rule_columns())
     dated_usage = rule_usage(dated, dated_rules)
@@ -301,12 +309,14 @@ def reconcile_counts(raw: dict[str, DataFrame], written: dict[str, DataFrame]) -
 def stage_all(spark: SparkSession, source_dir: str, store: TableStore) -> dict[str, DataFrame]:
     """Stage the three line tables, each as an atomic replace; returns the written tables."""
     t = read_tables(spark, source_dir, *SOURCE_TABLES)
+    rules = load_rules(t["cost_rules"])
     staged = {
-        "estimates": stage_estimates(t["estimate_lines"], t["cost_rules"]),
-        "orders": stage_orders(t["order_lines"], t["cost_rules"]),
-        "receipts": stage_receipts(t["receipt_lines"], t["cost_rules"]),
+        "estimates": stage_estimates(t["estimate_lines"], rules),
+        "orders": stage_orders(t["order_lines"], rules),
+        "receipts": stage_receipts(t["receipt_lines"], rules),
     }
-    return {load: store.replace_and_read(STAGED[load], df) for load, df in staged.items()}
+    written = store.replace_many({STAGED[load]: df for load, df in staged.items()})
+    return {load: written[STAGED[load]] for load in staged}
 
 
 def run_nightly_load(spark: SparkSession, source_dir: str,
@@ -347,10 +357,11 @@ def mart_table(spark: SparkSession, source_dir: str, store: TableStore | None =
 
 def _staged_in_memory(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     t = read_tables(spark, source_dir, *SOURCE_TABLES)
+    rules = load_rules(t["cost_rules"])
     return {
-        "estimates": stage_estimates(t["estimate_lines"], t["cost_rules"]),
-        "orders": stage_orders(t["order_lines"], t["cost_rules"]),
-        "receipts": stage_receipts(t["receipt_lines"], t["cost_rules"]),
+        "estimates": stage_estimates(t["estimate_lines"], rules),
+        "orders": stage_orders(t["order_lines"], rules),
+        "receipts": stage_receipts(t["receipt_lines"], rules),
     }
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,6 +86,17 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
+    def replace_many(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Replace independent tables concurrently; returns each as read back.
+
+        Each table is still its own atomic replace.  Submitting the writes from
+        several threads lets Spark run their jobs side by side instead of
+        leaving the cluster idle between small jobs.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            paths = dict(zip(tables, pool.map(lambda item: self.replace(*item), tables.items())))
+        return {name: self.spark.read.parquet(path) for name, path in paths.items()}
+
     def replace_and_read(self, name: str, df: DataFrame,
                          partition_by: list[str] | None = None) -> DataFrame:
         return self.spark.read.parquet(self.replace(name, df, partition_by))
