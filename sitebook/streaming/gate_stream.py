@@ -168,9 +168,7 @@ def run_gate_pairs(spark: SparkSession, source: str, static_dir: str, out_root:
         final_path = f"{out_root}/final/step={batch_id}"
         prev_tails = _read_optional(spark, f"{out_root}/tails/step={batch_id - 1}")
         if mark is not None and (low is None or mark > low):
-            events = spark.read.parquet(f"{out_root}/events").where(F.col("moment") < _ntz(mark))
-            if low is not None:
-                events = events.where(F.col("moment") >= _ntz(low))
+            events = _events_between(spark, out_root, low, mark)
             events = events.dropDuplicates(["event_id"])
             rows, tails = _pair_window(events, prev_tails)
             tails = tails.checkpoint()
@@ -200,15 +198,26 @@ def current_pairs(spark: SparkSession, out_root: str) -> DataFrame:
         return attendance.split_intervals_at_midnight(_empty_rows(spark))
     step, mark = state["step"], state["mark"]
     final = spark.read.parquet(f"{out_root}/final").drop("step")
-    events = spark.read.parquet(f"{out_root}/events")
-    if mark is not None:
-        events = events.where(F.col("moment") >= _ntz(mark))
+    events = _events_between(spark, out_root, mark, None)
     tails = _read_optional(spark, f"{out_root}/tails/step={step}")
     open_rows, _ = _pair_window(events.dropDuplicates(["event_id"]), tails)
     rows = final.unionByName(open_rows.drop("_producer"))
     return attendance.split_intervals_at_midnight(rows)
 
 
+def _events_between(spark: SparkSession, out_root: str, low: dt.datetime | None,
+                    high: dt.datetime | None) -> DataFrame:
+    """Stored feed events with ``low <= moment < high``; the day bounds prune folders."""
+    events = spark.read.parquet(f"{out_root}/events")
+    if low is not None:
+        events = events.where((F.col("day") >= F.lit(low.date()))
+                              & (F.col("moment") >= _ntz(low)))
+    if high is not None:
+        events = events.where((F.col("day") <= F.lit(high.date()))
+                              & (F.col("moment") < _ntz(high)))
+    return events
+
+
 def _ntz(value: dt.datetime) -> F.Column:
     """A wall-clock literal, independent of the session time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
