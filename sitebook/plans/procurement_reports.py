@@ -26,10 +26,6 @@ from sitebook.sources.tables import read_table
 REPORT_YEAR = 2025
 TOP_K = 10
 
-BASE_COLUMNS = ["row_id", "month_no", "month_name", "item_label", "cost_centre", "prior_flag",
-                "cc_code", "cc_group", "cc_name", "sort_no", "est_qty", "est_cost", "ord_qty",
-                "ord_cost", "rcv_qty", "rcv_cost", "rcv_cost_in_plan", "rcv_cost_off_plan",
-                "rcv_qty_in_plan", "rcv_qty_off_plan"]
 COST_MEASURES = ["est_cost", "ord_cost", "rcv_cost_in_plan", "rcv_cost_off_plan"]
 
 
