@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from sitebook.functions import abbreviate_amount, capped_ratio, format_amount, wrap_words
+from sitebook.functions import (abbreviate_amount, capped_ratio, format_amount, null_sentinels,
+                                wrap_words)
 from sitebook.operators.layouts import Column, Layout, apply_layout
 from sitebook.operators.rules import Rule, RuleTest, label_lines
 from sitebook.plans import attendance, procurement, procurement_reports, wearables
+from sitebook.sources.store import TableStore
 
 T = dt.datetime
 D = dt.date
@@ -361,16 +364,12 @@ def test_directory_category_overrides_keywords(spark):
 
 
 def test_placeholders_become_null(spark):
-    from sitebook.functions import null_sentinels
     df = spark.createDataFrame([("-",), ("nan",), ("x",), (None,), ("",)], "v string")
     assert [r[0] for r in df.select(null_sentinels("v")).collect()] == [None, None, "x", None, None]
 
 
 def test_store_creates_a_missing_table_with_its_schema(spark):
-    import tempfile as _tempfile
-
-    from sitebook.sources.store import TableStore
-    store = TableStore(spark, _tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     table = store.ensure("t", "a bigint, b string")
     assert table.count() == 0 and table.columns == ["a", "b"]
     store.replace("t", spark.createDataFrame([(1, "x")], "a bigint, b string"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitebook.plans import attendance
@@ -15,8 +16,9 @@ def _landing_folder(spark, source_dir: str, slices: int = 5) -> str:
     """Write the gate log as files in arrival (received_at) order, one file per slice."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
     log = spark.read.parquet(f"{source_dir}/gate_events.parquet")
+    # A single ordered window is fine for this small test log.
     ranked = log.withColumn("_slice", F.ntile(slices).over(
-        __import__("pyspark.sql").sql.Window.orderBy("received_at", "event_id")))
+        Window.orderBy("received_at", "event_id")))
     for i in range(1, slices + 1):
         (ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1)
          .write.mode("overwrite").parquet(f"{folder}/part={i:03d}"))
