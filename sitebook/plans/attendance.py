@@ -367,6 +367,21 @@ def org_subtree_headcount(feed: DataFrame, paths_with_chain: DataFrame,
                     F.coalesce("own_people", F.lit(0)).cast("long").alias("own_people")))
 
 
+def people_on_site(feed: DataFrame) -> DataFrame:
+    """Card holders still inside: their last normal gate event of the period is an entry.
+
+    The last event per person (by time, then event id) is a ``max_by``
+    aggregate, reduced map-side, so a busy card costs one row per task before
+    the shuffle.  One row per site with the count and the newest such entry.
+    """
+    last = feed.groupBy("person_id").agg(
+        F.max_by(F.struct("direction", "moment", "path"), F.struct("moment", "event_id"))
+        .alias("e"))
+    inside = last.where(F.col("e.direction") == "in")
+    return (inside.groupBy(site_of("e.path").alias("site"))
+            .agg(F.count(F.lit(1)).alias("people"), F.max("e.moment").alias("latest_entry")))
+
+
 def shared_full_names(people: DataFrame) -> DataFrame:
     """Full names held by at least two card holders, with their ids in order."""
     named = people.select(
@@ -500,5 +515,9 @@ def org_subtree_headcount_job(spark, source_dir):
     return org_subtree_headcount(feed, paths, t["people"])
 
 
+def people_on_site_job(spark, source_dir):
+    return people_on_site(feed_for(spark, source_dir))
+
+
 def shared_full_names_job(spark, source_dir):
     return shared_full_names(_inputs(spark, source_dir)["people"])

@@ -203,3 +203,13 @@ SELECT full_name, count(DISTINCT person_id) AS holders, list_sort(list(DISTINCT
 FROM (SELECT last_name || ' ' || first_name || ' ' || middle_name AS full_name, person_id FROM people)
 WHERE full_name IS NOT NULL GROUP BY full_name HAVING count(DISTINCT person_id) >= 2
 """
+
+PEOPLE_ON_SITE_SQL = _FEED + """,
+last AS (SELECT person_id, arg_max(direction, (moment, event_id)) AS direction,
+                arg_max(moment, (moment, event_id)) AS moment,
+                arg_max(path, (moment, event_id)) AS path
+         FROM feed GROUP BY person_id)
+SELECT trim(split_part(coalesce(path, ''), '/', 1)) AS site, count(*) AS people,
+       max(moment) AS latest_entry
+FROM last WHERE direction = 'in' GROUP BY 1
+"""
