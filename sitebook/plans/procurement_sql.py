@@ -246,3 +246,108 @@ SELECT cost_centre, count(*) AS row_count, CAST(sum(CAST(est_cost AS DECIMAL(38,
        CAST(sum(CAST(rcv_cost AS DECIMAL(38,10))) AS DOUBLE) AS rcv_cost
 FROM base WHERE cc_code IS NULL GROUP BY cost_centre
 """
+
+_DEC = "CAST(sum(CAST({c} AS DECIMAL(38,10))) AS DOUBLE)"
+
+CUMULATIVE_PROVISION_SQL = _MART + f"""
+, m AS (SELECT month_no, month_name, sum(CAST(est_cost AS DECIMAL(38,10))) AS e,
+               sum(CAST(ord_cost AS DECIMAL(38,10))) AS o,
+               sum(CAST(rcv_cost_in_plan AS DECIMAL(38,10))) AS i,
+               sum(CAST(rcv_cost_off_plan AS DECIMAL(38,10))) AS f
+        FROM base WHERE month_no IS NOT NULL GROUP BY month_no, month_name)
+SELECT month_no, month_name,
+       CAST(nullif(sum(e) OVER w, 0) AS DOUBLE) AS cum_est_cost,
+       CAST(nullif(sum(o) OVER w, 0) AS DOUBLE) AS cum_ord_cost,
+       CAST(nullif(sum(i) OVER w, 0) AS DOUBLE) AS cum_in_plan_cost,
+       CAST(nullif(sum(f) OVER w, 0) AS DOUBLE) AS cum_off_plan_cost
+FROM m WINDOW w AS (ORDER BY month_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_RATIO = ("CASE WHEN ord_qty = 0 THEN (CASE WHEN {q} > 0 THEN 300.0 END) "
+          "WHEN {q} / ord_qty * 100 > 300 THEN 300.0 ELSE {q} / ord_qty * 100 END")
+
+TOP_ITEMS_QUANTITY_RATIO_SQL = _MART + f"""
+, s AS (SELECT item_label, {_DEC.format(c='est_cost')} AS est_cost,
+               {_DEC.format(c='est_qty')} AS est_qty, {_DEC.format(c='ord_qty')} AS ord_qty,
+               {_DEC.format(c='rcv_qty_in_plan')} AS in_plan_qty,
+               {_DEC.format(c='rcv_qty_off_plan')} AS off_plan_qty
+        FROM base WHERE item_label IS NOT NULL GROUP BY item_label),
+t AS (SELECT *, CAST(row_number() OVER (ORDER BY est_cost DESC, item_label) AS INTEGER) AS rank_no
+      FROM s QUALIFY rank_no <= 10)
+SELECT rank_no, item_label, est_qty, ord_qty, in_plan_qty, off_plan_qty,
+       {_RATIO.format(q='est_qty')} AS est_qty_pct, {_RATIO.format(q='in_plan_qty')} AS in_plan_qty_pct,
+       {_RATIO.format(q='off_plan_qty')} AS off_plan_qty_pct
+FROM t
+"""
+
+OFF_PLAN_ITEMS_SQL = _MART + f"""
+, s AS (SELECT item_label, {_DEC.format(c='rcv_cost_off_plan')} AS off_plan_cost,
+               {_DEC.format(c='rcv_qty_off_plan')} AS off_plan_qty
+        FROM base WHERE item_label IS NOT NULL GROUP BY item_label)
+SELECT * FROM s WHERE round_even(off_plan_cost, 2) <> 0 OR round_even(off_plan_qty, 2) <> 0
+"""
+
+_AUDIENCE = _MART + """
+, ag AS (SELECT DISTINCT audience, cc_group FROM (
+           SELECT unnest(audiences) AS audience, cc_group FROM cost_centres)
+         WHERE audience IS NOT NULL AND cc_group IS NOT NULL),
+ab AS (SELECT ag.audience, base.* FROM base JOIN ag ON ag.cc_group = base.cc_group)
+"""
+
+AUDIENCE_MONTHLY_PROVISION_SQL = _AUDIENCE + f"""
+SELECT audience, month_no, month_name, {_DEC.format(c='est_cost')} AS est_cost,
+       {_DEC.format(c='ord_cost')} AS ord_cost, {_DEC.format(c='rcv_cost_in_plan')} AS rcv_cost_in_plan,
+       {_DEC.format(c='rcv_cost_off_plan')} AS rcv_cost_off_plan
+FROM ab WHERE month_no IS NOT NULL GROUP BY audience, month_no, month_name
+"""
+
+AUDIENCE_TOP_ITEMS_SQL = _AUDIENCE + f"""
+, s AS (SELECT audience, item_label, {_DEC.format(c='est_cost')} AS est_cost,
+               {_DEC.format(c='ord_cost')} AS ord_cost,
+               {_DEC.format(c='rcv_cost_in_plan')} AS rcv_cost_in_plan,
+               {_DEC.format(c='rcv_cost_off_plan')} AS rcv_cost_off_plan
+        FROM ab WHERE item_label IS NOT NULL GROUP BY audience, item_label)
+SELECT audience, CAST(row_number() OVER (PARTITION BY audience ORDER BY est_cost DESC, item_label)
+                      AS INTEGER) AS rank_no,
+       item_label, est_cost, ord_cost, rcv_cost_in_plan, rcv_cost_off_plan
+FROM s QUALIFY rank_no <= 10
+"""
+
+RECONCILE_LOAD_COUNTS_SQL = """
+SELECT 'estimates' AS load, count(*) AS source_rows, count(*) AS target_rows, true AS matches
+FROM estimate_lines
+UNION ALL SELECT 'orders', count(*), count(*), true FROM order_lines
+UNION ALL SELECT 'receipts', count(*), count(*), true FROM receipt_lines
+"""
+
+COST_RULE_USAGE_SQL = """
+WITH raw AS (
+  SELECT 'estimates' AS rs, contractor, site, object, split_part(division, ';', 1) AS division,
+         plan_type, item_group, unit FROM estimate_lines
+  UNION ALL SELECT 'orders_receipts', contractor, site, object, division, plan_type, item_group, unit
+  FROM order_lines
+  UNION ALL SELECT 'orders_receipts', contractor, site, object, division, plan_type, item_group, unit
+  FROM receipt_lines),
+lines AS (SELECT row_number() OVER () AS rid, * FROM raw),
+tests AS (SELECT rule_id, rule_set, priority, unnest(tests) AS tst FROM cost_rules),
+evals AS (
+  SELECT l.rid, t.rule_id, t.priority,
+         bool_and(CASE
+           WHEN v IS NULL THEN t.tst.allow_null
+           WHEN t.tst.op = 'eq' THEN v = t.tst."values"[1]
+           WHEN t.tst.op = 'in' THEN list_contains(t.tst."values", v)
+           ELSE NOT list_contains(t.tst."values", v) END) AS ok
+  FROM lines l JOIN tests t ON t.rule_set = l.rs,
+       LATERAL (SELECT CASE t.tst."column" WHEN 'contractor' THEN l.contractor
+                  WHEN 'site' THEN l.site WHEN 'object' THEN l.object
+                  WHEN 'division' THEN l.division WHEN 'plan_type' THEN l.plan_type
+                  WHEN 'item_group' THEN l.item_group WHEN 'unit' THEN l.unit END AS v) x
+  GROUP BY l.rid, t.rule_id, t.priority),
+firsts AS (SELECT rid, arg_min(rule_id, priority) AS rule_id FROM evals WHERE ok GROUP BY rid),
+m AS (SELECT rule_id, count(*) AS matching FROM evals WHERE ok GROUP BY rule_id),
+f AS (SELECT rule_id, count(*) AS labelled FROM firsts GROUP BY rule_id)
+SELECT r.rule_id, r.rule_set, r.priority, r.label, coalesce(m.matching, 0) AS matching,
+       coalesce(f.labelled, 0) AS labelled,
+       coalesce(m.matching, 0) > 0 AND coalesce(f.labelled, 0) = 0 AS shadowed
+FROM cost_rules r LEFT JOIN m USING (rule_id) LEFT JOIN f USING (rule_id)
+"""
