@@ -213,3 +213,41 @@ SELECT trim(split_part(coalesce(path, ''), '/', 1)) AS site, count(*) AS people,
        max(moment) AS latest_entry
 FROM last WHERE direction = 'in' GROUP BY 1
 """
+
+ATTENDANCE_EXTRACT_SQL = _SEQUENCE + """,
+x AS (SELECT *, string_split(coalesce(path, ''), '/') AS p FROM seq WHERE is_yesterday)
+SELECT entry_event_id, exit_event_id, part, full_name, trim(coalesce(p[1], '')) AS site,
+       trim(coalesce(p[2], '')) AS org, trim(coalesce(p[3], '')) AS section,
+       CASE WHEN lower(trim(coalesce(p[2], ''))) SIMILAR TO
+                 '.*(construction|mechanical|electrical|logistics|own workforce).*' THEN 'own'
+            WHEN outstaff = 1 THEN 'outstaff' ELSE 'subcontractor' END AS workforce_type,
+       CASE WHEN lower(position_name) SIMILAR TO '.*(director|manager|head of|chief).*' THEN 'managers'
+            WHEN lower(position_name) SIMILAR TO '.*(specialist|engineer|lead|technician|surveyor).*' THEN 'specialists'
+            WHEN lower(position_name) LIKE '%foreman%' THEN 'line staff'
+            WHEN lower(position_name) SIMILAR TO '.*(electrician|welder|fitter|operator|driver|labourer|worker|painter|rigger|guard|storekeeper).*' THEN 'workers'
+            ELSE '' END AS category,
+       shift, work_date, entry, exit, error, hhmm, hours
+FROM x
+"""
+
+ORG_SUBTREE_HEADCOUNT_SQL = """
+WITH RECURSIVE tree(id, depth, path, chain) AS (
+  SELECT id, 1, name, [id] FROM org_units WHERE parent_id IN (1) AND id <> parent_id
+  UNION ALL
+  SELECT c.id, t.depth + 1, t.path || ' / ' || c.name, list_append(t.chain, c.id)
+  FROM tree t JOIN org_units c ON c.parent_id = t.id AND c.id <> c.parent_id
+  WHERE t.depth < 1000),
+ev AS (SELECT DISTINCT person_id FROM gate_events
+       WHERE system_code = 'SYS-NORTH'
+         AND moment BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-12-31 23:59:59'
+         AND transaction_type IN ('Normal entry', 'Normal exit')),
+present AS (SELECT DISTINCT p.person_id, p.org_id FROM ev JOIN people p USING (person_id)
+            JOIN tree t ON t.id = p.org_id),
+anc AS (SELECT unnest(chain) AS ancestor, id FROM tree),
+sub AS (SELECT a.ancestor, count(DISTINCT pr.person_id) AS people
+        FROM present pr JOIN anc a ON a.id = pr.org_id GROUP BY a.ancestor),
+own AS (SELECT org_id, count(DISTINCT person_id) AS own_people FROM present GROUP BY org_id)
+SELECT t.id, t.path, CAST(t.depth AS INTEGER) AS depth, coalesce(sub.people, 0) AS people,
+       coalesce(own.own_people, 0) AS own_people
+FROM tree t LEFT JOIN sub ON sub.ancestor = t.id LEFT JOIN own ON own.org_id = t.id
+"""

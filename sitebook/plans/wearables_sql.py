@@ -166,3 +166,20 @@ SELECT project, CAST(row_number() OVER (PARTITION BY project ORDER BY full_name
        full_name, manager, org
 FROM d
 """
+
+LOW_ACTIVITY_DETAIL_SQL = _BASE + f""",
+d AS (SELECT *, list_filter(string_split_regex(trim(full_name), '\\s+'), lambda w: w <> '') AS w
+      FROM base WHERE source = 'assignment' AND dt = DATE '2025-12-14'
+        AND full_name IS NOT NULL AND {_LOW})
+SELECT project,
+       CAST(row_number() OVER (PARTITION BY project ORDER BY full_name, employee_id, assign_time)
+            AS INTEGER) AS position,
+       full_name,
+       array_to_string(list_transform(range(0, CAST(ceil(len(w) / 2) AS BIGINT)),
+                                      lambda i: array_to_string(w[2 * i + 1:2 * i + 2], ' ')),
+                       chr(10)) AS name_lines,
+       org, manager, profession, shift, employee_id, assign_time, work_seconds, movements_seconds,
+       break_seconds, work_pct, movements_pct, break_pct,
+       work_pct + movements_pct + break_pct AS total_pct
+FROM d
+"""
