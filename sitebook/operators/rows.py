@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitebook.operators.joins import sized_broadcast
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the row's position inside its partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -36,6 +38,41 @@ def with_row_id(df: DataFrame, col: str = "row_id") -> DataFrame:
         "_mid", "_part", "_offset")
 
 
+def number_within(df: DataFrame, by: Sequence[str], order: Sequence,
+                  col: str = "position") -> DataFrame:
+    """``row_number() OVER (PARTITION BY by ORDER BY order)`` without one task per group.
+
+    A plain window sends every row of a group to one task, so a group holding
+    a third of the rows is sorted by one core.  Here the rows are range
+    partitioned on ``by`` plus ``order`` (a hot group spans many partitions)
+    and sorted inside each partition.  One small count per (partition, group)
+    - at most partitions + groups rows - gives each group's rows in earlier
+    partitions; a row's number is that plus its place inside the partition.
+
+    ``order`` holds column names or sort expressions such as
+    ``F.col("x").asc_nulls_last()``.  Rows that tie on ``by`` and ``order``
+    get their numbers in no set order, as with ``row_number``.
+    """
+    keys = [F.col(c).asc() for c in by]
+    sort = keys + [F.col(o) if isinstance(o, str) else o for o in order]
+    tagged = (df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_mid"), _ROW_BITS)
+    group_keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(by)]
+    counts = tagged.groupBy(part.alias("_part"), *group_keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy(*[f"_k{i}" for i in range(len(by))]).orderBy("_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *[f"_k{i}" for i in range(len(by))], "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    cond = part == F.col("_part")
+    for i, c in enumerate(by):
+        cond = cond & tagged[c].eqNullSafe(F.col(f"_k{i}"))
+    joined = tagged.join(sized_broadcast(offsets), cond)
+    number = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    return joined.select(*df.columns, number.alias(col))
+
+
 def stack_facts(frames: Sequence[DataFrame], measures: Sequence[str]) -> DataFrame:
     """``UNION ALL`` by name; absent keys become NULL and absent measures 0."""
     out = frames[0]

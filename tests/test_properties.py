@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitebook.operators.hierarchy import hierarchy_paths, hierarchy_paths_recursive
 from sitebook.operators.intervals import pair_events, split_at_midnight
-from sitebook.operators.rows import with_row_id
+from sitebook.operators.rows import number_within, with_row_id
 from sitebook.plans import attendance, procurement, procurement_reports
 from sitebook.sources.store import TableStore
 
@@ -86,6 +86,50 @@ def test_row_ids_are_dense_and_unique(spark):
     assert sorted(ids) == list(range(1000))
 
 
+def _brute_numbers(rows):
+    """Number rows per group by (name NULL last, id), the order a window would use."""
+    out = []
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[0], []).append(r)
+    for g, members in groups.items():
+        members.sort(key=lambda r: (r[1] is None, r[1] or "", r[2]))
+        out.extend((g, r[1], r[2], i + 1) for i, r in enumerate(members))
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("seed", [3, 17])
+def test_numbering_within_groups_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    rows = []
+    for i in range(3000):
+        # a third of the rows share one group; some group keys and names are NULL
+        group = "hot" if rng.random() < 0.34 else rng.choice(["a", "b", "c", None])
+        name = rng.choice([None, "ann", "bob", "cat", "dan", "Eve", "éva"])
+        rows.append((group, name, i))
+    df = spark.createDataFrame(rows, "grp string, name string, id int").repartition(11)
+    numbered = number_within(df, ["grp"], [F.col("name").asc_nulls_last(), "id"], "n")
+    got = sorted(((r.grp, r.name, r.id, r.n) for r in numbered.collect()), key=str)
+    assert got == _brute_numbers(rows)
+
+
+def test_numbering_spreads_a_hot_group_over_tasks(spark):
+    df = spark.range(0, 20000, numPartitions=8).select(
+        F.lit("hot").alias("grp"), (F.col("id") * 7919 % 20000).alias("v"))
+    numbered = number_within(df, ["grp"], ["v"], "n")
+    # small test data would otherwise be merged back into one partition
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        per_task = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(per_task) > 1
+    assert sorted(r.n for r in numbered.select("n").collect()) == list(range(1, 20001))
+    assert numbered.where(F.col("n") != F.col("v") + 1).count() == 0
+
+
 def test_tree_paths_agree_with_the_recursive_definition(spark):
     nodes = spark.createDataFrame([
         (1, 1, "Top"), (2, 1, "North"), (3, 2, "Works"), (4, 3, "Team/1"), (5, 3, None),
