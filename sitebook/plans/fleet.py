@@ -121,10 +121,12 @@ def run_workbook_folder_load(spark: SparkSession, workbook_folder: str,
     Workbooks are decoded in parallel into sheet rows (files that cannot be
     decoded are written to ``fleet_undecodable``), then loaded as above.
     """
-    from sitebook.sources.workbooks import read_workbooks
+    from sitebook.sources.workbooks import decode_folder, split_decoded
 
     store = store or default_store(spark)
-    rows, errors = read_workbooks(spark, workbook_folder)
+    # Decoding is the costly step: write its output once, then split the copy.
+    decoded = store.replace_and_read("fleet_decoded_workbooks", decode_folder(spark, workbook_folder))
+    rows, errors = split_decoded(decoded)
     rows = store.replace_and_read("fleet_sheet_rows", rows)
     store.replace("fleet_undecodable", errors)
     written, quarantine = run_folder_load(spark, rows, store)

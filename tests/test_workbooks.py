@@ -7,8 +7,11 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
+
 from sitebook.plans import fleet
-from sitebook.sources.workbooks import column_index, read_workbooks
+from sitebook.sources.store import TableStore
+from sitebook.sources.workbooks import _decode_batches, column_index, read_workbooks
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -73,3 +76,42 @@ def test_fleet_layouts_read_decoded_workbooks(spark):
     loaded, quarantine = fleet.load_layout(rows, "cost_items")
     assert [(r.item, r.cost_group) for r in loaded.collect()] == [("Tyres", "Repairs")]
     assert quarantine.count() == 0
+
+
+def test_decoded_rows_come_back_in_bounded_batches():
+    body = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(1, 8))
+    good = _xlsx({"Sheet1": body}, [])
+    # a zip archive that is not a workbook, made up for the test
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("readme.txt", "not a workbook")
+    files = pa.RecordBatch.from_pydict(
+        {"path": ["/in/a.xlsx", "/in/bad.xlsx", "/in/b.xlsx"],
+         "content": [good, buf.getvalue(), good]},
+        schema=pa.schema([("path", pa.string()), ("content", pa.binary())]))
+    batches = list(_decode_batches("/in", batch_rows=3)(iter([files])))
+    assert max(b.num_rows for b in batches) <= 3
+    rows = pa.Table.from_batches(batches).to_pylist()
+    assert [(r["file"], r["row_no"]) for r in rows if r["error"] is None] == \
+        [("a.xlsx", i) for i in range(1, 8)] + [("b.xlsx", i) for i in range(1, 8)]
+    failed = [r for r in rows if r["error"] is not None]
+    assert [(r["file"], r["sheet"], r["cells"]) for r in failed] == [("bad.xlsx", None, None)]
+
+
+def test_folder_load_from_workbooks_writes_rows_and_bad_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/fleet/cost_items")
+    body = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+            '<row r="2"><c r="A2" t="inlineStr"><is><t>Tyres</t></is></c>'
+            '<c r="B2" t="inlineStr"><is><t>Repairs</t></is></c></row>')
+    with open(f"{folder}/fleet/cost_items/lookup.xlsx", "wb") as fh:
+        fh.write(_xlsx({"Sheet1": body}, ["Cost item", "Group"]))
+    with open(f"{folder}/fleet/cost_items/broken.xlsx", "wb") as fh:
+        fh.write(b"made-up bytes for the test, not a zip archive")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    summary = {r.layout: (r.files, r.quarantined, r.row_count)
+               for r in fleet.run_workbook_folder_load(spark, folder, store).collect()}
+    assert summary["cost_items"] == (1, 0, 1)
+    assert [r.file for r in store.read("fleet_undecodable").collect()] == \
+        ["fleet/cost_items/broken.xlsx"]
+    assert store.read("fleet_sheet_rows").count() == 2
