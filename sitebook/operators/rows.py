@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitebook.operators.joins import sized_broadcast
-
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the row's position inside its partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -68,7 +66,10 @@ def number_within(df: DataFrame, by: Sequence[str], order: Sequence,
     cond = part == F.col("_part")
     for i, c in enumerate(by):
         cond = cond & tagged[c].eqNullSafe(F.col(f"_k{i}"))
-    joined = tagged.join(sized_broadcast(offsets), cond)
+    # The join key holds the partition index, so even a shuffled join spreads a
+    # hot group; adaptive execution broadcasts the small offsets from their
+    # measured size, and the range exchange is shared by both sides.
+    joined = tagged.join(offsets, cond)
     number = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int")
     return joined.select(*df.columns, number.alias(col))
 
