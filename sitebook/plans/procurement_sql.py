@@ -187,6 +187,28 @@ SELECT month_no, month_name, CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBL
 FROM base WHERE month_no IS NOT NULL GROUP BY month_no, month_name
 """
 
+_MONTHLY_LONG = " UNION ALL ".join(
+    f"SELECT CAST(month_no AS INTEGER) AS month_no, '{m}' AS measure, {m} AS value FROM monthly"
+    for m in ("est_cost", "ord_cost", "rcv_cost_in_plan", "rcv_cost_off_plan"))
+_SHORT = ("CAST(CAST(round_even(value / {div}, 0) AS BIGINT) AS VARCHAR) || '{suffix}'")
+
+PROVISION_AMOUNT_LABELS_SQL = _MART + f"""
+, monthly AS (
+  SELECT month_no, CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBLE) AS est_cost,
+         CAST(sum(CAST(ord_cost AS DECIMAL(38,10))) AS DOUBLE) AS ord_cost,
+         CAST(sum(CAST(rcv_cost_in_plan AS DECIMAL(38,10))) AS DOUBLE) AS rcv_cost_in_plan,
+         CAST(sum(CAST(rcv_cost_off_plan AS DECIMAL(38,10))) AS DOUBLE) AS rcv_cost_off_plan
+  FROM base WHERE month_no IS NOT NULL GROUP BY month_no)
+, long_form AS ({_MONTHLY_LONG})
+SELECT month_no, measure, value,
+       replace(format('{{:,}}', CAST(round_even(value, 0) AS HUGEINT)), ',', ' ') AS full_text,
+       CASE WHEN value >= 1e9 THEN {_SHORT.format(div="1e9", suffix=" bn")}
+            WHEN value >= 1e6 THEN {_SHORT.format(div="1e6", suffix=" mln")}
+            WHEN value >= 1e3 THEN {_SHORT.format(div="1e3", suffix=" thousand")}
+            ELSE CAST(CAST(round_even(value, 0) AS BIGINT) AS VARCHAR) END AS short_text
+FROM long_form
+"""
+
 ANNUAL_KPIS_SQL = _MART + """
 , t AS (SELECT round_even(coalesce(CAST(sum(CAST(est_cost AS DECIMAL(38,10))) AS DOUBLE), 0), 0) AS e,
                round_even(coalesce(CAST(sum(CAST(ord_cost AS DECIMAL(38,10))) AS DOUBLE), 0), 0) AS o,
