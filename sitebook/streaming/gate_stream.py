@@ -11,8 +11,8 @@ event carry the same ``event_id`` and are dropped.
   hours it changed to its own folder, so a replayed batch overwrites itself.
 * ``gate_pairs`` keeps the entry/exit pairs current: each micro-batch appends
   its feed events (batch-numbered, so replays overwrite), pairs the events
-  that the watermark has just closed plus one carried event per person, and
-  appends the rows that became final.
+  that the watermark has just closed plus the carried open entry of each
+  person who has one, and appends the rows that became final.
 """
 
 from __future__ import annotations
@@ -122,8 +122,11 @@ def _pair_window(events: DataFrame, tails: DataFrame | None) -> tuple[DataFrame,
     A tail that already produced its row (an exit) only supplies the
     predecessor of the person's first new event.  Returns all rows produced by
     non-tail-context events, each tagged with its producing event id, and the
-    new tails: every person's last event, which is final only if it is an
-    exit.
+    new tails: the last event of every person whose last event is an entry.
+    A last exit is not carried: it has produced its row, and as a predecessor
+    it changes nothing (a following exit is an orphan either way, and an entry
+    is paired by what comes after it).  So the carried table holds the people
+    with an open entry, not everyone ever seen.
     """
     window = events.select(*_FEED_COLUMNS, F.lit(False).alias("_context"))
     if tails is not None:
@@ -132,7 +135,8 @@ def _pair_window(events: DataFrame, tails: DataFrame | None) -> tuple[DataFrame,
     rows = pair_events(window, carry=["_context", "_producer"]).where(~F.col("_context"))
     last = window.groupBy("full_name").agg(
         F.max_by(F.struct(*_FEED_COLUMNS), F.struct("moment", "event_id")).alias("e"))
-    new_tails = last.select("e.*").withColumn("emitted", F.col("direction") == "out")
+    new_tails = (last.select("e.*").where(F.col("direction") != "out")
+                 .withColumn("emitted", F.lit(False)))
     return rows.drop("_context"), new_tails
 
 

@@ -48,3 +48,12 @@ def test_gate_pairs_survive_restart(spark, sf001):
     result = gate_stream.run_gate_pairs(spark, source, sf001, out, max_files_per_trigger=1)
     expected = attendance.split_for(spark, sf001)
     assert_frames_equal(result, expected)
+
+
+def test_gate_pairs_match_batch_on_odd_rows_in_many_batches(spark, odd_dir):
+    """NULLs, copies and repeated keys, fed in many small micro-batches."""
+    source = _landing_folder(spark, odd_dir, slices=12)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = gate_stream.run_gate_pairs(spark, source, odd_dir, out, max_files_per_trigger=1)
+    expected = attendance.split_for(spark, odd_dir)
+    assert_frames_equal(result, expected)
