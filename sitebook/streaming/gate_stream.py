@@ -148,7 +148,7 @@ def run_gate_pairs(spark: SparkSession, source: str, static_dir: str, out_root:
     Events are accepted up to ``LATENESS`` after the newest event time seen,
     so everything before that watermark is complete.  Each micro-batch
     (1) appends its feed events, (2) pairs only the events between the
-    previous and the new watermark, plus one carried tail event per person,
+    previous and the new watermark, plus the carried open entry of each person,
     (3) appends the rows that are now final and stores the new tails.  Work
     per batch follows the new data, not the history.  The current result is
     the final rows plus a provisional pairing of the open window.
