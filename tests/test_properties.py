@@ -209,3 +209,38 @@ def test_gate_filters_reach_the_scan(spark, sf001):
     schema = scan.split("ReadSchema: struct<", 1)[1]
     assert schema.startswith("event_id:bigint,moment:timestamp_ntz,person_id:bigint,")
     assert "territory_id" not in schema and "received_at" not in schema
+
+
+PEOPLE_FEED_DDL = ("event_id bigint, moment timestamp_ntz, direction string, person_id bigint, "
+                   "full_name string, position_name string, function_name string, path string, "
+                   "outstaff int")
+
+
+@pytest.mark.parametrize("seed", [5, 11])
+def test_people_on_site_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    start = dt.datetime(2025, 6, 1)
+    paths = ["North / Org A / S1", " North / Org B", "South / Org C", None]
+    rows = []
+    for i in range(600):
+        # one busy card holds a third of the events; moments repeat so ties occur
+        person = 0 if rng.random() < 0.34 else rng.randrange(1, 40)
+        moment = start + dt.timedelta(minutes=10 * rng.randrange(300))
+        rows.append((i, moment, rng.choice(["in", "out"]), person, f"p{person}", "Welder", "F",
+                     paths[person % len(paths)], 0))
+    rows.append((600, rows[0][1], "in", rows[0][3], rows[0][4], "Welder", "F", rows[0][7], 0))
+    feed = spark.createDataFrame(rows, PEOPLE_FEED_DDL).repartition(5)
+
+    last = {}
+    for r in rows:
+        if r[3] not in last or (r[1], r[0]) > (last[r[3]][1], last[r[3]][0]):
+            last[r[3]] = r
+    expected = {}
+    for r in last.values():
+        if r[2] == "in":
+            site = (r[7] or "").split("/")[0].strip()
+            n, latest = expected.get(site, (0, None))
+            expected[site] = (n + 1, r[1] if latest is None or r[1] > latest else latest)
+    got = {r.site: (r.people, r.latest_entry)
+           for r in attendance.people_on_site(feed).collect()}
+    assert got == expected
