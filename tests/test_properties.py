@@ -244,3 +244,10 @@ def test_people_on_site_matches_brute_force(spark, seed):
     got = {r.site: (r.people, r.latest_entry)
            for r in attendance.people_on_site(feed).collect()}
     assert got == expected
+
+
+def test_numbering_an_empty_frame_gives_no_rows(spark):
+    empty = spark.createDataFrame([], "grp string, name string, id int")
+    numbered = number_within(empty, ["grp"], ["name", "id"], "n")
+    assert numbered.columns == ["grp", "name", "id", "n"]
+    assert numbered.count() == 0
