@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitebook.session import ensure_checkpoint_dir
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the row's position inside its partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -53,8 +55,12 @@ def number_within(df: DataFrame, by: Sequence[str], order: Sequence,
     """
     keys = [F.col(c).asc() for c in by]
     sort = keys + [F.col(o) if isinstance(o, str) else o for o in order]
+    # The counts and the rows must see the same partitions: a reliable
+    # checkpoint (in the shared checkpoint folder) fixes them, whatever the
+    # input's own row order, and survives lost executors.
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (df.repartitionByRange(*sort).sortWithinPartitions(*sort)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint()
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     group_keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(by)]
     counts = tagged.groupBy(part.alias("_part"), *group_keys).agg(
@@ -68,7 +74,7 @@ def number_within(df: DataFrame, by: Sequence[str], order: Sequence,
         cond = cond & tagged[c].eqNullSafe(F.col(f"_k{i}"))
     # The join key holds the partition index, so even a shuffled join spreads a
     # hot group; adaptive execution broadcasts the small offsets from their
-    # measured size, and the range exchange is shared by both sides.
+    # measured size.
     joined = tagged.join(offsets, cond)
     number = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int")
     return joined.select(*df.columns, number.alias(col))
