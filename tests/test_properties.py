@@ -251,3 +251,20 @@ def test_numbering_an_empty_frame_gives_no_rows(spark):
     numbered = number_within(empty, ["grp"], ["name", "id"], "n")
     assert numbered.columns == ["grp", "name", "id", "n"]
     assert numbered.count() == 0
+
+
+def test_numbering_does_not_rely_on_a_shared_exchange(spark):
+    rng = random.Random(23)
+    rows = [("hot" if rng.random() < 0.4 else rng.choice(["a", None]),
+             rng.choice([None, "ann", "bob", "cat"]), i) for i in range(2000)]
+    # the input comes out of an aggregate, whose row order may differ between reads
+    df = spark.createDataFrame(rows, "grp string, name string, id int").distinct()
+    key = "spark.sql.exchange.reuse"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        numbered = number_within(df, ["grp"], [F.col("name").asc_nulls_last(), "id"], "n")
+        got = sorted(((r.grp, r.name, r.id, r.n) for r in numbered.collect()), key=str)
+    finally:
+        spark.conf.set(key, before)
+    assert got == _brute_numbers(rows)
