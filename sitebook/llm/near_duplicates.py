@@ -7,7 +7,7 @@ under several orders leaves few candidates:
 
 1. Equal sets become one class with a signature, so copies cost nothing further.
 2. Order of hashes: a class stays only if enough of its prefix occurs in other
-   classes.  Each Arrow batch sends a shingle at most once, however many of its
+   classes.  Some dozen megabytes of text send a shingle at most once, however many of its
    documents hold it, so a passage in all documents is no hot key.
 3. Eight more orders of hashes: classes with the same first shingle link to the
    smallest of them if their texts confirm it.  This joins large groups of
@@ -22,6 +22,7 @@ Shingles are compared by 64-bit hashes, signatures have 128 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,11 @@ from sitebook.sources.tables import read_table
 
 SHINGLE = 5
 ORDERS = 8
+SLICES = 32
+"""Slices of text whose shingles a task merges before it sends them on."""
+
 _U64 = np.uint64
+FIRSTS = "n long, signature binary, firsts array<long>"
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,10 +90,15 @@ def first_shingles(data: np.ndarray, bounds: np.ndarray) -> dict:
     """The signature and the first shingle under each of ORDERS orders; texts must have words."""
     tokens, rows = shingle_sets(data, bounds)
     firsts = [np.minimum.reduceat(mix(tokens ^ _U64(1000 + k)), rows[:-1]) for k in range(ORDERS)]
-    return {"signature": [s.tobytes() for s in signatures(tokens, rows)],
+    return {"n": np.diff(rows), "signature": [s.tobytes() for s in signatures(tokens, rows)],
             "firsts": np.column_stack(firsts).view(np.int64).tolist()}
 
 
+def all_shingles(data: np.ndarray, bounds: np.ndarray) -> dict:
+    tokens, rows = shingle_sets(data, bounds)
+    return {"tokens": [tokens[a:b].view(np.int64) for a, b in zip(rows[:-1], rows[1:])]}
+
+
 def classes_that_share(docs: DataFrame, text: str, buckets: int) -> DataFrame:
     """(class_no, shared): how many prefix shingles of a class other classes hold; never too few.
 
@@ -96,15 +106,16 @@ def classes_that_share(docs: DataFrame, text: str, buckets: int) -> DataFrame:
     buckets by their hash; a bucket's rows hold packed arrays of 10 bytes a shingle.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (s for batch in batches for s in text_slices(batch.column(0)))
+        while group := list(islice(slices, SLICES)):
             parts, seen = [], np.zeros(0, _U64)
-            for data, bounds in text_slices(batch.column(0)):
+            for data, bounds in group:
                 tokens, rows = shingle_sets(data, bounds)
                 sizes = np.diff(rows)
                 numbers = signatures(tokens, rows)[:, 0] >> _U64(16)
                 once = np.zeros(len(sizes), bool)
                 once[np.unique(numbers, return_index=True)[1]] = True
-                once &= (sizes > 0) & ~np.isin(numbers, seen)  # copies inside the batch add nothing
+                once &= (sizes > 0) & ~np.isin(numbers, seen)  # copies among these slices add nothing
                 seen = np.concatenate([seen, numbers[once]])
                 take = np.where(once, np.minimum(sizes, prefix_size(sizes, (sizes + 15) // 16)), 0)
                 at = np.repeat(rows[:-1] - np.cumsum(take) + take, take) + np.arange(take.sum())
@@ -114,7 +125,7 @@ def classes_that_share(docs: DataFrame, text: str, buckets: int) -> DataFrame:
             tokens, numbers = tokens[order], numbers[order]
             new = np.ones(len(tokens) + 1, bool)
             new[1:-1] = tokens[1:] != tokens[:-1]
-            known = ~(new[:-1] & new[1:])  # another class of this batch holds it
+            known = ~(new[:-1] & new[1:])  # another class of these slices holds it
             found, shared = np.unique(numbers[known], return_counts=True)
             tokens, numbers, known = tokens[new[:-1]], numbers[new[:-1]], known[new[:-1]]
             bucket = (tokens % _U64(buckets)).astype(np.int32)
@@ -171,15 +182,20 @@ def similar(one: pa.Array, other: pa.Array) -> pa.Array:
         both = int(np.count_nonzero(positions_in(a, b) >= 0))
         return 100 * both >= 75 * (len(a) + len(b) - both)
 
-    (ones, i), (others, j) = sets(one), sets(other)
-    return pa.array([linked(ones[a], others[b]) for a, b in zip(i, j)], pa.bool_())
+    found = []
+    for at in range(0, len(one), 1000):
+        (ones, i), (others, j) = sets(one.slice(at, 1000)), sets(other.slice(at, 1000))
+        found += [linked(ones[a], others[b]) for a, b in zip(i, j)]
+    return pa.array(found, pa.bool_())
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of signatures whose texts are similar."""
-    sides = [texts.select(F.col("signature").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b")]
+def confirmed(pairs: DataFrame, texts: DataFrame, by: str = "signature") -> DataFrame:
+    """Signatures (a, b) of the pairs whose texts are similar; pairs name texts by the column ``by``."""
+    for c in ("a", "b"):
+        side = texts.select(F.col(by).alias(c), F.col("signature").alias(f"sig_{c}"), F.col("text").alias(f"text_{c}"))
+        pairs = pairs.join(side, c)
     compare = F.arrow_udf(similar, "boolean")
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(compare("text_a", "text_b")).select("a", "b")
+    return pairs.where(compare("text_a", "text_b")).select(F.col("sig_a").alias("a"), F.col("sig_b").alias("b"))
 
 
 def between_components(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -202,33 +218,25 @@ def star_links(texts: DataFrame) -> DataFrame:
 
 def remaining_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """All links between different components."""
-    sets = on_texts("n long, prefix array<long>, tokens array<long>", lambda data, bounds: {
-        "n": np.diff((found := shingle_sets(data, bounds))[1]),
-        "tokens": [found[0][a:b].view(np.int64) for a, b in zip(found[1][:-1], found[1][1:])],
-        "prefix": [found[0][a:a + min(b - a, prefix_size(b - a, (b - a + 15) // 16))].view(np.int64)
-                   for a, b in zip(found[1][:-1], found[1][1:])]})
-    named = (texts.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
-             .select("signature", F.xxhash64(F.coalesce("component", "signature")).alias("group"), "text"))
-
-    def in_other_groups(tokens: DataFrame) -> DataFrame:
-        return tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                           F.count("*").alias("holders")).where("low != high")
-
-    prefixes = named.select("signature", "group", sets("text").alias("s")).select(
-        "signature", "group", "s.n", F.explode("s.prefix").alias("token"))
-    open_classes = stored(prefixes.join(in_other_groups(prefixes).select("token"), "token")
-                          .groupBy("signature", "n").count().where(F.col("count") >= needed(F.col("n")))
-                          .select("signature"))
-    tokens = stored(named.join(open_classes, "signature").select("signature", "group", sets("text").alias("s"))
-                    .select("signature", "group", "s.n", F.explode("s.tokens").alias("token")))
-    # rarest first: shingles of one class or group come before all others and link nothing
-    shared = tokens.join(in_other_groups(tokens).select("token", "holders"), "token")
-    rank = F.row_number().over(Window.partitionBy("signature").orderBy(F.desc("holders"), "token"))
-    prefix = shared.withColumn("from_end", rank).where(F.col("from_end") > F.ceil(0.75 * F.col("n")) - 1)
-    one, other = (prefix.select("token", F.col("signature").alias(c), F.col("group").alias(f"group_{c}"))
-                  for c in ("a", "b"))
-    pairs = one.join(other, "token").where("a < b and group_a != group_b").select("a", "b").distinct()
-    return stored(confirmed(pairs, texts))
+    shingles = on_texts("tokens array<long>", all_shingles)
+    tokens = (texts.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
+              .select("number", F.xxhash64(F.coalesce("component", "signature")).alias("group"),
+                      F.explode(shingles("text").tokens).alias("token")))
+    elsewhere = (tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                             F.count("*").alias("holders")).where("low != high"))
+    shared = stored(tokens.join(elsewhere.select("token", "holders"), "token"))
+    # a link needs three quarters of a set in one other component, so as many in all of them
+    open_sets = (shared.groupBy("number").count().join(texts.select("number", "n"), "number")
+                 .where("4 * count >= 3 * n").select("number", "n"))
+    # Rarest first.  Shingles of one component come before all others and link nothing, so the
+    # prefix is what lies far enough from the end.
+    from_end = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("holders"), "token"))
+    prefix = shared.join(open_sets, "number").withColumn("from_end", from_end).where("4 * from_end >= 3 * n")
+    one, other = (prefix.select("token", F.col("number").alias(c), F.col("group").alias(f"group_{c}"),
+                                F.col("n").alias(f"n_{c}")) for c in ("a", "b"))
+    pairs = (one.join(other, "token").where("a < b and group_a != group_b")
+             .where("4 * n_a >= 3 * n_b and 4 * n_b >= 3 * n_a").select("a", "b").distinct())
+    return stored(confirmed(pairs, texts, "number"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -248,9 +256,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sharing = classes_that_share(docs, "text", buckets)
     wanted = (classes.join(sharing, "class_no").where(F.col("shared") >= needed(F.col("n")))
               .select("doc_id", F.col("signature").alias("wanted")))
-    described = on_texts("signature binary, firsts array<long>", first_shingles)
-    texts = stored(docs.join(wanted, "doc_id").withColumn("d", described("text")).where("d.signature = wanted")
-                   .select("doc_id", "text", "d.*").dropDuplicates(["doc_id", "signature"]).drop("doc_id"))
+    found = stored(docs.join(wanted, "doc_id").withColumn("d", on_texts(FIRSTS, first_shingles)("text"))
+                   .select("doc_id", "text", "wanted", "d.*").dropDuplicates(["doc_id", "signature"]))
+    texts = (found.where("signature = wanted").drop("wanted")
+             .withColumn("number", F.xxhash64("signature")))
 
     links = star_links(texts)
     groups = stored(components(links))

@@ -1,7 +1,7 @@
 """Words of a text column as 64-bit hashes, found for many rows at once with NumPy.
 
 Scanning hundreds of gigabytes word by word in Python is slow; here a task
-takes about a megabyte of text at a time, finds every word's byte range and
+takes about half a megabyte of text at a time, finds every word's byte range and
 gives it a hash.  Equal words always have equal hashes, on every machine;
 different words share one with a chance of about 1 in 2^60.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sitebook.session import warehouse_root
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 """Text that is hashed at a time; a task needs about 50 times as much memory."""
 
 _U64 = np.uint64
