@@ -1,7 +1,7 @@
 """Test-set passages in a corpus, found through a positional inverted index.
 
-The index is built by the corpus's own partitions: a segment covers about a
-megabyte of text and holds, for each word, the ascending places where it stands.
+The index is built by the corpus's own partitions: a segment covers about half
+a megabyte of text and holds, for each word, the ascending places where it stands.
 A word that is in every document is thus spread over all segments.  A phrase is
 found by moving its words' lists back by the words' offsets and intersecting
 them, from the word that is rarest in the whole corpus to the most common one;
@@ -59,7 +59,8 @@ def index_words(docs: DataFrame, terms: np.ndarray, key: str = "doc_id", text: s
                 yield pa.record_batch([
                     pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys), pa.array([words.rows]),
                     pa.array([terms[held].view(np.int64)], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64())),
-                    pa.array([at.astype(np.int32).tobytes()]), pa.array([b""]), pa.array([[]], _ITEMS)], _NAMES)
+                    pa.array([at.astype(np.int32).tobytes()]), pa.array([bytes(-(-len(words.hashes) // 8))]),
+                    pa.array([[]], _ITEMS)], _NAMES)
 
     schema = SEGMENTS.format(key=docs.schema[key].dataType.simpleString())
     return stored(docs.select(key, text).mapInArrow(work, schema))
@@ -143,10 +144,8 @@ def search(index: DataFrame, items: list[tuple[str, np.ndarray]], frequency: dic
                 bounds, terms, counts = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in (1, 2, 3))
                 places = np.frombuffer(batch.column(4)[i].as_py(), np.int32).astype(np.int64)
                 hit, found = search_segment(queries, terms.view(np.uint64), counts, places, bounds)
-                before = batch.column(5)[i].as_py()
-                if before:
-                    hit = hit | np.unpackbits(np.frombuffer(before, np.uint8), count=len(hit)).astype(bool)
-                hits.append(np.packbits(hit).tobytes())
+                before = np.frombuffer(batch.column(5)[i].as_py(), np.uint8)
+                hits.append((np.packbits(hit) | before).tobytes())
                 matches.append(batch.column(6)[i].as_py() + [dict(row=r, item=t, near=near) for r, t, near in found])
             yield pa.record_batch([*batch.columns[:5], pa.array(hits, pa.binary()), pa.array(matches, _ITEMS)], _NAMES)
 
@@ -162,7 +161,7 @@ def matches_by_document(index: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 bounds = batch.column(1)[i].values.to_numpy(zero_copy_only=False)
                 n = len(bounds) - 1
-                hit = np.unpackbits(np.frombuffer(batch.column(2)[i].as_py(), np.uint8), count=int(bounds[-1]))
+                hit = np.unpackbits(np.frombuffer(batch.column(2)[i].as_py(), np.uint8))[:bounds[-1]]
                 exact, near = [set() for _ in range(n)], [set() for _ in range(n)]
                 for m in batch.column(3)[i].as_py():
                     (near if m["near"] else exact)[m["row"]].add(m["item"])
