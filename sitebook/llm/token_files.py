@@ -22,16 +22,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitebook.llm.tokens import Vocabulary, tokenize, with_global_first
-from sitebook.llm.words import stored
+from sitebook.llm.tokens import Vocabulary, with_global_first
+from sitebook.llm.words import stored, text_slices
 from sitebook.sources.tables import read_table
 
 BLOCK = 1 << 16
 SEGMENT_IDS = 1 << 20
-"""A segment ends with the document that reaches this many ids."""
+"""A segment ends soon after it has this many ids, and never inside a document."""
 
 PLANES = 4
 SEGMENTS = ("part int, first long, n_ids long, doc_ids array<{key}>, sizes array<long>, ends array<long>, "
@@ -61,36 +62,38 @@ def read_planes(ends: list[int], planes: bytes, first: int, n: int) -> np.ndarra
     return found[first % BLOCK:first % BLOCK + n]
 
 
-def to_segments(tokens: DataFrame) -> DataFrame:
-    """Rows of ``tokenize`` as segments, in their order."""
-    schema = SEGMENTS.format(key=tokens.schema["doc_id"].dataType.simpleString())
+def to_segments(docs: DataFrame, vocabulary: Vocabulary, key: str, text: str) -> DataFrame:
+    """The documents' ids as segments, in the order of the rows."""
+    kind = docs.schema[key].dataType
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, total = [], 0
+        encoder, part = vocabulary.encoder(), TaskContext.get().partitionId()
+        held, first, total = [], 0, 0
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(r["ids"] for r in rows), "<u4")
-            ends, planes = pack_planes(ids)
-            values = [rows[0]["part"], rows[0]["first"], len(ids), [r["doc_id"] for r in rows],
-                      [r["n_tokens"] for r in rows], ends, planes]
-            return pa.record_batch([pa.array([v], t) for v, t in zip(values, kinds)], names)
-
-        names = ["part", "first", "n_ids", "doc_ids", "sizes", "ends", "planes"]
-        kinds = None
+            ends, planes = pack_planes(np.concatenate([ids for _, _, ids in held]))
+            keys, sizes = (pa.concat_arrays([h[i] for h in held]) for i in (0, 1))
+            whole = pa.array([0, len(keys)], pa.int32())
+            return pa.record_batch([
+                pa.array([part], pa.int32()), pa.array([first]), pa.array([total]),
+                pa.ListArray.from_arrays(whole, keys), pa.ListArray.from_arrays(whole, sizes),
+                pa.array([ends], pa.list_(pa.int64())), pa.array([planes], pa.binary())],
+                ["part", "first", "n_ids", "doc_ids", "sizes", "ends", "planes"])
+
         for batch in batches:
-            kinds = kinds or [pa.int32(), pa.int64(), pa.int64(), pa.list_(batch.schema.field("doc_id").type),
-                              pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                rows.append(row)
-                total += row["n_tokens"]
+            row = 0
+            for data, bounds in text_slices(batch.column(1)):
+                ids, rows = encoder.encode(data, bounds)
+                n = len(rows) - 1
+                held.append((batch.column(0).slice(row, n), pa.array(np.diff(rows)), ids))
+                row, total = row + n, total + len(ids)
                 if total >= SEGMENT_IDS:
                     yield segment()
-                    rows, total = [], 0
-        if rows:
+                    held, first, total = [], first + total, 0
+        if held:
             yield segment()
 
-    return tokens.mapInArrow(work, schema)
+    return docs.select(key, text).mapInArrow(work, SEGMENTS.format(key=kind.simpleString()))
 
 
 def write_token_files(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -98,9 +101,9 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_i
 
     The order is a range partitioning and a sort inside each partition.
     """
-    ordered = docs.select(key, text)
-    ordered = ordered.repartitionByRange(key, F.xxhash64(text)).sortWithinPartitions(key, F.xxhash64(text))
-    return stored(to_segments(tokenize(ordered, vocabulary, key, text)))
+    digest = F.xxhash64(text)
+    ordered = docs.select(key, text).repartitionByRange(key, digest).sortWithinPartitions(key, digest)
+    return stored(to_segments(ordered, vocabulary, key, text))
 
 
 def read_token_files(segments: DataFrame) -> DataFrame:
