@@ -59,7 +59,7 @@ def parse_clock_seconds(c) -> Column:
 
 
 def parse_date_any(c, formats: Sequence[str] = ("yyyy-MM-dd", "dd.MM.yyyy",
-                                                "yyyy-MM-dd HH:mm:ss")) -> Column:
+                                                "yyyy-MM-dd '00:00:00'")) -> Column:
     """First format that parses the whole text; NULL when none does."""
     text = F.trim(_col(c))
     tries = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]

@@ -12,7 +12,6 @@ Two equivalent implementations are provided:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,12 +19,9 @@ from pyspark.sql import functions as F
 
 from sitebook.session import ensure_checkpoint_dir
 
-MAX_DEPTH = 1024
 
-
-def hierarchy_paths(nodes: DataFrame, roots: Sequence[int], sep: str = " / ",
-                    max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Every node below ``roots`` with its root, depth, name path and ancestor chain.
+def hierarchy_paths(nodes: DataFrame, roots: Sequence[int], sep: str = " / ") -> DataFrame:
+    """Every node below ``roots``, at any depth, with its root, depth, name path and ancestor chain.
 
     ``nodes`` has ``id``, ``parent_id`` and ``name``.  A node that is its own
     parent is never its own child; nodes in cycles, orphans and nodes under
@@ -42,7 +38,7 @@ def hierarchy_paths(nodes: DataFrame, roots: Sequence[int], sep: str = " / ",
              .select("id", F.col("parent_id").alias("up"), F.col("name").alias("seg"),
                      F.lit(1).alias("len"), F.array("id").alias("chain")))
     state = state.checkpoint()
-    for _ in range(max(1, math.ceil(math.log2(max_depth))) + 1):
+    while True:
         done = F.col("up").isin(root_ids)
         pending = state.where(~done)
         if pending.isEmpty():
@@ -53,8 +49,9 @@ def hierarchy_paths(nodes: DataFrame, roots: Sequence[int], sep: str = " / ",
             F.concat(F.col("b.seg"), F.lit(sep), F.col("a.seg")).alias("seg"),
             (F.col("a.len") + F.col("b.len")).alias("len"),
             F.concat(F.col("b.chain"), F.col("a.chain")).alias("chain"),
-        ).where((F.col("len") <= max_depth) & ~F.array_contains("chain", F.col("up")))
-        # A pointer back onto its own chain is a cycle, which no root reaches.
+        ).where(~F.array_contains("chain", F.col("up")))
+        # A pointer back onto its own chain is a cycle, which no root reaches; dropping
+        # it also ends the loop, since every other pointer gets to a root or an orphan.
         # Each round reads the previous one twice; the checkpoint keeps the
         # plan one round deep and survives lost executors.
         state = state.where(done).unionByName(jumped).checkpoint()
@@ -63,8 +60,7 @@ def hierarchy_paths(nodes: DataFrame, roots: Sequence[int], sep: str = " / ",
                     F.col("seg").alias("path"), "chain"))
 
 
-def hierarchy_paths_recursive(nodes: DataFrame, roots: Sequence[int], sep: str = " / ",
-                              max_depth: int = MAX_DEPTH) -> DataFrame:
+def hierarchy_paths_recursive(nodes: DataFrame, roots: Sequence[int], sep: str = " / ") -> DataFrame:
     """``hierarchy_paths`` written as a recursive CTE (one join per level)."""
     spark = nodes.sparkSession
     root_list = ", ".join(str(int(r)) for r in roots) or "NULL"
@@ -77,7 +73,7 @@ def hierarchy_paths_recursive(nodes: DataFrame, roots: Sequence[int], sep: str =
       SELECT c.id, t.root_id, t.depth + 1, concat(t.path, {_sql_string(sep)}, c.name),
              concat(t.chain, array(c.id))
       FROM tree t JOIN {{nodes}} c ON c.parent_id = t.id AND c.id <> c.parent_id
-      WHERE t.depth < {int(max_depth)}
+      WHERE c.id <> t.root_id AND NOT array_contains(t.chain, c.id)
     )
     SELECT id, root_id, CAST(depth AS INT) AS depth, path, chain FROM tree
     """

@@ -27,7 +27,7 @@ NUMBER = "number"
 CHECK_HEADERS = "headers"
 CHECK_NON_EMPTY = "non_empty"
 
-_NUMBER_PATTERN = r"^\s*[-+]?(\d+(\.\d*)?|\.\d+)\s*$"
+_NUMBER_PATTERN = r"^\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,8 @@
 
 A rule set is configuration data: rows of ``(rule_id, rule_set, priority,
 label, tests)`` where each test is ``(column, op, values, allow_null)``.  The
-rules are read once on the driver (the table is small and its size is
-checked), then compiled into a single ``CASE WHEN`` chain, so labelling a line
+rules are read once on the driver (the table is small),
+then compiled into a single ``CASE WHEN`` chain, so labelling a line
 is a narrow projection: no join and no shuffle, whatever the line count.
 
 Test semantics:
@@ -24,8 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class RuleTest:
@@ -45,13 +43,10 @@ class Rule:
 
 
 def load_rules(rules_df: DataFrame, rule_set: str | None = None) -> list[Rule]:
-    """Collect a rule table, refusing one that is not configuration-sized."""
+    """Read a rule table to the driver; it is configuration and does not grow with the data."""
     df = rules_df if rule_set is None else rules_df.where(F.col("rule_set") == rule_set)
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; a rule table must stay small")
     rules = []
-    for r in rows:
+    for r in df.collect():
         tests = tuple(
             RuleTest(t["column"], t["op"], tuple(v for v in (t["values"] or []) if v is not None),
                      bool(t["allow_null"]))

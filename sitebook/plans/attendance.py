@@ -25,10 +25,9 @@ from sitebook.functions import (category_by_keywords, concat_strict, format_hhmm
                                 time_of_day_seconds)
 from sitebook.operators.hierarchy import hierarchy_paths, subtree_pairs
 from sitebook.operators.intervals import pair_events, split_at_midnight
-from sitebook.operators.joins import sized_broadcast
 from sitebook.session import ensure_checkpoint_dir
 from sitebook.sources.store import TableStore, default_store
-from sitebook.sources.tables import read_tables
+from sitebook.sources.tables import read_tables, table_state
 
 # Transaction types that count as gate passes, and the direction each means.
 DIRECTIONS = {"Normal entry": "in", "Normal exit": "out"}
@@ -101,7 +100,7 @@ def gate_event_feed(gate_events: DataFrame, people: DataFrame, paths: DataFrame,
         "person_id", "org_id", "position_name", "function_name",
         concat_strict("last_name", "first_name", "middle_name", sep=" ").alias("full_name"),
         F.when(F.col("outstaff") == 1, 1).otherwise(0).alias("outstaff"))
-    org_paths = sized_broadcast(paths.select(F.col("id").alias("org_id"), "path"))
+    org_paths = paths.select(F.col("id").alias("org_id"), "path")
     return (events.join(persons, "person_id").join(org_paths, "org_id")
             .select("event_id", "moment",
                     F.element_at(direction, F.col("transaction_type")).alias("direction"),
@@ -215,7 +214,7 @@ def with_job_category(rows: DataFrame, directory: DataFrame | None = None) -> Da
     by_keywords = job_category("position_name")
     if directory is None:
         return rows.withColumn("category", by_keywords)
-    lookup = sized_broadcast(directory.select(
+    lookup = (directory.select(
         F.lower(F.trim("position")).alias("_position"), F.col("category").alias("_listed"))
         .where(F.col("_position").isNotNull()).dropDuplicates(["_position"]))
     joined = rows.join(lookup, F.lower(F.trim(F.col("position_name"))) == F.col("_position"),
@@ -356,7 +355,7 @@ def org_subtree_headcount(feed: DataFrame, paths_with_chain: DataFrame,
     present = (feed.select("person_id").distinct()
                .join(people.select("person_id", "org_id"), "person_id"))
     pairs = subtree_pairs(paths_with_chain)
-    in_subtree = (present.join(sized_broadcast(pairs), present["org_id"] == pairs["id"])
+    in_subtree = (present.join(pairs, present["org_id"] == pairs["id"])
                   .groupBy("ancestor").agg(F.count_distinct("person_id").alias("people")))
     own = present.groupBy("org_id").agg(F.count_distinct("person_id").alias("own_people"))
     units = paths_with_chain.select("id", "path", "depth")
@@ -399,18 +398,19 @@ def _inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, source_dir, *SOURCE_TABLES)
 
 
-_PATHS_WRITTEN: dict[tuple[str, str, str], str] = {}
+_PATHS_WRITTEN: dict[tuple, str] = {}
 
 
 def paths_table(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                 refresh: bool = False) -> DataFrame:
     """The org paths (with ancestor chains) of ``source_dir`` as a written table.
 
-    The tree is flattened and written once per application and source folder
-    (or again with ``refresh``); the attendance jobs then read that table.
+    The tree is flattened and written once per application and source folder,
+    and again when the source's files change (or with ``refresh``); the attendance jobs then read that table.
     """
     store = store or default_store(spark)
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), store.root)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), store.root,
+           table_state(spark, source_dir, "org_units"))
     if refresh or key not in _PATHS_WRITTEN:
         nodes = _inputs(spark, source_dir)["org_units"]
         _PATHS_WRITTEN[key] = store.replace("org_unit_paths", hierarchy_paths(nodes, ROOTS))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitebook.operators.joins import sized_broadcast
 from sitebook.operators.layouts import (CHECK_HEADERS, CHECK_NON_EMPTY, NUMBER, Column, Layout,
                                         apply_layout)
 from sitebook.sources.store import TableStore, default_store
@@ -161,7 +160,7 @@ def _sum0(c: str) -> F.Column:
 
 def service_costs_by_group(service_costs: DataFrame, cost_items: DataFrame) -> DataFrame:
     """Service costs per report period and cost group (an item in two groups counts twice)."""
-    lookup = sized_broadcast(cost_items.where(F.col("item").isNotNull())
+    lookup = (cost_items.where(F.col("item").isNotNull())
                              .select("item", "cost_group").distinct())
     joined = service_costs.join(lookup, "item", "left")
     return (joined.groupBy("report_stamp", "cost_group")

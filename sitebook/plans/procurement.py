@@ -37,7 +37,7 @@ from sitebook.operators.rows import stack_facts, with_row_id
 from sitebook.operators.rules import label_lines, load_rules, rule_usage
 from sitebook.session import ensure_checkpoint_dir
 from sitebook.sources.store import TableStore, default_store
-from sitebook.sources.tables import read_tables
+from sitebook.sources.tables import read_tables, table_state
 
 SHARED = ["contractor", "site", "object", "division", "plan_type", "item_group", "unit"]
 
@@ -296,7 +296,7 @@ def reconcile_counts(raw: dict[str, DataFrame], written: dict[str, DataFrame]) -
     """Source rows versus rows read back from each written staged table."""
     src = None
     tgt = None
-    for load in RAW:
+    for load in written:
         s = _row_count(raw[load], "load", load, "source_rows")
         t = _row_count(written[load], "load", load, "target_rows")
         src = s if src is None else src.unionByName(s)
@@ -325,7 +325,8 @@ def run_nightly_load(spark: SparkSession, source_dir: str,
     store = store or default_store(spark)
     written = stage_all(spark, source_dir, store)
     raw = read_tables(spark, source_dir, *RAW.values())
-    reconcile = reconcile_counts({k: raw[v] for k, v in RAW.items()}, written)
+    reconcile = store.replace_and_read(
+        "load_counts", reconcile_counts({k: raw[v] for k, v in RAW.items()}, written))
     mart = store.replace_and_read(
         "procurement_mart",
         build_mart(written["estimates"], written["orders"], written["receipts"]))
@@ -338,16 +339,18 @@ def run_nightly_load(spark: SparkSession, source_dir: str,
     return NightlyLoad(written, mart, reconcile, counts)
 
 
-_LOADED: dict[tuple[str, str, str], str] = {}
+_LOADED: dict[tuple, str] = {}
 
 
-def _load_key(spark: SparkSession, source_dir: str, store: TableStore) -> tuple[str, str, str]:
-    return spark.sparkContext.applicationId, source_dir.rstrip("/"), store.root
+def _load_key(spark: SparkSession, source_dir: str, store: TableStore) -> tuple:
+    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), store.root,
+            table_state(spark, source_dir, *SOURCE_TABLES))
 
 
 def mart_table(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """The mart the reports read: the one this application last loaded from
-    ``source_dir``, or a fresh nightly load when there is none."""
+    ``source_dir``, or a fresh nightly load when there is none or the source's
+    files have changed since."""
     store = store or default_store(spark)
     path = _LOADED.get(_load_key(spark, source_dir, store))
     if path is None:
@@ -365,19 +368,28 @@ def _staged_in_memory(spark: SparkSession, source_dir: str) -> dict[str, DataFra
     }
 
 
+def stage_one(spark: SparkSession, source_dir: str, name: str, store: TableStore | None = None) -> DataFrame:
+    """Stage one table and write how many rows its source and the new table have."""
+    store = store or default_store(spark)
+    written = store.replace_and_read(STAGED[name], _staged_in_memory(spark, source_dir)[name])
+    raw = read_tables(spark, source_dir, RAW[name])[RAW[name]]
+    store.replace(f"load_counts_{name}", reconcile_counts({name: raw}, {name: written}))
+    return written
+
+
 # Entry points taking (spark, source_dir): each reads the source folder and
 # returns the job's result table.
 
 def stage_estimates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_all(spark, source_dir, default_store(spark))["estimates"]
+    return stage_one(spark, source_dir, "estimates")
 
 
 def stage_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_all(spark, source_dir, default_store(spark))["orders"]
+    return stage_one(spark, source_dir, "orders")
 
 
 def stage_receipts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_all(spark, source_dir, default_store(spark))["receipts"]
+    return stage_one(spark, source_dir, "receipts")
 
 
 def reconcile_load_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

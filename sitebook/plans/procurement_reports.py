@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from sitebook.functions import (abbreviate_amount, capped_ratio, exact_sum, format_amount,
                                 pct_variance)
 from sitebook.functions.numbers import EXACT_SUM_TYPE
-from sitebook.operators.joins import sized_broadcast
 from sitebook.plans.procurement import mart_table
 from sitebook.sources.store import default_store
 from sitebook.sources.tables import read_table
@@ -38,7 +37,7 @@ def mapping_key(label) -> F.Column:
 
 def report_base(mart: DataFrame, cost_centres: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Mart rows of ``year`` with the mapping and in-plan / off-plan receipt measures."""
-    mapping = sized_broadcast(cost_centres.select(
+    mapping = (cost_centres.select(
         F.col("cc_key").alias("_key"), F.col("code").alias("cc_code"), "cc_group",
         F.col("name").alias("cc_name"), "sort_no"))
     rows = mart.where(F.col("year_label") == f"{year} year").withColumn(
@@ -187,7 +186,7 @@ def audience_groups(cost_centres: DataFrame) -> DataFrame:
 
 def audience_base(base: DataFrame, cost_centres: DataFrame) -> DataFrame:
     """Base rows repeated once per audience allowed to see their cost-centre group."""
-    return base.join(sized_broadcast(audience_groups(cost_centres)), "cc_group")
+    return base.join(audience_groups(cost_centres), "cc_group")
 
 
 def audience_reports(base: DataFrame, cost_centres: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:

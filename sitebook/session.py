@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.sitebook.warehouse.dir"
@@ -9,7 +11,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "sitebook",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a session with the settings these jobs are tuned for.
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
@@ -17,13 +19,14 @@ def build_session(master: str = "local[*]", app_name: str = "sitebook",
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:  # otherwise as the cluster sets it
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -38,19 +41,24 @@ def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        raise RuntimeError(
-            f"set {WAREHOUSE_CONF} or {CHECKPOINT_CONF} to a folder shared by all executors")
-    return checkpoint.rstrip("/") + "/sitebook-warehouse"
+    return shared_folder(spark).rstrip("/") + "/sitebook-warehouse"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share.
+
+    A session on one machine that names none gets a new temporary folder.
+    """
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sitebook-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, using the configured shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    folder = spark.conf.get(CHECKPOINT_CONF, None)
-    if not folder:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; checkpoints need a shared folder")
-    sc.setCheckpointDir(folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))

@@ -73,6 +73,12 @@ def event_instant(wall_clock: F.Column) -> F.Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
 
 
+def hour_of(wall_clock):
+    """The full hour of a wall-clock time, without regard to any time zone."""
+    within = F.make_dt_interval(mins=F.minute(wall_clock), secs=F.extract(F.lit("SECOND"), wall_clock))
+    return wall_clock.cast("timestamp_ntz") - within
+
+
 def traffic_counts(events: DataFrame) -> DataFrame:
     """Streaming entry and exit counts per system, territory type and hour."""
     normal = (events.where(F.col("transaction_type").isin(list(attendance.DIRECTIONS)))
@@ -81,7 +87,7 @@ def traffic_counts(events: DataFrame) -> DataFrame:
               .dropDuplicatesWithinWatermark(["event_id"]))
     return (unique.groupBy("system_code", "territory_type",
                            F.window("_event_time", "1 hour").alias("hour"),
-                           F.date_trunc("hour", F.col("moment")).alias("hour_start"))
+                           hour_of(F.col("moment")).alias("hour_start"))
             .agg(F.count_if(F.col("transaction_type") == "Normal entry").alias("entries"),
                  F.count_if(F.col("transaction_type") == "Normal exit").alias("exits")))
 
@@ -112,6 +118,9 @@ def current_traffic(spark: SparkSession, updates_path: str) -> DataFrame:
 
 # --------------------------------------------------------------- pairs ---
 
+#: Stored feed events.  The schema is given when they are read, since a batch may have none.
+_EVENTS = ("event_id bigint, moment timestamp_ntz, direction string, person_id bigint, full_name string, "
+           "position_name string, function_name string, path string, outstaff int, day date")
 _FEED_COLUMNS = ["event_id", "moment", "direction", "full_name", "position_name", "path",
                  "outstaff"]
 
@@ -162,7 +171,7 @@ def run_gate_pairs(spark: SparkSession, source: str, static_dir: str, out_root:
             F.col("full_name").isNotNull()).withColumn("day", F.to_date("moment"))
         _overwrite(feed, f"{out_root}/events/batch_id={batch_id}", partition_by=["day"])
         previous = _step_state(spark, out_root, batch_id - 1)
-        newest = spark.read.parquet(f"{out_root}/events/batch_id={batch_id}").agg(
+        newest = spark.read.schema(_EVENTS).parquet(f"{out_root}/events/batch_id={batch_id}").agg(
             F.max("moment")).first()[0]
         candidates = [t for t in (previous["newest"], newest) if t is not None]
         newest_all = max(candidates) if candidates else None
@@ -201,7 +210,8 @@ def current_pairs(spark: SparkSession, out_root: str) -> DataFrame:
     if state is None:
         return attendance.split_intervals_at_midnight(_empty_rows(spark))
     step, mark = state["step"], state["mark"]
-    final = spark.read.parquet(f"{out_root}/final").drop("step")
+    # A run that stopped inside a batch may have left rows of a step without a state.
+    final = spark.read.parquet(f"{out_root}/final").where(F.col("step") <= step).drop("step")
     events = _events_between(spark, out_root, mark, None)
     tails = _read_optional(spark, f"{out_root}/tails/step={step}")
     open_rows, _ = _pair_window(events.dropDuplicates(["event_id"]), tails)
@@ -212,7 +222,7 @@ def current_pairs(spark: SparkSession, out_root: str) -> DataFrame:
 def _events_between(spark: SparkSession, out_root: str, low: dt.datetime | None,
                     high: dt.datetime | None) -> DataFrame:
     """Stored feed events with ``low <= moment < high``; the day bounds prune folders."""
-    events = spark.read.parquet(f"{out_root}/events")
+    events = spark.read.schema(_EVENTS + ", batch_id int").parquet(f"{out_root}/events")
     if low is not None:
         events = events.where((F.col("day") >= F.lit(low.date()))
                               & (F.col("moment") >= _ntz(low)))
