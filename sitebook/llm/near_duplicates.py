@@ -12,9 +12,9 @@ under several orders leaves few candidates:
 3. Eight more orders of hashes: classes with the same first shingle link to the
    smallest of them if their texts confirm it.  This joins large groups of
    near copies at a cost that grows with their size, not its square.
-4. Order of hashes again, now looking only for shingles in other components;
-   then rarest shingles first: the pairs left that share a prefix shingle under
-   both orders are compared, which finds every link that step 3 missed.
+4. Rarest shingles first: a set stays if other components hold three quarters of
+   it.  Pairs that share a prefix shingle under this order and under the order
+   of hashes are compared, which finds every link that step 3 missed.
 
 Shingles are compared by 64-bit hashes, signatures have 128 bits.
 """

@@ -7,7 +7,6 @@ rule's least length are dropped, after they have used up their text.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
