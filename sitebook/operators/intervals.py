@@ -31,8 +31,9 @@ def neighbours(events: DataFrame, key: str, order: Sequence[str], payload: Seque
 
     A window per ``(key, bucket)`` finds neighbours inside a bucket.  Only the
     first and last event of a bucket can have a neighbour in another bucket;
-    a second window over just those edge events (at most two per key and
-    bucket) supplies it.  No aggregate and no join is needed.
+    a second window supplies it, in which those edge events (at most two per
+    key and bucket) share a partition and all others stay in their buckets.
+    No aggregate, join or second reading of the events is needed.
     """
     fields = list(dict.fromkeys([*order, *payload]))
     rec = F.struct(*[F.col(c) for c in fields])
@@ -41,11 +42,11 @@ def neighbours(events: DataFrame, key: str, order: Sequence[str], payload: Seque
     local = (tagged.withColumn("_prev", F.lag("_rec").over(inner))
              .withColumn("_next", F.lead("_rec").over(inner)))
     is_edge = F.col("_prev").isNull() | F.col("_next").isNull()
-    across = Window.partitionBy(key).orderBy(*order)
-    edges = (local.where(is_edge)
-             .withColumn("_prev", F.coalesce(F.col("_prev"), F.lag("_rec").over(across)))
-             .withColumn("_next", F.coalesce(F.col("_next"), F.lead("_rec").over(across))))
-    return local.where(~is_edge).unionByName(edges).drop("_rec", "_bucket")
+    across = Window.partitionBy(key, "_inside").orderBy(*order)
+    beyond = (local.withColumn("_inside", F.when(~is_edge, F.col("_bucket")))
+              .select("*", F.lag("_rec").over(across).alias("_before"), F.lead("_rec").over(across).alias("_after")))
+    return (beyond.withColumn("_prev", F.coalesce("_prev", "_before")).withColumn("_next", F.coalesce("_next", "_after"))
+            .drop("_rec", "_bucket", "_inside", "_before", "_after"))
 
 
 def pair_events(events: DataFrame, key: str = "full_name", time_col: str = "moment",

@@ -4,9 +4,9 @@ Input is a row table ``(file, sheet, row_no, cells array<string>)`` with one
 row per sheet row (1-based ``row_no``, 0-based cell positions).  A layout says
 which row holds the header, which banner cell holds the report stamp, and
 which columns to take - by position, or by header name and occurrence (the
-n-th column carrying that header).  Everything is DataFrame work: the header
-of each file is turned into a small ``name#occurrence -> position`` map
-(bounded by the header width) and joined to that file's data rows.
+n-th column carrying that header).  Everything is DataFrame work: one small
+aggregate reads the header and stamp rows and finds the positions, and its one
+row per sheet is joined to that sheet's data rows.
 
 A file is quarantined (gives no rows) when its header row fails the layout's
 check; the quarantine list names the file and the reason.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TEXT = "text"
@@ -48,10 +48,6 @@ class Layout:
     stamp: tuple[int, int] | None = None
     check: str = CHECK_HEADERS
 
-    @property
-    def header_keys(self) -> list[str]:
-        return [header_key(c.header, c.occurrence) for c in self.columns if c.header is not None]
-
     @property
     def output_columns(self) -> list[str]:
         cols = ["file", "row_no", *[c.name for c in self.columns]]
@@ -67,60 +63,48 @@ def parse_number(cell: F.Column) -> F.Column:
     return F.when(cell.rlike(_NUMBER_PATTERN), F.trim(cell).try_cast("double"))
 
 
-def header_positions(headers: DataFrame) -> DataFrame:
-    """Per file a map from ``name#occurrence`` to the 0-based header position."""
-    cells = headers.select("file", F.posexplode("cells").alias("pos", "name")).where(
-        F.col("name").isNotNull() & (F.col("name") != ""))
-    occ = F.row_number().over(Window.partitionBy("file", "name").orderBy("pos"))
-    keyed = cells.withColumn("occ", occ).select(
-        "file", F.struct(F.concat(F.col("name"), F.lit("#"), F.col("occ").cast("string")).alias("k"),
-                         F.col("pos").alias("v")).alias("kv"))
-    return keyed.groupBy("file").agg(F.map_from_entries(F.collect_list("kv")).alias("positions"))
+def header_position(header: F.Column, name: str, occurrence: int) -> F.Column:
+    """0-based position of the n-th header cell with this text, or NULL."""
+    places = F.filter(F.sequence(F.lit(0), F.size(header) - 1), lambda i: F.get(header, i) == name)
+    return F.when(F.size(header) > 0, F.get(places, F.lit(occurrence - 1)))
+
+
+def sheet_heads(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Per sheet its ``header`` cells, ``report_stamp`` and the position of each selected header."""
+    at = F.col("row_no")
+    stamp_row, stamp_position = layout.stamp or (layout.header_row, 0)
+    heads = (rows.where(at.isin(layout.header_row, stamp_row)).groupBy("file", "sheet").agg(
+        F.max(F.when(at == layout.header_row, F.col("cells"))).alias("header"),
+        F.max(F.when(at == stamp_row, F.get(F.col("cells"), F.lit(stamp_position)))).alias("report_stamp")))
+    return heads.withColumns({f"_at_{c.name}": header_position(F.col("header"), c.header, c.occurrence)
+                              for c in layout.columns if c.header is not None})
 
 
 def apply_layout(sheet_rows: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """Typed rows of the layout's files and the list of quarantined files."""
+    """Typed rows of the layout's sheets and the list of quarantined files."""
     rows = sheet_rows.where(F.col("file").startswith(layout.prefix))
-    files = rows.select("file").distinct()
-    headers = rows.where(F.col("row_no") == layout.header_row).select("file", "cells")
-    positions = header_positions(headers)
-    status = files.join(positions, "file", "left").join(
-        headers.select("file", F.lit(True).alias("_has_header"),
-                       F.exists("cells", lambda c: c.isNotNull() & (c != "")).alias("_any")),
-        "file", "left")
+    heads = sheet_heads(rows, layout)
     if layout.check == CHECK_HEADERS:
-        missing = F.filter(F.array(*[F.lit(k) for k in layout.header_keys]),
-                           lambda k: ~F.coalesce(F.map_contains_key(F.col("positions"), k),
-                                                 F.lit(False)))
-        status = status.withColumn(
-            "reason",
-            F.when(F.col("_has_header").isNull(), F.lit(f"no header row {layout.header_row}"))
-            .when(F.size(missing) > 0,
-                  F.concat(F.lit("missing headers: "), F.array_join(missing, ", "))))
+        missing = F.concat_ws(", ", *[F.when(F.col(f"_at_{c.name}").isNull(), header_key(c.header, c.occurrence))
+                                      for c in layout.columns if c.header is not None])
+        fault = F.when(missing != "", F.concat(F.lit("missing headers: "), missing))
     else:
-        status = status.withColumn(
-            "reason",
-            F.when(F.col("_has_header").isNull(), F.lit(f"no header row {layout.header_row}"))
-            .when(~F.col("_any"), F.lit(f"header row {layout.header_row} is empty")))
-    quarantine = status.where(F.col("reason").isNotNull()).select(
-        F.lit(layout.name).alias("layout"), "file", "reason")
-    # One row per accepted file: the join is many-to-one, and adaptive execution
+        fault = F.when(~F.exists("header", lambda c: F.coalesce(c != "", F.lit(False))),
+                       f"header row {layout.header_row} is empty")
+    reason = F.when(F.col("header").isNull(), f"no header row {layout.header_row}").otherwise(fault)
+    heads = heads.withColumn("reason", reason)
+    quarantine = (rows.select("file", "sheet").distinct()
+                  .join(heads.select("file", "sheet", "reason", F.lit(True).alias("_head")), ["file", "sheet"], "left")
+                  .withColumn("reason", F.when(F.col("_head").isNull(), f"no header row {layout.header_row}")
+                              .otherwise(F.col("reason")))
+                  .where(F.col("reason").isNotNull()).select(F.lit(layout.name).alias("layout"), "file", "reason"))
+    # One row per accepted sheet: the join is many-to-one, and adaptive execution
     # broadcasts it once its measured size is small.
-    accepted = status.where(F.col("reason").isNull()).select("file", "positions")
-    data = rows.where(F.col("row_no") > layout.header_row).join(accepted, "file")
-    if layout.stamp:
-        s_row, s_pos = layout.stamp
-        stamps = rows.where(F.col("row_no") == s_row).select(
-            "file", F.get(F.col("cells"), s_pos).alias("report_stamp"))
-        data = data.join(stamps, "file", "left")
+    accepted = heads.where(F.col("reason").isNull()).drop("header", "reason")
+    data = rows.where(F.col("row_no") > layout.header_row).join(accepted, ["file", "sheet"])
     out = []
     for c in layout.columns:
-        if c.header is not None:
-            pos = F.element_at(F.col("positions"), F.lit(header_key(c.header, c.occurrence)))
-        else:
-            pos = F.lit(c.position)
-        cell = F.get(F.col("cells"), pos)
+        cell = F.get(F.col("cells"), F.col(f"_at_{c.name}") if c.header is not None else F.lit(c.position))
         out.append((parse_number(cell) if c.kind == NUMBER else cell).alias(c.name))
     stamp_col = [F.col("report_stamp")] if layout.stamp else []
-    typed = data.select("file", F.col("row_no").cast("int"), *out, *stamp_col)
-    return typed, quarantine
+    return data.select("file", F.col("row_no").cast("int"), *out, *stamp_col), quarantine

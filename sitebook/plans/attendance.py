@@ -78,14 +78,12 @@ def dedupe_events(gate_events: DataFrame) -> DataFrame:
     return gate_events.dropDuplicates(["event_id"])
 
 
-def gate_event_feed(gate_events: DataFrame, people: DataFrame, paths: DataFrame,
-                    system_code: str = SYSTEM_CODE, start: dt.datetime = PERIOD_START,
-                    end: dt.datetime = PERIOD_END, territory_type: str | None = None) -> DataFrame:
-    """Normal entries and exits of one system and period with person and org data.
+def gate_passes(gate_events: DataFrame, system_code: str = SYSTEM_CODE,
+                start: dt.datetime = PERIOD_START, end: dt.datetime = PERIOD_END,
+                territory_type: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Normal entries and exits of one system and period as logged, copies included.
 
-    The filters are plain column predicates so they reach the Parquet scan;
-    copies are removed after filtering (they are identical, so the order does
-    not matter).  Events need a known person whose org unit has a path.
+    The filters are plain column predicates so they reach the Parquet scan.
     """
     cond = ((F.col("system_code") == system_code)
             & F.col("moment").between(F.lit(start).cast("timestamp_ntz"),
@@ -93,19 +91,36 @@ def gate_event_feed(gate_events: DataFrame, people: DataFrame, paths: DataFrame,
             & F.col("transaction_type").isin(list(DIRECTIONS)))
     if territory_type is not None:
         cond = cond & (F.col("territory_type") == territory_type)
-    events = dedupe_events(gate_events.where(cond).select(
-        "event_id", "moment", "person_id", "transaction_type"))
     direction = F.create_map(*[F.lit(x) for kv in DIRECTIONS.items() for x in kv])
+    return gate_events.where(cond).select(
+        "event_id", "moment", F.element_at(direction, F.col("transaction_type")).alias("direction"),
+        "person_id", *extra)
+
+
+def card_holders(people: DataFrame, paths: DataFrame) -> DataFrame:
+    """People whose org unit has a path, with full name and org path."""
     persons = people.select(
         "person_id", "org_id", "position_name", "function_name",
         concat_strict("last_name", "first_name", "middle_name", sep=" ").alias("full_name"),
         F.when(F.col("outstaff") == 1, 1).otherwise(0).alias("outstaff"))
     org_paths = paths.select(F.col("id").alias("org_id"), "path")
-    return (events.join(persons, "person_id").join(org_paths, "org_id")
-            .select("event_id", "moment",
-                    F.element_at(direction, F.col("transaction_type")).alias("direction"),
-                    "person_id", "full_name", "position_name", "function_name", "path",
-                    "outstaff"))
+    return persons.join(org_paths, "org_id").drop("org_id")
+
+
+def gate_event_feed(gate_events: DataFrame, people: DataFrame, paths: DataFrame,
+                    system_code: str = SYSTEM_CODE, start: dt.datetime = PERIOD_START,
+                    end: dt.datetime = PERIOD_END, territory_type: str | None = None,
+                    extra: Sequence[str] = ()) -> DataFrame:
+    """Normal entries and exits of one system and period with person and org data.
+
+    Copies are removed after filtering (they are identical, so the order does
+    not matter).  Events need a known person whose org unit has a path.
+    ``extra`` columns of the log are kept.
+    """
+    events = dedupe_events(gate_passes(gate_events, system_code, start, end, territory_type, extra))
+    return events.join(card_holders(people, paths), "person_id").select(
+        "event_id", "moment", "direction", "person_id", "full_name", "position_name",
+        "function_name", "path", "outstaff", *extra)
 
 
 # --------------------------------------------------------------- shifts ---
@@ -125,26 +140,33 @@ SHIFT_KEYS = ["full_name", "position_name", "function_name", "path", "outstaff",
               "work_date"]
 
 
-def shift_attendance(shifted: DataFrame) -> DataFrame:
-    """Latest entry and exit per person, shift and work date.
+def with_unknowns(shifted: DataFrame) -> DataFrame:
+    """Missing names, positions, functions and paths as 'Unknown'."""
+    return shifted.withColumns({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in
+                                ("full_name", "position_name", "function_name", "path")})
 
-    The table-wide values (newest work date, mean hours) are scalar
-    subqueries: each is one aggregate, computed once and read by every row.
-    """
-    named = shifted.select(*[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in
-                             ("full_name", "position_name", "function_name", "path")],
-                           "outstaff", "shift", "work_date", "direction", "moment")
-    rows = named.groupBy(*SHIFT_KEYS).agg(
+
+def shift_rows(shifted: DataFrame) -> DataFrame:
+    """Latest entry and exit per person, shift and work date, with error label and duration."""
+    rows = with_unknowns(shifted).groupBy(*SHIFT_KEYS).agg(
         F.max(F.when(F.col("direction") == "in", F.col("moment"))).alias("entry"),
         F.max(F.when(F.col("direction") == "out", F.col("moment"))).alias("exit"))
     seconds = seconds_between("entry", "exit")
-    rows = (rows.withColumn("error", F.when(F.col("entry").isNull(), "No entry")
+    return (rows.withColumn("error", F.when(F.col("entry").isNull(), "No entry")
                             .when(F.col("exit").isNull(), "No exit"))
             .withColumn("seconds", seconds)
             .withColumn("hhmm", F.when(F.col("seconds").isNotNull(), format_hhmm("seconds"))))
+
+
+def shift_attendance(shifted: DataFrame) -> DataFrame:
+    """``shift_rows`` with a yesterday flag and the table's mean hours.
+
+    The table-wide values (newest work date, mean hours) are scalar
+    subqueries: each is one aggregate, computed once and read by every row.
+    """
     # The rows feed both the output and the table-wide scalars; checkpointing
     # them keeps the scalars from recomputing the grouping.
-    rows = _materialize(rows)
+    rows = _materialize(shift_rows(shifted))
     wrapped = F.pmod(F.col("seconds"), F.lit(86400))
     clock_hours = F.floor(wrapped / 3600) + F.floor(F.pmod(wrapped, F.lit(3600)) / 60) / 60
     newest = rows.select(F.max("work_date")).scalar()
@@ -173,29 +195,32 @@ def split_intervals_at_midnight(pairs: DataFrame) -> DataFrame:
                       "position_name", "path", "outstaff")
 
 
-def sequence_attendance(split: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def sequence_rows(split: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Error label, duration, day/night shift, date and yesterday flag per interval part."""
     entry, exit_ = F.col("entry"), F.col("exit")
     seconds = seconds_between(entry, exit_)
-    rows = (split
+    tod = time_of_day_seconds(entry)
+    shift = F.when(tod.between(DAY_SHIFT_START, DAY_SHIFT_END), "day").otherwise("night")
+    yesterday = F.lit(as_of - dt.timedelta(days=1))
+    return (split
             .withColumn("error", F.when(entry.isNull(), "No entry")
                         .when(exit_.isNull(), "No exit").otherwise(""))
             .withColumn("seconds", seconds)
             .withColumn("hours", F.col("seconds") / 3600.0)
-            .withColumn("hhmm", F.when(F.col("seconds").isNotNull(), format_hhmm("seconds"))))
+            .withColumn("hhmm", F.when(F.col("seconds").isNotNull(), format_hhmm("seconds")))
+            .withColumn("work_date", F.coalesce(F.to_date(entry), F.to_date(exit_)))
+            .withColumn("shift", F.coalesce(shift, F.lit("night")))
+            .withColumn("is_yesterday", F.coalesce(F.to_date(entry) == yesterday, F.lit(False))))
+
+
+def sequence_attendance(split: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """``sequence_rows`` with the mean hours of all of them."""
     # Materialized once: the mean would otherwise recompute the pairing.
-    rows = _materialize(rows)
-    average_hours = rows.select(F.avg("hours")).scalar()
-    tod = time_of_day_seconds(entry)
-    shift = F.when(tod.between(DAY_SHIFT_START, DAY_SHIFT_END), "day").otherwise("night")
-    yesterday = F.lit(as_of - dt.timedelta(days=1))
+    rows = _materialize(sequence_rows(split, as_of))
     return rows.select(
         "full_name", "entry_event_id", "exit_event_id", "part", "position_name", "path",
-        "outstaff", F.coalesce(F.to_date(entry), F.to_date(exit_)).alias("work_date"),
-        "entry", "exit", "error", "seconds", "hours", "hhmm",
-        average_hours.alias("average_hours"),
-        F.coalesce(shift, F.lit("night")).alias("shift"),
-        F.coalesce(F.to_date(entry) == yesterday, F.lit(False)).alias("is_yesterday"))
+        "outstaff", "work_date", "entry", "exit", "error", "seconds", "hours", "hhmm",
+        rows.select(F.avg("hours")).scalar().alias("average_hours"), "shift", "is_yesterday")
 
 
 # ---------------------------------------------------------------- views ---
@@ -349,8 +374,8 @@ def org_subtree_headcount(feed: DataFrame, paths_with_chain: DataFrame,
                           people: DataFrame) -> DataFrame:
     """Distinct people with feed events per unit's subtree, and in the unit itself.
 
-    Feed events are reduced to distinct ``(person_id, org_id)`` first, so a
-    busy card contributes one row per unit before the subtree expansion.
+    ``feed`` needs only ``person_id``.  It is reduced to distinct cards before
+    any join, so a busy card contributes one row.
     """
     present = (feed.select("person_id").distinct()
                .join(people.select("person_id", "org_id"), "person_id"))
@@ -369,9 +394,7 @@ def org_subtree_headcount(feed: DataFrame, paths_with_chain: DataFrame,
 def people_on_site(feed: DataFrame) -> DataFrame:
     """Card holders still inside: their last normal gate event of the period is an entry.
 
-    The last event per person (by time, then event id) is a ``max_by``
-    aggregate, reduced map-side, so a busy card costs one row per task before
-    the shuffle.  One row per site with the count and the newest such entry.
+    One row per site with the count and the newest such entry.
     """
     last = feed.groupBy("person_id").agg(
         F.max_by(F.struct("direction", "moment", "path"), F.struct("moment", "event_id"))
@@ -381,6 +404,17 @@ def people_on_site(feed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("people"), F.max("e.moment").alias("latest_entry")))
 
 
+def last_passes(passes: DataFrame) -> DataFrame:
+    """The last event of each card by time, then event id.
+
+    Tasks reduce their own events first, so a busy card costs one row per task
+    in the shuffle.
+    """
+    event = F.struct("event_id", "moment", "direction")
+    return (passes.groupBy("person_id")
+            .agg(F.max_by(event, F.struct("moment", "event_id")).alias("e")).select("person_id", "e.*"))
+
+
 def shared_full_names(people: DataFrame) -> DataFrame:
     """Full names held by at least two card holders, with their ids in order."""
     named = people.select(
@@ -417,10 +451,39 @@ def paths_table(spark: SparkSession, source_dir: str, store: TableStore | None =
     return spark.read.parquet(_PATHS_WRITTEN[key])
 
 
-def feed_for(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_for(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     t = _inputs(spark, source_dir)
-    paths = paths_table(spark, source_dir).select("id", "root_id", "depth", "path")
-    return gate_event_feed(t["gate_events"], t["people"], paths)
+    return gate_event_feed(t["gate_events"], t["people"], paths_table(spark, source_dir), **options)
+
+
+def yesterday_shifts_for(spark, source_dir) -> DataFrame:
+    """The rows of ``shift_attendance`` that have its yesterday flag.
+
+    The newest work date comes from one row per card; then only the events
+    around the day before it are grouped.
+    """
+    t = _inputs(spark, source_dir)
+    holders = card_holders(t["people"], paths_table(spark, source_dir))
+    newest = (assign_shifts(gate_passes(t["gate_events"])).groupBy("person_id")
+              .agg(F.max("work_date").alias("newest"))
+              .join(holders, "person_id", "left_semi").agg(F.max("newest")).first()[0])
+    day = (newest or PERIOD_START.date()) - dt.timedelta(days=1)
+    # A work date ends with the exits of the next morning.
+    start = dt.datetime.combine(day, dt.time())
+    feed = feed_for(spark, source_dir, start=max(start, PERIOD_START),
+                    end=min(start + dt.timedelta(days=2), PERIOD_END))
+    return shift_rows(assign_shifts(feed).where(F.col("work_date") == F.lit(day))).withColumn("is_yesterday", F.lit(True))
+
+
+def yesterday_sequences_for(spark, source_dir, as_of: dt.date = AS_OF) -> DataFrame:
+    """Interval parts of the events since two days before ``as_of``.
+
+    A part that begins yesterday belongs to an entry of yesterday or the day
+    before, and only the next event decides how that entry is paired.
+    """
+    start = dt.datetime.combine(as_of - dt.timedelta(days=2), dt.time())
+    return sequence_rows(split_intervals_at_midnight(pair_gate_events(
+        feed_for(spark, source_dir, start=max(start, PERIOD_START)))), as_of)
 
 
 def shift_rows_for(spark, source_dir) -> DataFrame:
@@ -469,20 +532,33 @@ def sequence_attendance_job(spark, source_dir):
                                                  sequence_rows_for(spark, source_dir))
 
 
+def attendance_nightly_load_job(spark, source_dir):
+    """Rebuilds the org paths, then both attendance tables from them; returns the row count of each.
+
+    Every table is an atomic replace, so a stopped load can simply be run again.
+    """
+    paths = paths_table(spark, source_dir, refresh=True)
+    written = default_store(spark).replace_many({"shift_attendance": shift_rows_for(spark, source_dir),
+                                                 "sequence_attendance": sequence_rows_for(spark, source_dir)})
+    counts = [table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, table in {"org_unit_paths": paths, **written}.items()]
+    return counts[0].union(counts[1]).union(counts[2])
+
+
 def attendance_view_job(spark, source_dir):
-    return attendance_view(shift_rows_for(spark, source_dir))
+    return attendance_view(yesterday_shifts_for(spark, source_dir))
 
 
 def attendance_extract_job(spark, source_dir):
-    return attendance_extract(sequence_rows_for(spark, source_dir))
+    return attendance_extract(yesterday_sequences_for(spark, source_dir))
 
 
 def site_headcount_job(spark, source_dir):
-    return site_headcount(attendance_view(shift_rows_for(spark, source_dir)))
+    return site_headcount(attendance_view(yesterday_shifts_for(spark, source_dir)))
 
 
 def failed_gate_checks_job(spark, source_dir):
-    return failed_gate_checks(attendance_view(shift_rows_for(spark, source_dir)))
+    return failed_gate_checks(attendance_view(yesterday_shifts_for(spark, source_dir)))
 
 
 def dedupe_gate_events_job(spark, source_dir):
@@ -500,23 +576,23 @@ def approx_daily_visitors_job(spark, source_dir):
 
 
 def visit_duration_quantiles_job(spark, source_dir):
-    return visit_duration_quantiles(sequence_rows_for(spark, source_dir))
+    return visit_duration_quantiles(sequence_rows(split_for(spark, source_dir)))
 
 
 def monthly_hours_by_site_job(spark, source_dir):
-    return monthly_hours_by_site(sequence_rows_for(spark, source_dir))
+    return monthly_hours_by_site(sequence_rows(split_for(spark, source_dir)))
 
 
 def org_subtree_headcount_job(spark, source_dir):
     t = _inputs(spark, source_dir)
     paths = paths_table(spark, source_dir)
-    feed = gate_event_feed(t["gate_events"], t["people"], paths.select("id", "root_id", "depth",
-                                                                        "path"))
-    return org_subtree_headcount(feed, paths, t["people"])
+    return org_subtree_headcount(gate_passes(t["gate_events"]), paths, t["people"])
 
 
 def people_on_site_job(spark, source_dir):
-    return people_on_site(feed_for(spark, source_dir))
+    t = _inputs(spark, source_dir)
+    holders = card_holders(t["people"], paths_table(spark, source_dir))
+    return people_on_site(last_passes(gate_passes(t["gate_events"])).join(holders, "person_id"))
 
 
 def shared_full_names_job(spark, source_dir):

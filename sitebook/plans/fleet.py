@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sitebook.operators.layouts import (CHECK_HEADERS, CHECK_NON_EMPTY, NUMBER, Column, Layout,
                                         apply_layout)
+from sitebook.operators.rows import stack_facts
 from sitebook.sources.store import TableStore, default_store
 from sitebook.sources.tables import read_table
 
@@ -135,10 +136,9 @@ def run_workbook_folder_load(spark: SparkSession, workbook_folder: str,
 def folder_load_summary(sheet_rows: DataFrame, written: dict[str, DataFrame],
                         quarantine: DataFrame) -> DataFrame:
     layouts = sheet_rows.sparkSession.createDataFrame(
-        [(n, l.prefix) for n, l in LAYOUTS.items()], "layout string, prefix string")
-    folder = F.regexp_extract(F.col("file"), r"^(.*/)", 1)
-    files = (sheet_rows.select("file").distinct().withColumn("prefix", folder)
-             .join(F.broadcast(layouts), "prefix")
+        [(n,) for n in LAYOUTS], "layout string")
+    layout = F.coalesce(*[F.when(F.col("file").startswith(l.prefix), n) for n, l in LAYOUTS.items()])
+    files = (sheet_rows.select("file").distinct().withColumn("layout", layout)
              .groupBy("layout").agg(F.count(F.lit(1)).alias("files")))
     rejected = quarantine.groupBy("layout").agg(F.count_distinct("file").alias("quarantined"))
     counts = None
@@ -146,7 +146,7 @@ def folder_load_summary(sheet_rows: DataFrame, written: dict[str, DataFrame],
         c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layout"),
                                                                 "row_count")
         counts = c if counts is None else counts.unionByName(c)
-    return (layouts.select("layout").join(files, "layout", "left")
+    return (layouts.join(files, "layout", "left")
             .join(rejected, "layout", "left").join(counts, "layout", "left")
             .select("layout", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                 for c in ("files", "quarantined", "row_count")]))
@@ -204,6 +204,20 @@ def vehicle_order_status_totals(orders: DataFrame) -> DataFrame:
                  *[_sum0(c) for c in ("opened", "assigned", "rejected", "done", "total")]))
 
 
+def vehicle_running_costs(telematics: DataFrame, service_costs: DataFrame,
+                          vehicle_costs: DataFrame) -> DataFrame:
+    """Mileage, service costs and own charges per vehicle and period, with cost per kilometre."""
+    stacked = stack_facts([
+        telematics.select("vehicle", "report_stamp", "mileage"),
+        service_costs.select(F.col("asset").alias("vehicle"), "report_stamp", F.col("amount").alias("service_cost")),
+        vehicle_costs.select("vehicle", "report_stamp", F.col("amount").alias("own_cost")),
+    ], ["mileage", "service_cost", "own_cost"])
+    sums = (stacked.where(F.col("vehicle").isNotNull()).groupBy("vehicle", "report_stamp")
+            .agg(_sum0("mileage"), _sum0("service_cost"), _sum0("own_cost")))
+    return (sums.withColumn("total_cost", F.col("service_cost") + F.col("own_cost"))
+            .withColumn("cost_per_km", F.when(F.col("mileage") != 0, F.col("total_cost") / F.col("mileage"))))
+
+
 # ------------------------------------------------------------------ jobs ---
 
 def _sheet_rows(spark, source_dir) -> DataFrame:
@@ -263,3 +277,8 @@ def fleet_fuel_by_vehicle_job(spark, source_dir):
 
 def vehicle_order_status_totals_job(spark, source_dir):
     return vehicle_order_status_totals(_layout_rows(spark, source_dir, "vehicle_orders"))
+
+
+def vehicle_running_costs_job(spark, source_dir):
+    return vehicle_running_costs(*[_layout_rows(spark, source_dir, name)
+                                   for name in ("telematics", "service_costs", "vehicle_costs")])

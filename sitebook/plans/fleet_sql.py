@@ -160,3 +160,15 @@ SELECT report_stamp, ownership, status, count(*) AS orders, coalesce(sum(opened)
        coalesce(sum(done), 0) AS done, coalesce(sum(total), 0) AS total
 FROM v GROUP BY report_stamp, ownership, status
 """
+
+VEHICLE_RUNNING_COSTS_SQL = f"""
+WITH t AS ({LOAD_TELEMATICS_SQL}), s AS ({LOAD_SERVICE_COSTS_SQL}), v AS ({LOAD_VEHICLE_COSTS_SQL}),
+u AS (SELECT vehicle, report_stamp, mileage, 0 AS service_cost, 0 AS own_cost FROM t
+      UNION ALL SELECT asset, report_stamp, 0, amount, 0 FROM s
+      UNION ALL SELECT vehicle, report_stamp, 0, 0, amount FROM v),
+g AS (SELECT vehicle, report_stamp, coalesce(sum(mileage), 0) AS mileage,
+             coalesce(sum(service_cost), 0) AS service_cost, coalesce(sum(own_cost), 0) AS own_cost
+      FROM u WHERE vehicle IS NOT NULL GROUP BY 1, 2)
+SELECT *, service_cost + own_cost AS total_cost,
+       CASE WHEN mileage <> 0 THEN (service_cost + own_cost) / mileage END AS cost_per_km FROM g
+"""

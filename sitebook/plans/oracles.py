@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import importlib
 
-SQL_MODULES = ("procurement_sql", "attendance_sql", "wearables_sql", "fleet_sql")
+SQL_MODULES = ("procurement_sql", "attendance_sql", "wearables_sql", "fleet_sql", "load_changes_sql")
 
 
 def all_oracles() -> dict[str, str]:

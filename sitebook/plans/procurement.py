@@ -61,6 +61,9 @@ ORDER_RECEIPT_RULES = "orders_receipts"
 EARLY_MONTHS = (1, 5)
 ORDER_MONTHS = (6, 12)
 
+# An order counts as delivered when no more than this is missing.
+HALF_CENT = 0.005
+
 
 # --------------------------------------------------------------- staging ---
 
@@ -133,18 +136,21 @@ def _with_month_no(df: DataFrame) -> DataFrame:
     return df.withColumn("month_no", month_number("month_name"))
 
 
-def early_line_contributions(orders: DataFrame, receipts: DataFrame,
-                             estimates: DataFrame) -> DataFrame:
-    """Order lines with their early document totals (lines with none left out).
+def lines_of_estimated_pairs(orders: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Order lines, with month number, of the contractor-site pairs that have estimates."""
+    pairs = (estimates.where(F.col("contractor").isNotNull() & F.col("site").isNotNull())
+             .select("contractor", "site").distinct())
+    return _with_month_no(orders).join(pairs, ["contractor", "site"], "left_semi")
+
+
+def with_early_totals(kept: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Rows with document, item and month number, with their early document totals (lines with none left out).
 
     For a kept order line of month ``k`` the number of same-document,
     same-item receipts in months 1-5 below ``k`` comes from per-month counts;
     each adds the document's receipt total (NULL and NaN as 0).
     """
     lo, hi = EARLY_MONTHS
-    pairs = (estimates.where(F.col("contractor").isNotNull() & F.col("site").isNotNull())
-             .select("contractor", "site").distinct())
-    kept = _with_month_no(orders).join(pairs, ["contractor", "site"], "left_semi")
     rcv = _with_month_no(receipts)
     early_counts = (rcv.where(F.col("month_no").between(lo, hi))
                     .groupBy("document", "item")
@@ -166,38 +172,64 @@ def early_line_contributions(orders: DataFrame, receipts: DataFrame,
 
 def early_document_totals(orders: DataFrame, receipts: DataFrame,
                           estimates: DataFrame) -> DataFrame:
-    """Early totals summed per (document, item, order month)."""
-    lines = early_line_contributions(orders, receipts, estimates)
-    return (lines.groupBy("document", "item", "month_no")
-            .agg(F.sum("early_cost").alias("early_cost"), F.sum("early_qty").alias("early_qty"))
-            .select("document", "item", F.col("month_no").cast("int"), "early_cost", "early_qty"))
+    """Early totals summed per (document, item, order month).
+
+    Lines of one month have equal totals, so they are counted before the joins:
+    a document with very many lines brings one row per item and month.
+    """
+    months = (lines_of_estimated_pairs(orders, estimates).groupBy("document", "item", "month_no")
+              .agg(F.count("*").alias("_lines")))
+    return with_early_totals(months, receipts).select(
+        "document", "item", F.col("month_no").cast("int"),
+        (F.col("early_cost") * F.col("_lines")).alias("early_cost"),
+        (F.col("early_qty") * F.col("_lines")).alias("early_qty"))
 
 
-def advance_receipt_lines(receipts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Receipts of months 1-5 whose document has positive order cost in months 6-12.
+def documents_with_later_orders(orders: DataFrame) -> DataFrame:
+    """Documents with positive order cost in a month from 6 to 12.
 
     A month's order cost skips NULLs; a NaN makes it not positive.
     """
     lo, hi = ORDER_MONTHS
     monthly = (_with_month_no(orders).where(F.col("month_no").between(lo, hi))
                .groupBy("document", "month_no").agg(F.sum("cost").alias("_cost")))
-    qualifying = (monthly.where((F.col("_cost") > 0) & ~F.isnan("_cost"))
-                  .select("document").distinct())
-    e_lo, e_hi = EARLY_MONTHS
-    return (_with_month_no(receipts).where(F.col("month_no").between(e_lo, e_hi))
-            .join(qualifying, "document", "left_semi"))
+    return monthly.where((F.col("_cost") > 0) & ~F.isnan("_cost")).select("document").distinct()
+
+
+def early_receipts(receipts: DataFrame) -> DataFrame:
+    return _with_month_no(receipts).where(F.col("month_no").between(*EARLY_MONTHS))
 
 
 def advance_receipts(receipts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Advance receipt cost and quantity per (document, item, month)."""
-    lines = advance_receipt_lines(receipts, orders)
-    return (lines.groupBy("document", "item", "month_no")
+    """Advance receipt cost and quantity per (document, item, month), summed before the join on document."""
+    return (early_receipts(receipts).groupBy("document", "item", "month_no")
             .agg(F.sum(nan_to_zero("cost")).alias("advance_cost"),
                  F.sum(nan_to_zero("qty")).alias("advance_qty"))
+            .join(documents_with_later_orders(orders), "document", "left_semi")
             .select("document", "item", F.col("month_no").cast("int"), "advance_cost",
                     "advance_qty"))
 
 
+def order_fulfilment(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Ordered against received cost per document and item, with state and lead time.
+
+    Each side is summed on its own first, so lines never multiply each other.
+    """
+    def summed(lines: DataFrame, count: str, cost: str, first: str) -> DataFrame:
+        return lines.where(F.col("item").isNotNull()).groupBy("document", "item").agg(
+            F.count("*").alias(count), F.sum(nan_to_zero("cost")).alias(cost), F.min("doc_date").alias(first))
+
+    rows = summed(orders, "order_rows", "ordered_cost", "first_order").join(
+        summed(receipts, "receipt_rows", "received_cost", "first_receipt"), ["document", "item"], "left")
+    state = (F.when(F.col("receipt_rows").isNull(), "open")
+             .when(F.col("received_cost") >= F.col("ordered_cost") - HALF_CENT, "complete").otherwise("partial"))
+    return rows.select(
+        "document", "item", "order_rows", F.coalesce("receipt_rows", F.lit(0)).alias("receipt_rows"),
+        "ordered_cost", F.coalesce("received_cost", F.lit(0.0)).alias("received_cost"),
+        "first_order", "first_receipt", F.date_diff("first_receipt", "first_order").alias("lead_days"),
+        state.alias("state"))
+
+
 # ------------------------------------------------------------------ mart ---
 
 def _source(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:
@@ -216,9 +248,9 @@ def stack_mart_sources(estimates: DataFrame, orders: DataFrame, receipts: DataFr
         _source(orders, order_keys, {"ord_qty": "qty", "ord_cost": "cost"}),
         _source(receipt_plan_flags(receipts, orders), [*line, "prior_flag"],
                 {"rcv_qty": "qty", "rcv_cost": "cost"}),
-        _source(early_line_contributions(orders, receipts, estimates), order_keys,
+        _source(with_early_totals(lines_of_estimated_pairs(orders, estimates), receipts), order_keys,
                 {"early_qty": "early_qty", "early_cost": "early_cost"}),
-        _source(advance_receipt_lines(receipts, orders), line,
+        _source(early_receipts(receipts).join(documents_with_later_orders(orders), "document", "left_semi"), line,
                 {"advance_qty": "qty", "advance_cost": "cost"}),
     ]
     typed = [f.withColumn("planned", F.col("planned").cast("int")) if "planned" in f.columns
@@ -425,3 +457,8 @@ def cost_rule_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_tables(spark, source_dir, *SOURCE_TABLES)
     return cost_rule_usage(t["estimate_lines"], t["order_lines"], t["receipt_lines"],
                            t["cost_rules"])
+
+
+def order_fulfilment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_tables(spark, source_dir, "order_lines", "receipt_lines")
+    return order_fulfilment(t["order_lines"], t["receipt_lines"])

@@ -373,3 +373,16 @@ SELECT r.rule_id, r.rule_set, r.priority, r.label, coalesce(m.matching, 0) AS ma
        coalesce(m.matching, 0) > 0 AND coalesce(f.labelled, 0) = 0 AS shadowed
 FROM cost_rules r LEFT JOIN m USING (rule_id) LEFT JOIN f USING (rule_id)
 """
+
+ORDER_FULFILMENT_SQL = f"""
+WITH o AS (SELECT document, item, count(*) AS order_rows, sum({_NZ.format(c="cost")}) AS ordered_cost,
+                  min(doc_date) AS first_order FROM order_lines WHERE item IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT document, item, count(*) AS receipt_rows, sum({_NZ.format(c="cost")}) AS received_cost,
+             min(doc_date) AS first_receipt FROM receipt_lines GROUP BY 1, 2)
+SELECT document, item, order_rows, coalesce(receipt_rows, 0) AS receipt_rows, ordered_cost,
+       CAST(coalesce(received_cost, 0) AS DOUBLE) AS received_cost, first_order, first_receipt,
+       CAST(first_receipt - first_order AS INTEGER) AS lead_days,
+       CASE WHEN receipt_rows IS NULL THEN 'open' WHEN received_cost >= ordered_cost - 0.005 THEN 'complete'
+            ELSE 'partial' END AS state
+FROM o LEFT JOIN r USING (document, item)
+"""

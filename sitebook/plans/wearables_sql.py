@@ -1,5 +1,7 @@
 """DuckDB reference SQL for the wearables jobs (report date 2025-12-15)."""
 
+from sitebook.plans.attendance_sql import _FEED
+
 _ACTIVITY = """
 WITH h AS (SELECT DISTINCT employee_id, name, profession, project, org, assign_time, return_time,
                   shift, manager FROM watch_assignments),
@@ -183,3 +185,17 @@ SELECT project,
        work_pct + movements_pct + break_pct AS total_pct
 FROM d
 """
+
+WATCH_COVERAGE_SQL = _FEED + """,
+e AS (SELECT DISTINCT CAST(moment AS DATE) AS d, person_id FROM feed WHERE direction = 'in'),
+w AS (SELECT DISTINCT CAST(assign_time AS DATE) AS d, employee_id AS person_id FROM watch_assignments),
+due AS (SELECT e.d, e.person_id, w.person_id IS NOT NULL AS got
+        FROM e JOIN people p ON p.person_id = e.person_id AND p.has_smartwatch = 1
+        LEFT JOIN w ON w.d = e.d AND w.person_id = e.person_id)
+SELECT d AS work_date, (SELECT count(*) FROM due WHERE due.d = days.d) AS on_site,
+       (SELECT count(*) FROM due WHERE due.d = days.d AND got) AS with_watch,
+       (SELECT count(*) FROM due WHERE due.d = days.d AND NOT got) AS without_watch,
+       (SELECT count(*) FROM w WHERE w.d = days.d AND NOT EXISTS
+          (SELECT 1 FROM e WHERE e.d = w.d AND e.person_id = w.person_id)) AS not_seen
+FROM (SELECT DISTINCT d FROM w) AS days
+"""
