@@ -118,14 +118,14 @@ def run_workbook_folder_load(spark: SparkSession, workbook_folder: str,
                              store: TableStore | None = None) -> DataFrame:
     """The morning load straight from a folder of ``.xlsx`` exports.
 
-    Workbooks are decoded in parallel into sheet rows (files that cannot be
+    Exports are on the first sheet.  Workbooks are decoded in parallel into sheet rows (files that cannot be
     decoded are written to ``fleet_undecodable``), then loaded as above.
     """
     from sitebook.sources.workbooks import decode_folder, split_decoded
 
     store = store or default_store(spark)
     # Decoding is the costly step: write its output once, then split the copy.
-    decoded = store.replace_and_read("fleet_decoded_workbooks", decode_folder(spark, workbook_folder))
+    decoded = store.replace_and_read("fleet_decoded_workbooks", decode_folder(spark, workbook_folder, first_sheet=True))
     rows, errors = split_decoded(decoded)
     rows = store.replace_and_read("fleet_sheet_rows", rows)
     store.replace("fleet_undecodable", errors)

@@ -352,6 +352,17 @@ def test_repeated_and_blank_headers_resolve_by_occurrence_and_position(spark):
     assert [r.file for r in quarantine.collect()] == ["fleet/stock/b.xlsx"]
 
 
+def test_sheets_of_one_file_keep_their_own_headers_and_stamps(spark):
+    layout = Layout("x", "x/", 2, stamp=(1, 0), columns=(Column("a", header="A"),))
+    rows = spark.createDataFrame([
+        ("x/1.xlsx", "S1", 1, ["May"]), ("x/1.xlsx", "S1", 2, ["A", "B"]), ("x/1.xlsx", "S1", 3, ["1", "2"]),
+        ("x/1.xlsx", "S2", 1, ["June"]), ("x/1.xlsx", "S2", 2, ["B", "A"]), ("x/1.xlsx", "S2", 3, ["3", "4"]),
+    ], "file string, sheet string, row_no int, cells array<string>")
+    loaded, quarantine = apply_layout(rows, layout)
+    assert sorted((r.a, r.report_stamp) for r in loaded.collect()) == [("1", "May"), ("4", "June")]
+    assert quarantine.isEmpty()
+
+
 def test_directory_category_overrides_keywords(spark):
     rows = spark.createDataFrame(
         [("Chief Welder",), (" Site Foreman ",), ("Guard",), (None,)], "position_name string")

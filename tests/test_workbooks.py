@@ -11,14 +11,14 @@ import pyarrow as pa
 
 from sitebook.plans import fleet
 from sitebook.sources.store import TableStore
-from sitebook.sources.workbooks import _decode_batches, column_index, read_workbooks
+from sitebook.sources.workbooks import _decode_batches, column_index, decode_workbook, read_workbooks
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
-def _xlsx(sheets: dict[str, str], shared: list[str]) -> bytes:
+def _xlsx(sheets: dict[str, str], shared: list[str], styles: str = "") -> bytes:
     """A minimal workbook; sheet bodies are given as raw <sheetData> XML."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
@@ -29,6 +29,7 @@ def _xlsx(sheets: dict[str, str], shared: list[str]) -> bytes:
         rels = "".join(f'<Relationship Id="rId{i}" Type="{_REL}/worksheet" '
                        f'Target="worksheets/sheet{i}.xml"/>' for i in range(1, len(sheets) + 1))
         zf.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{_PKG}">{rels}</Relationships>')
+        zf.writestr("xl/styles.xml", f'<styleSheet xmlns="{_MAIN}">{styles}</styleSheet>')
         sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
         zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{sst}</sst>')
         for i, body in enumerate(sheets.values(), 1):
@@ -115,3 +116,20 @@ def test_folder_load_from_workbooks_writes_rows_and_bad_files(spark):
     assert [r.file for r in store.read("fleet_undecodable").collect()] == \
         ["fleet/cost_items/broken.xlsx"]
     assert store.read("fleet_sheet_rows").count() == 2
+
+
+def test_date_cells_by_built_in_and_own_formats():
+    styles = ('<numFmts><numFmt numFmtId="170" formatCode="dd.mm.yyyy"/>'
+              '<numFmt numFmtId="171" formatCode="0.0&quot; days&quot;"/></numFmts>'
+              '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>')
+    cells = "".join(f'<c s="{s}"><v>{v}</v></c>' for s, v in
+                    ((0, 45992), (1, 45992), (2, 45992.5), (3, 45992), (1, 0.25), (0, "1.2E-3")))
+    (_, _, got), = decode_workbook(_xlsx({"A": f'<row r="1">{cells}</row>'}, [], styles))
+    assert got == ["45992", "2025-12-01", "2025-12-01 12:00:00", "45992", "06:00:00", "1.2E-3"]
+
+
+def test_first_sheet_only():
+    row = '<row r="1"><c><v>1</v></c></row>'
+    data = _xlsx({"First": row, "Second": row}, [])
+    assert [r[0] for r in decode_workbook(data)] == ["First", "Second"]
+    assert [r[0] for r in decode_workbook(data, first_sheet=True)] == ["First"]
