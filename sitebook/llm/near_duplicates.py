@@ -13,8 +13,9 @@ under several orders leaves few candidates:
    smallest of them if their texts confirm it.  This joins large groups of
    near copies at a cost that grows with their size, not its square.
 4. Rarest shingles first: a set stays if other components hold three quarters of
-   it.  Pairs that share a prefix shingle under this order and under the order
-   of hashes are compared, which finds every link that step 3 missed.
+   it.  It is first compared with one likely partner.  Then the pairs that share
+   a prefix shingle under this order, early enough in both sets, and under the
+   order of hashes are compared, which finds every link that is still missing.
 
 Shingles are compared by 64-bit hashes, signatures have 128 bits.
 """
@@ -216,11 +217,15 @@ def star_links(texts: DataFrame) -> DataFrame:
     return links.union(stored(confirmed(rest, texts)))
 
 
-def remaining_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """All links between different components."""
+def open_prefixes(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(number, token, group, n, left): prefix shingles, rarest first, of sets that may link to another component.
+
+    ``left`` counts the shingles from this one to the end that other components hold.
+    """
     shingles = on_texts("tokens array<long>", all_shingles)
+    component = F.when(F.col("component").isNotNull(), F.xxhash64("component"))
     tokens = (texts.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
-              .select("number", F.xxhash64(F.coalesce("component", "signature")).alias("group"),
+              .select("number", F.coalesce(component, "number").alias("group"),
                       F.explode(shingles("text").tokens).alias("token")))
     elsewhere = (tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                              F.count("*").alias("holders")).where("low != high"))
@@ -228,15 +233,37 @@ def remaining_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     # a link needs three quarters of a set in one other component, so as many in all of them
     open_sets = (shared.groupBy("number").count().join(texts.select("number", "n"), "number")
                  .where("4 * count >= 3 * n").select("number", "n"))
-    # Rarest first.  Shingles of one component come before all others and link nothing, so the
-    # prefix is what lies far enough from the end.
-    from_end = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("holders"), "token"))
-    prefix = shared.join(open_sets, "number").withColumn("from_end", from_end).where("4 * from_end >= 3 * n")
-    one, other = (prefix.select("token", F.col("number").alias(c), F.col("group").alias(f"group_{c}"),
-                                F.col("n").alias(f"n_{c}")) for c in ("a", "b"))
-    pairs = (one.join(other, "token").where("a < b and group_a != group_b")
-             .where("4 * n_a >= 3 * n_b and 4 * n_b >= 3 * n_a").select("a", "b").distinct())
-    return stored(confirmed(pairs, texts, "number"))
+    # Shingles of one component come before all others and link nothing, so the prefix is what
+    # lies far enough from the end.
+    left = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("holders"), "token"))
+    return (shared.join(open_sets, "number").withColumn("left", left).where("4 * left >= 3 * n")
+            .select("number", "token", "group", "n", "left"))
+
+
+def remaining_links(texts: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links that join all components which any link joins.
+
+    Each set is first compared with one of another component: of those that share
+    a prefix shingle with it, the one that others hold most of.  That joins
+    most of what belongs together; then all pairs between components are compared.
+    """
+    prefix = stored(open_prefixes(texts, groups))
+    centres = prefix.groupBy("token").agg(F.max(F.struct(
+        (F.col("left") / F.col("n")).alias("share"), F.col("number").alias("b"), F.col("group").alias("of"))).alias("centre"))
+    likely = (prefix.join(centres, "token").where("group != centre.of")
+              .groupBy(F.col("number").alias("a")).agg(F.max("centre").alias("centre")).select("a", "centre.b"))
+    found = stored(confirmed(likely, texts, "number"))
+
+    joined = components(links.union(found)).select(F.xxhash64("node").alias("number"), F.xxhash64("component").alias("joined"))
+    prefix = prefix.join(joined, "number", "left").withColumn("group", F.coalesce("joined", "group"))
+    one, other = (prefix.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("number", "group", "n", "left")))
+                  for side in ("a", "b"))
+    # From the first shingle that two sets share, neither has more of them than shingles left; a link
+    # needs three sevenths of both sizes together.
+    pairs = (one.join(other, "token").where("number_a < number_b and group_a != group_b")
+             .where("7 * least(left_a, left_b) >= 3 * (n_a + n_b)")
+             .select(F.col("number_a").alias("a"), F.col("number_b").alias("b")).distinct())
+    return found.union(stored(confirmed(stored(pairs), texts, "number")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -263,7 +290,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     links = star_links(texts)
     groups = stored(components(links))
-    more = remaining_links(texts, groups)
+    more = remaining_links(texts, links, groups)
     if not more.isEmpty():
         groups = stored(components(links.union(more)))
 
