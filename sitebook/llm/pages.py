@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,27 +50,47 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _SECTIONS = frozenset("div section nav header footer aside form article main ul ol dl table td tr figure details "
                       "dialog center".split())
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Before a name: "has-sidebar" and the like tell of a page's layout, not of a side element.
+_NAMED = r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?<!\bno[_-])"
 _SIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|gdpr|popup|modal|"
+    _NAMED + r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|gdpr|popup|modal|"
     r"overlay|newsletter|subscribe|signup|login|search|comments?|replies|disqus|sidebar|widget|related|recommended|"
     r"share|sharing|social|menu|nav|navbar|navigation|breadcrumbs?|pagination|footer|copyright|masthead|topbar|"
     r"complementary|contentinfo|dialog|alert)(?=$|[\s_-])", re.I)
+#: Side elements that hold articles other than the page's own.
+_OTHERS = re.compile(
+    _NAMED + r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|comments?|replies|disqus|related|recommended)"
+    r"(?=$|[\s_-])|(?:^|\s)sidebar(?=$|\s)", re.I)
+_HIDDEN = re.compile(r"(?<!:)\shidden(?![\w-])|display:\s*none|(?<!-)visibility:\s*hidden", re.I)
+_FORM_END = re.compile(r"</form\b", re.I)
 _MAIN = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?=$|[\s_-])", re.I)
 
 
 def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """(text, words, words in links, in a side element, in an article) of each block with text."""
+    """(text, words, words in links, in a side element, in an article) of each block with text.
+
+    An article inside a side element is main text again, unless the element
+    holds other articles, such as comments.  A <main> is main text there as
+    well, but not inside a hidden element.  A form around most of the page is
+    no side element.
+    """
     found, parts, linked = [], [], []
-    open_tags: list[tuple[str, bool, bool]] = []
-    side = article = link = False
+    open_tags: list[tuple[str, int, bool]] = []
+    side = 0  # 1: ends at an article or <main>, 2: only at a <main>, 3: hidden
+    article = link = False
+    form_ends = [m.start() for m in _FORM_END.finditer(page)]
 
     def end() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, text.count(" ") + 1, len(html.unescape(" ".join(linked)).split()), side, article))
+            found.append((text, text.count(" ") + 1, len(html.unescape(" ".join(linked)).split()), side > 0, article))
         parts.clear()
         linked.clear()
 
+    def around_most(start: int) -> bool:
+        i = bisect_left(form_ends, start)
+        return 2 * ((form_ends[i] if i < len(form_ends) else len(page)) - start) > len(page)
+
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -98,8 +119,14 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         else:
             open_tags.append((tag, side, article))
             names = " ".join("".join(n) for n in _NAMES.findall(token["more"]))
-            side = (side or tag in ("nav", "aside", "footer", "form", "dialog") or tag == "header" and not article
-                    or bool(_SIDE.search(names)) or bool(re.search(r"\shidden\b|display:\s*none", token["more"])))
+            if side < {"article": 2, "main": 3}.get(tag, 0):
+                side = 0
+            if _HIDDEN.search(token["more"]):
+                side = 3
+            elif tag in ("nav", "aside", "footer", "dialog") or _OTHERS.search(names):
+                side = max(side, 2)
+            elif tag == "header" and not article or _SIDE.search(names) or tag == "form" and not around_most(at):
+                side = max(side, 1)
             article = article or tag in ("article", "main") or bool(_MAIN.search(names))
     parts.append(page[at:])
     end()

@@ -72,6 +72,21 @@ def test_main_text_leaves_out_side_elements(spark):
     assert pages.with_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<form id=aspnetForm>{}</form>", "<div class='content has-sidebar'>{}</div>", "<div class='page menu-open'>{}</div>",
+    "<div style='overflow: hidden'>{}</div>"])
+def test_main_text_inside_page_wide_wrappers(wrapper):
+    table = np.array(pages.LABELLED, float)
+    tree = pages.grow_tree(table[:, :-1], table[:, -1])
+    text = "A paragraph of the article that is long enough to count as main text on any page of a site."
+    other = "<article><p>I really do not agree with any of this, says a reader who has read it.</p></article>"
+    page = (f"<nav><a href=x>Menu</a></nav><article><p>{text}</p><section id=comments>{other}</section></article>"
+            f"<aside>{other}</aside><div hidden>{other}</div><form><p>Your mail address</p></form>")
+    assert pages.main_text(wrapper.format(page), tree) == text
+    old = f"<div id=top><a href=x>Menu</a></div><div><p>{text}</p><p>{text}</p></div>"  # marks no article
+    assert pages.main_text(f"<FORM>{old}</FORM>", tree) == f"{text}\n\n{text}"
+
+
 @pytest.mark.parametrize(("name", "drops_space"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_equal_the_library_on_whole_texts(spark, name, drops_space):
     vocabulary = Vocabulary.read(name, drops_space)
