@@ -266,23 +266,20 @@ def remaining_links(texts: DataFrame, links: DataFrame, groups: DataFrame) -> Da
     return found.union(stored(confirmed(stored(pairs), texts, "number")))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
-
-    component_id is the smallest key that links reach, the document's own
-    included.  Documents without words link with nothing.  Rows with one key are
-    told apart by their texts; a null key counts only if a class has no other.
-    """
+def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of ``near_duplicates`` with each text's digest, and whether another row stands for its group."""
     spark = docs.sparkSession
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    rows = stored(docs.select("doc_id", on_texts("n long, signature binary, class_no long", describe)("text").alias("d"))
-                  .select("doc_id", "d.*"))
-    classes = rows.where("n > 0").groupBy("signature", "class_no", "n").agg(F.min("doc_id").alias("doc_id"))
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("digest"),
+                              on_texts("n long, signature binary, class_no long", describe)("text").alias("d"))
+                  .select("doc_id", "digest", "d.*"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")).alias("first")
+    classes = rows.where("n > 0").groupBy("signature", "class_no", "n").agg(first)
 
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sharing = classes_that_share(docs, "text", buckets)
     wanted = (classes.join(sharing, "class_no").where(F.col("shared") >= needed(F.col("n")))
-              .select("doc_id", F.col("signature").alias("wanted")))
+              .select("first.doc_id", F.col("signature").alias("wanted")))
     found = stored(docs.join(wanted, "doc_id").withColumn("d", on_texts(FIRSTS, first_shingles)("text"))
                    .select("doc_id", "text", "wanted", "d.*").dropDuplicates(["doc_id", "signature"]))
     texts = (found.where("signature = wanted").drop("wanted")
@@ -294,13 +291,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     if not more.isEmpty():
         groups = stored(components(links.union(more)))
 
-    named = (classes.select("signature", "doc_id").join(groups.withColumnRenamed("node", "signature"), "signature", "left")
+    named = (classes.select("signature", "first").join(groups.withColumnRenamed("node", "signature"), "signature", "left")
              .withColumn("component", F.coalesce("component", "signature")))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("signature", "component_id")
+    smallest = named.groupBy("component").agg(F.min("first").alias("kept"))
+    named = named.join(smallest, "component").select("signature", "kept")
+    is_kept = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("digest") == F.col("kept.digest"))
     return rows.join(named, "signature", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "digest", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("kept.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        ((F.col("n") > 0) & ~is_kept).alias("repeats"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id.
+
+    component_id is the smallest key that links reach, the document's own
+    included.  Documents without words link with nothing.  Rows with one key are
+    told apart by their texts; a null key counts only if a class has no other.
+    """
+    return grouped(docs, key, text).select("doc_id", "n_shingles", "component_id")
 
 
 def near_duplicates_job(spark: SparkSession, source: str) -> DataFrame:
@@ -311,9 +320,11 @@ def near_duplicates_job(spark: SparkSession, source: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest key; all columns stay.
 
-    Rows that repeat a key and its text count once.  Documents without words stay.
+    Rows with one key are told apart by their texts; those that repeat both
+    count once.  Documents without words stay.
     """
-    groups = near_duplicates(docs, key, text)
-    later = groups.where("component_id < doc_id").select(F.col("doc_id").alias(key)).distinct()
-    return (docs.join(later, key, "left_anti").withColumn("_digest", F.md5(text))
+    repeats = (grouped(docs, key, text).where("repeats")
+               .select(F.col("doc_id").alias("_repeated"), F.col("digest").alias("_repeated_digest")).distinct())
+    same = F.col(key).eqNullSafe(F.col("_repeated")) & (F.col("_digest") == F.col("_repeated_digest"))
+    return (docs.withColumn("_digest", F.xxhash64(text)).join(repeats, same, "left_anti")
             .dropDuplicates([key, "_digest"]).select(docs.columns))

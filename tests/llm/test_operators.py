@@ -183,6 +183,14 @@ def test_near_duplicate_groups_equal_brute_force(spark, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_copies_go_without_other_texts_of_their_ids(spark):
+    first, clean = prose(80), prose(80)
+    rows = [(1, first), (2, first + " x"), (2, clean), (4, ""), (4, None)]  # made up: an id that stands for two texts
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(df).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, first), (2, clean), (4, ""), (4, None)}
+
+
 def test_quality_measures_and_bound(spark, docs, none):
     df = spark.createDataFrame([(1, "a b c d e\nx\n\nx\na b c d e #", "en"), (2, None, None)],
                                "doc_id long, text string, lang string")
