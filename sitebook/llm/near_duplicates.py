@@ -279,11 +279,11 @@ def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sharing = classes_that_share(docs, "text", buckets)
     wanted = (classes.join(sharing, "class_no").where(F.col("shared") >= needed(F.col("n")))
-              .select("first.doc_id", F.col("signature").alias("wanted")))
-    found = stored(docs.join(wanted, "doc_id").withColumn("d", on_texts(FIRSTS, first_shingles)("text"))
-                   .select("doc_id", "text", "wanted", "d.*").dropDuplicates(["doc_id", "signature"]))
-    texts = (found.where("signature = wanted").drop("wanted")
-             .withColumn("number", F.xxhash64("signature")))
+              .select(F.col("first.doc_id").alias("wanted"), F.col("first.digest").alias("digest")))
+    # an id may repeat or be null, so its text's digest must match as well
+    same = F.col("doc_id").eqNullSafe(F.col("wanted")) & (F.xxhash64("text") == F.col("digest"))
+    texts = stored(docs.join(wanted, same, "left_semi").withColumn("d", on_texts(FIRSTS, first_shingles)("text"))
+                   .select("text", "d.*").dropDuplicates(["signature"])).withColumn("number", F.xxhash64("signature"))
 
     links = star_links(texts)
     groups = stored(components(links))

@@ -184,11 +184,14 @@ def test_near_duplicate_groups_equal_brute_force(spark, none):
 
 
 def test_near_copies_go_without_other_texts_of_their_ids(spark):
-    first, clean = prose(80), prose(80)
-    rows = [(1, first), (2, first + " x"), (2, clean), (4, ""), (4, None)]  # made up: an id that stands for two texts
+    first, second, third, clean = (prose(80) for _ in range(4))
+    # made up: ids that stand for several texts, and rows without an id
+    rows = [(1, first), (2, first + " x"), (2, clean), (3, second), (3, second + " x"), (None, first + " y"),
+            (None, third), (4, ""), (4, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(df).collect()]
-    assert len(kept) == 4 and set(kept) == {(1, first), (2, clean), (4, ""), (4, None)}
+    assert len(kept) == 6 and set(kept) - {(3, second), (3, second + " x")} == {
+        (1, first), (2, clean), (None, third), (4, ""), (4, None)}
 
 
 def test_quality_measures_and_bound(spark, docs, none):
