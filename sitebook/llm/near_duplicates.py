@@ -22,6 +22,7 @@ Shingles are compared by 64-bit hashes, signatures have 128 bits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -41,6 +42,9 @@ ORDERS = 8
 SLICES = 32
 """Slices of text whose shingles a task merges before it sends them on."""
 
+BUCKET_SHINGLES = 4_000_000
+"""About how many prefix shingles a task compares at a time; it needs some 100 bytes for each."""
+
 _U64 = np.uint64
 FIRSTS = "n long, signature binary, firsts array<long>"
 
@@ -100,6 +104,12 @@ def all_shingles(data: np.ndarray, bounds: np.ndarray) -> dict:
     return {"tokens": [tokens[a:b].view(np.int64) for a, b in zip(rows[:-1], rows[1:])]}
 
 
+def bucket_count(rows: DataFrame, least: int) -> int:
+    """Buckets that hold BUCKET_SHINGLES each when ``rows`` have ``n`` shingles; ``least`` for small inputs."""
+    prefixes = rows.agg(F.sum(F.least("n", 5 * F.col("n") / 16 + 1))).first()[0] or 0
+    return max(least, math.ceil(prefixes / BUCKET_SHINGLES))
+
+
 def classes_that_share(docs: DataFrame, text: str, buckets: int) -> DataFrame:
     """(class_no, shared): how many prefix shingles of a class other classes hold; never too few.
 
@@ -135,11 +145,12 @@ def classes_that_share(docs: DataFrame, text: str, buckets: int) -> DataFrame:
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             low, high = (numbers & _U64(0xFFFFFFFF)).astype("<u4"), (numbers >> _U64(32)).astype("<u4")
             rows = [i for i in range(buckets) if cuts[i] < cuts[i + 1]]
+            home = rows[int(tokens.sum()) % len(rows)] if rows else -1  # takes the counts; not always the first
             yield pa.record_batch([
                 pa.array(rows, pa.int32()),
                 *(pa.array([a[cuts[i]:cuts[i + 1]].tobytes() for i in rows], pa.binary()) for a in (tokens, low, high)),
-                pa.array([(found if i == rows[0] else found[:0]).view(np.int64) for i in rows], pa.list_(pa.int64())),
-                pa.array([shared if i == rows[0] else shared[:0] for i in rows], pa.list_(pa.int64()))],
+                pa.array([(found if i == home else found[:0]).view(np.int64) for i in rows], pa.list_(pa.int64())),
+                pa.array([shared if i == home else shared[:0] for i in rows], pa.list_(pa.int64()))],
                 ["bucket", "tokens", "low", "high", "found", "shared"])
 
     def meet(table: pa.Table) -> pa.Table:
@@ -276,7 +287,7 @@ def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")).alias("first")
     classes = rows.where("n > 0").groupBy("signature", "class_no", "n").agg(first)
 
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(rows, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     sharing = classes_that_share(docs, "text", buckets)
     wanted = (classes.join(sharing, "class_no").where(F.col("shared") >= needed(F.col("n")))
               .select(F.col("first.doc_id").alias("wanted"), F.col("first.digest").alias("digest")))

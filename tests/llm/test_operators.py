@@ -183,6 +183,13 @@ def test_near_duplicate_groups_equal_brute_force(spark, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_buckets_of_shingles_grow_in_number_not_in_size(spark, none):
+    sizes = spark.createDataFrame([(16 * near_duplicates.BUCKET_SHINGLES,)] * 3 + [(0,)], "n long")
+    assert near_duplicates.bucket_count(sizes, 4) == 16
+    assert near_duplicates.bucket_count(sizes, 40) == 40
+    assert near_duplicates.bucket_count(none, 4) == 4
+
+
 def test_near_copies_go_without_other_texts_of_their_ids(spark):
     first, second, third, clean = (prose(80) for _ in range(4))
     # made up: ids that stand for several texts, and rows without an id
