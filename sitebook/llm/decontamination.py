@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitebook.llm.words import ALPHANUMERIC, find_words, hash_words, lower_ascii, positions_in, stored, text_slices
+from sitebook.llm.words import (ALPHANUMERIC, find_words, hash_words, lower_ascii, positions_in, stored, text_slices,
+                                unused_name)
 from sitebook.sources.tables import read_table
 
 WINDOW = 10
@@ -182,7 +183,8 @@ def find_leaks(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text: str
 
     ``tests`` is a test set: small beside the corpus, and read by the driver.
     Items without words match nothing; a null item id counts as an empty one,
-    and items with one id count as one.
+    and items with one id count as one.  Items with fewer than NEAR_WORDS
+    different words have exact matches only.
     """
     items = [(r[0] or "", hash_words(r[1] or ""))
              for r in tests.select(F.col(item).cast("string"), item_text).toLocalIterator()]
@@ -197,9 +199,10 @@ def find_leaks(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text: str
 
 def without_leaks(docs: DataFrame, tests: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a test item's window; all columns and other rows stay."""
-    marked = docs.withColumn("_digest", F.md5(text))
-    leaks = find_leaks(marked, tests, key="_digest", text=text).where("n_hit > 0").select(F.col("key").alias("_digest"))
-    return marked.join(leaks.distinct(), "_digest", "left_anti").select(docs.columns)
+    digest = unused_name(docs, "_digest")
+    marked = docs.withColumn(digest, F.md5(text))
+    leaks = find_leaks(marked, tests, key=digest, text=text).where("n_hit > 0").select(F.col("key").alias(digest))
+    return marked.join(leaks.distinct(), digest, "left_anti").select(docs.columns)
 
 
 def decontamination_job(spark: SparkSession, source: str) -> DataFrame:

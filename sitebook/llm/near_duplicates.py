@@ -7,7 +7,7 @@ under several orders leaves few candidates:
 
 1. Equal sets become one class with a signature, so copies cost nothing further.
 2. Order of hashes: a class stays only if enough of its prefix occurs in other
-   classes.  Some dozen megabytes of text send a shingle at most once, however many of its
+   classes.  Some megabytes of text send a shingle at most once, however many of its
    documents hold it, so a passage in all documents is no hot key.
 3. Eight more orders of hashes: classes with the same first shingle link to the
    smallest of them if their texts confirm it.  This joins large groups of
@@ -34,15 +34,15 @@ from pyspark.sql.window import Window
 
 from sitebook.llm.components import components
 from sitebook.llm.words import (NOT_SPACE, find_words, lower_ascii, mix, on_texts, positions_in, shingle_hashes, stored,
-                                text_slices)
+                                text_slices, unused_name)
 from sitebook.sources.tables import read_table
 
 SHINGLE = 5
 ORDERS = 8
-SLICES = 32
+SLICES = 8
 """Slices of text whose shingles a task merges before it sends them on."""
 
-BUCKET_SHINGLES = 4_000_000
+BUCKET_SHINGLES = 500_000
 """About how many prefix shingles a task compares at a time; it needs some 100 bytes for each."""
 
 _U64 = np.uint64
@@ -132,6 +132,7 @@ def classes_that_share(docs: DataFrame, text: str, buckets: int) -> DataFrame:
                 at = np.repeat(rows[:-1] - np.cumsum(take) + take, take) + np.arange(take.sum())
                 parts.append((tokens[at], np.repeat(numbers, take)))
             tokens, numbers = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+            del parts
             order = np.argsort(tokens, kind="stable")
             tokens, numbers = tokens[order], numbers[order]
             new = np.ones(len(tokens) + 1, bool)
@@ -334,8 +335,8 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     Rows with one key are told apart by their texts; those that repeat both
     count once.  Documents without words stay.
     """
-    repeats = (grouped(docs, key, text).where("repeats")
-               .select(F.col("doc_id").alias("_repeated"), F.col("digest").alias("_repeated_digest")).distinct())
-    same = F.col(key).eqNullSafe(F.col("_repeated")) & (F.col("_digest") == F.col("_repeated_digest"))
-    return (docs.withColumn("_digest", F.xxhash64(text)).join(repeats, same, "left_anti")
-            .dropDuplicates([key, "_digest"]).select(docs.columns))
+    digest, *of = (unused_name(docs, name) for name in ("_digest", "_repeated_key", "_repeated_digest"))
+    repeats = grouped(docs, key, text).where("repeats").select("doc_id", "digest").distinct().toDF(*of)
+    same = F.col(key).eqNullSafe(F.col(of[0])) & (F.col(digest) == F.col(of[1]))
+    return (docs.withColumn(digest, F.xxhash64(text)).join(repeats, same, "left_anti")
+            .dropDuplicates([key, digest]).select(docs.columns))

@@ -34,11 +34,11 @@ LONGEST = 64
 """Words of this many letters and more share a filter."""
 
 BITS_PER_WORD = 24
-PART_BLOCKS = 1 << 19
-"""64-bit blocks of a filter that one task builds: 4 MB, for 1.4 million words."""
+PART_BLOCKS = 1 << 13
+"""64-bit blocks of a filter that are built together: 64 KB, for 22,000 words."""
 
 ROUND_BYTES = 64 << 20
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 100_000
 """Different words that a task counts before it sends them on."""
 
 CELLS_AT_ONCE = 1 << 16

@@ -34,6 +34,9 @@ from sitebook.sources.tables import read_table
 SAMPLE_ROWS = 20_000
 """Most labelled documents that the model is fitted on."""
 
+SAMPLE_TASK_ROWS = 1_000
+"""About how many of them one task reads."""
+
 PREFIXES = (8, 7, 6, 5)
 LEAST_DOCS = 5
 """Documents that must hold a word or beginning before it gets log-odds of its own."""
@@ -151,11 +154,15 @@ def log_odds(counts: dict[int, tuple[int, int]], toxic: int, clean: int) -> tupl
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
         sample_rows: int = SAMPLE_ROWS) -> Model | None:
-    """Learn from at most ``sample_rows`` labelled documents; None if no label says toxic or none says clean."""
+    """Learn from at most ``sample_rows`` labelled documents; None if no label says toxic or none says clean.
+
+    Of rows that repeat a key, the text that comes first in order counts.
+    """
     chosen = (labels.where(F.col(toxic).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
               .agg(F.max(toxic).alias("toxic")).orderBy(F.xxhash64("key"), "key").limit(sample_rows))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sample = stored(texts.join(F.broadcast(chosen), "key").select("text", "toxic").limit(2 * sample_rows))
+    sample = stored(texts.join(F.broadcast(chosen), "key").groupBy("key", "toxic").agg(F.min("text").alias("text"))
+                    .select("text", "toxic").repartition(sample_rows // SAMPLE_TASK_ROWS + 1))
     n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return None

@@ -219,6 +219,14 @@ def per_row(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[bounds])
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the rows has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows written to a new Parquet folder that all executors share, and read back.
 
