@@ -16,29 +16,35 @@ from pyspark.sql import functions as F
 
 from sitebook.llm import decontamination, near_duplicates, packing, secrets, toxicity
 from sitebook.llm.tokens import Vocabulary
-from sitebook.llm.words import stored
+from sitebook.llm.words import stored, unused_name
 from sitebook.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """Documents whose toxicity stays below the cutoff; the labels of the source folder teach it."""
     model = toxicity.fit(docs, read_table(spark, source, "labels"))
-    scored = toxicity.with_toxicity(docs, model, name="_toxicity")
-    return scored.where(F.col("_toxicity.score") < toxicity.CUTOFF).select(docs.columns)
+    name = unused_name(docs, "_toxicity")
+    scored = toxicity.with_toxicity(docs, model, name=name)
+    return scored.where(F.col(name).score < toxicity.CUTOFF).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """One document of each group of near copies, and all that have no words."""
     return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """Documents without passages of the source folder's benchmark."""
     return decontamination.without_leaks(docs, read_table(spark, source, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """All documents, with each secret in their texts replaced."""
     return secrets.redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """The pieces of all documents in sequences of one length."""
     return packing.pack(docs, Vocabulary.read("word_bpe_49k.json", drops_space=True))
 
 
