@@ -9,14 +9,19 @@ quarantine list of rejected files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sitebook.operators.layouts import (CHECK_HEADERS, CHECK_NON_EMPTY, NUMBER, Column, Layout,
-                                        apply_layout)
+from sitebook.functions import parse_date_any
+from sitebook.operators.layouts import (CHECK_HEADERS, CHECK_NON_EMPTY, NUMBER, Column, Layout, apply_layout,
+                                        refused_files, routed_rows, sheet_heads, typed_rows, with_layout)
 from sitebook.operators.rows import stack_facts
 from sitebook.sources.store import TableStore, default_store
 from sitebook.sources.tables import read_table
+from sitebook.sources.workbooks import decode_folder, list_workbooks, split_decoded
 
 _DEBT_BUCKETS = ["share", "overdue", "overdue_pct", "days", "counter_debt", "expected",
                  "not_due", "d1_29", "d30_179", "d180_plus"]
@@ -100,56 +105,73 @@ def load_layout(sheet_rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]
     return rows.select(*layout.output_columns), quarantine
 
 
-def run_folder_load(spark: SparkSession, sheet_rows: DataFrame,
-                    store: TableStore | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Load all layouts; write each table and the quarantine list atomically."""
+@dataclass(frozen=True)
+class FolderLoad:
+    """The nine written tables by layout, the quarantine list and one row of control totals per layout."""
+
+    tables: dict[str, DataFrame]
+    quarantine: DataFrame
+    summary: DataFrame
+
+
+TOTALS = "layout string, files long, quarantined long, row_count long, number_total double, first_date date, last_date date"
+DATE_COLUMNS = ("date", "end_date", "date_2", "day")
+
+
+def control_totals(layout: Layout) -> list[F.Column]:
+    """Aggregates of a layout's table: its rows, the sum of all its numbers, its first and last date."""
+    numbers = [F.coalesce(F.col(c.name), F.lit(0.0)) for c in layout.columns if c.kind == NUMBER]
+    dates = F.array(*[parse_date_any(c.name) for c in layout.columns if c.name in DATE_COLUMNS],
+                    F.lit(None).cast("date"))
+    return [F.count(F.lit(1)).alias("row_count"),
+            F.sum(reduce(F.Column.__add__, numbers, F.lit(0.0))).alias("number_total"),
+            F.min(F.array_min(dates)).alias("first_date"), F.max(F.array_max(dates)).alias("last_date")]
+
+
+def run_folder_load(spark: SparkSession, sheet_rows: DataFrame, store: TableStore | None = None,
+                    files: DataFrame | None = None) -> FolderLoad:
+    """Load all layouts; write each table and the quarantine list atomically.
+
+    The rows are routed to their layouts in one pass, and each table is made
+    from its own part of the result.  Control totals are taken as the tables are written.
+    ``files`` names all files that should have rows; those without any are quarantined.
+    """
     store = store or default_store(spark)
-    tables, quarantines = {}, None
-    for name in LAYOUTS:
-        rows, quarantine = load_layout(sheet_rows, name)
-        tables[f"fleet_{name}"] = rows
-        quarantines = quarantine if quarantines is None else quarantines.unionByName(quarantine)
-    tables["fleet_quarantine"] = quarantines
-    written = store.replace_many(tables)
-    return ({name: written[f"fleet_{name}"] for name in LAYOUTS}, written["fleet_quarantine"])
+    layouts = list(LAYOUTS.values())
+    heads = sheet_heads(sheet_rows, layouts)
+    if files is not None:
+        empty = with_layout(files.select("file"), layouts).join(heads.select("file"), "file", "left_anti")
+        heads = heads.unionByName(empty.withColumn("reason", F.lit("no rows")), allowMissingColumns=True)
+    heads = store.replace_and_read("fleet_sheets", heads)
+    routed = store.replace_and_read("fleet_routed_rows", routed_rows(sheet_rows, heads, layouts), ["layout"])
+    seen = {name: Observation() for name in LAYOUTS}
+    written = store.replace_many({"fleet_quarantine": refused_files(heads)} | {
+        f"fleet_{name}": typed_rows(routed, layout).observe(seen[name], *control_totals(layout))
+        for name, layout in LAYOUTS.items()})
+    refused = F.when(F.col("reason").isNotNull(), F.col("file"))
+    counts = {r.layout: r for r in heads.groupBy("layout").agg(  # one row per layout
+        F.count_distinct("file").alias("files"), F.count_distinct(refused).alias("quarantined")).collect()}
+    totals = [(name, *((counts[name].files, counts[name].quarantined) if name in counts else (0, 0)),
+               t["row_count"], t["number_total"] or 0.0, t["first_date"], t["last_date"])
+              for name, t in ((name, seen[name].get) for name in LAYOUTS)]
+    return FolderLoad({name: written[f"fleet_{name}"] for name in LAYOUTS}, written["fleet_quarantine"],
+                      spark.createDataFrame(totals, TOTALS))
 
 
 def run_workbook_folder_load(spark: SparkSession, workbook_folder: str,
-                             store: TableStore | None = None) -> DataFrame:
+                             store: TableStore | None = None) -> FolderLoad:
     """The morning load straight from a folder of ``.xlsx`` exports.
 
-    Exports are on the first sheet.  Workbooks are decoded in parallel into sheet rows (files that cannot be
-    decoded are written to ``fleet_undecodable``), then loaded as above.
+    Exports are on the first sheet.  Workbooks are decoded in parallel into sheet rows, then loaded as above.
+    Files that cannot be decoded are written to ``fleet_undecodable`` and counted nowhere else.
     """
-    from sitebook.sources.workbooks import decode_folder, split_decoded
-
     store = store or default_store(spark)
     # Decoding is the costly step: write its output once, then split the copy.
     decoded = store.replace_and_read("fleet_decoded_workbooks", decode_folder(spark, workbook_folder, first_sheet=True))
     rows, errors = split_decoded(decoded)
-    rows = store.replace_and_read("fleet_sheet_rows", rows)
-    store.replace("fleet_undecodable", errors)
-    written, quarantine = run_folder_load(spark, rows, store)
-    return folder_load_summary(rows, written, quarantine)
-
-
-def folder_load_summary(sheet_rows: DataFrame, written: dict[str, DataFrame],
-                        quarantine: DataFrame) -> DataFrame:
-    layouts = sheet_rows.sparkSession.createDataFrame(
-        [(n,) for n in LAYOUTS], "layout string")
-    layout = F.coalesce(*[F.when(F.col("file").startswith(l.prefix), n) for n, l in LAYOUTS.items()])
-    files = (sheet_rows.select("file").distinct().withColumn("layout", layout)
-             .groupBy("layout").agg(F.count(F.lit(1)).alias("files")))
-    rejected = quarantine.groupBy("layout").agg(F.count_distinct("file").alias("quarantined"))
-    counts = None
-    for name, df in written.items():
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layout"),
-                                                                "row_count")
-        counts = c if counts is None else counts.unionByName(c)
-    return (layouts.join(files, "layout", "left")
-            .join(rejected, "layout", "left").join(counts, "layout", "left")
-            .select("layout", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                for c in ("files", "quarantined", "row_count")]))
+    errors = store.replace_and_read("fleet_undecodable", errors)
+    return run_folder_load(spark, rows, store,
+                           list_workbooks(spark, workbook_folder).join(errors, "file", "left_anti"))
 
 
 # -------------------------------------------------------------- reports ---
@@ -248,9 +270,8 @@ load_vehicle_costs_job = _load_job("vehicle_costs")
 
 
 def fleet_folder_load_job(spark, source_dir):
-    rows = _sheet_rows(spark, source_dir)
-    written, quarantine = run_folder_load(spark, rows)
-    return folder_load_summary(rows, written, quarantine)
+    load = run_folder_load(spark, _sheet_rows(spark, source_dir))
+    return load.summary.select("layout", "files", "quarantined", "row_count")
 
 
 def _layout_rows(spark, source_dir, name) -> DataFrame:

@@ -99,7 +99,8 @@ class TableStore:
 
     def replace_and_read(self, name: str, df: DataFrame,
                          partition_by: list[str] | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.replace(name, df, partition_by))
+        # the known schema also reads a table without any file
+        return self.spark.read.schema(df.schema).parquet(self.replace(name, df, partition_by))
 
 
 def default_store(spark: SparkSession) -> TableStore:

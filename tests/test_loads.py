@@ -40,12 +40,13 @@ def test_nightly_counts_equal_the_jobs_outputs(spark, sf001):
 def test_fleet_summary_counts_equal_the_loaders(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/sheet_rows.parquet")
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    written, quarantine = fleet.run_folder_load(spark, rows, store)
-    summary = {r.layout: r for r in fleet.folder_load_summary(rows, written, quarantine).collect()}
+    load = fleet.run_folder_load(spark, rows, store)
+    summary = {r.layout: r for r in load.summary.collect()}
     assert set(summary) == set(fleet.LAYOUTS)
     for name in fleet.LAYOUTS:
         loaded, rejected = fleet.load_layout(rows, name)
         files = rows.where(F.col("file").startswith(fleet.LAYOUTS[name].prefix)).select("file")
+        assert load.tables[name].exceptAll(loaded).isEmpty()
         assert summary[name].row_count == loaded.count()
         assert summary[name].quarantined == rejected.count()
         assert summary[name].files == files.distinct().count()

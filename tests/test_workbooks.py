@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import tempfile
@@ -9,7 +10,7 @@ import zipfile
 
 import pyarrow as pa
 
-from sitebook.plans import fleet
+from sitebook.plans import fleet, wearables
 from sitebook.sources.store import TableStore
 from sitebook.sources.workbooks import _decode_batches, column_index, decode_workbook, read_workbooks
 
@@ -111,11 +112,12 @@ def test_folder_load_from_workbooks_writes_rows_and_bad_files(spark):
         fh.write(b"made-up bytes for the test, not a zip archive")
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     summary = {r.layout: (r.files, r.quarantined, r.row_count)
-               for r in fleet.run_workbook_folder_load(spark, folder, store).collect()}
+               for r in fleet.run_workbook_folder_load(spark, folder, store).summary.collect()}
     assert summary["cost_items"] == (1, 0, 1)
     assert [r.file for r in store.read("fleet_undecodable").collect()] == \
         ["fleet/cost_items/broken.xlsx"]
-    assert store.read("fleet_sheet_rows").count() == 2
+    assert [tuple(r) for r in store.read("fleet_cost_items").collect()] == \
+        [("fleet/cost_items/lookup.xlsx", 2, "Tyres", "Repairs")]
 
 
 def test_date_cells_by_built_in_and_own_formats():
@@ -133,3 +135,53 @@ def test_first_sheet_only():
     data = _xlsx({"First": row, "Second": row}, [])
     assert [r[0] for r in decode_workbook(data)] == ["First", "Second"]
     assert [r[0] for r in decode_workbook(data, first_sheet=True)] == ["First"]
+
+
+def _row(number: int, cells: list) -> str:
+    """A row of text cells, number cells and date cells (as ``datetime.date``)."""
+    out = []
+    for cell in cells:
+        if isinstance(cell, dt.date):
+            out.append(f'<c s="1"><v>{(cell - dt.date(1899, 12, 30)).days}</v></c>')
+        elif isinstance(cell, str):
+            out.append(f'<c t="inlineStr"><is><t>{cell}</t></is></c>')
+        else:
+            out.append("<c/>" if cell is None else f"<c><v>{cell}</v></c>")
+    return f'<row r="{number}">{"".join(out)}</row>'
+
+
+def test_device_workbooks_find_columns_by_header(spark):
+    dates = '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs>'
+    day, later = dt.date(2025, 12, 1), dt.date(2025, 12, 20)
+    counters = wearables.COUNTERS
+    projects = _row(2, ["lost", "project", "dt", *[c for c in counters if c != "lost"]]) + _row(
+        3, [7, "Aster", day, 40, 1, 2, 3, 4]) + _row(5, [9, "Aster", "01.12.2025", 41])
+    orgs = (_row(1, ["dt", "org", "required", "project", "extra"]) + _row(2, [day, "East", 5, "Aster", 1])
+            + _row(3, [later, "East", 6, "Aster"]) + _row(4, ["-", "West", 6, "Aster"]) + _row(5, [day, "West", None, "Borealis"]))
+    books = {"good.xlsm": {"Notes": _row(1, ["dt"]), "DailyTable2": orgs, "DailyTable1": projects},
+             "half.xlsm": {"DailyTable1": _row(1, ["dt", "project", *counters[1:]]), "Other": _row(1, ["x"])}}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, sheets in books.items():
+        with open(f"{folder}/{name}", "wb") as out:
+            out.write(_xlsx(sheets, [], dates))
+    with open(f"{folder}/bad.xlsm", "wb") as out:
+        out.write(b"made-up bytes for the test, not a workbook")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    inventory, problems = wearables.load_device_workbooks(spark, folder, store)
+    assert sorted(tuple(r) for r in inventory.collect()) == [
+        (day, "Aster", "East", 5, 40, 1, 2, 7, 3, 4), (day, "Aster", "East", 5, 41, 0, 0, 9, 0, 0),
+        (day, "Borealis", "West", 0, 0, 0, 0, 0, 0, 0)]
+    assert {(r.file, r.sheet, r.problem.split(":")[0]) for r in problems.collect()} == {
+        ("bad.xlsm", None, "BadZipFile"), ("half.xlsm", "DailyTable2", "no such sheet, or an empty one"),
+        ("half.xlsm", "DailyTable1", "no column stock")}
+
+
+def test_workbooks_without_rows_are_quarantined(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/fleet/stock")
+    with open(f"{folder}/fleet/stock/empty.xlsx", "wb") as out:
+        out.write(_xlsx({"Sheet1": ""}, []))
+    load = fleet.run_workbook_folder_load(spark, folder, TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")))
+    assert [tuple(r) for r in load.quarantine.collect()] == [("stock", "fleet/stock/empty.xlsx", "no rows")]
+    stock = load.summary.where("layout = 'stock'").first()
+    assert tuple(stock) == ("stock", 1, 1, 0, 0.0, None, None) and load.summary.count() == 9
