@@ -49,6 +49,22 @@ def neighbours(events: DataFrame, key: str, order: Sequence[str], payload: Seque
             .drop("_rec", "_bucket", "_inside", "_before", "_after"))
 
 
+def running_count(rows: DataFrame, key: str, order: Sequence[str], flag: F.Column, bucket: F.Column,
+                  name: str) -> DataFrame:
+    """Add how many rows up to this one have the flag, per ``key`` in the given order.
+
+    The count runs inside each bucket (see ``neighbours``) and starts from
+    what the key's earlier buckets hold, so no key is counted through in one task.
+    """
+    rows = rows.withColumn("_bucket", bucket).withColumn("_flag", F.coalesce(flag.cast("long"), F.lit(0)))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(key, "_bucket").agg(F.sum("_flag").alias("_flags"))
+               .select(key, "_bucket", F.coalesce(F.sum("_flags").over(earlier), F.lit(0)).alias("_offset")))
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn(name, F.sum("_flag").over(inside)).join(offsets, [key, "_bucket"])
+            .withColumn(name, F.col(name) + F.col("_offset")).drop("_bucket", "_flag", "_offset"))
+
+
 def pair_events(events: DataFrame, key: str = "full_name", time_col: str = "moment",
                 id_col: str = "event_id", direction_col: str = "direction",
                 attrs: Sequence[str] = ("position_name", "path", "outstaff"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import importlib
 
-SQL_MODULES = ("procurement_sql", "attendance_sql", "wearables_sql", "fleet_sql", "load_changes_sql")
+SQL_MODULES = ("procurement_sql", "attendance_sql", "wearables_sql", "fleet_sql", "load_changes_sql",
+               "purchase_checks_sql", "visits_sql")
 
 
 def all_oracles() -> dict[str, str]:
