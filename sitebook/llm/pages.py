@@ -41,22 +41,32 @@ LABELLED = (
     (4, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0), (6, 0.2, 5, 1.0, 3, 0.0, 0, 0, 0), (5, 1.0, 50, 0.0, 40, 0.0, 0, 0, 0),
 )
 
-_SKIPPED = "script|style|title|noscript|template|svg|math|textarea|select|button|iframe|object|canvas|audio|video"
+_RAW = "script|style|title|noscript|template|textarea|iframe"
+_BOXES = "svg|math|select|button|object|canvas|audio|video"
+_BLOCK = "p|div|h[1-6]|section|article|main|nav|header|footer|aside|form|ul|ol|li|dl|table|tr|td|blockquote|pre|figure|body"
+#: Raw text runs to its end tag or the end of the page; a box without an end tag only to the next block.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<skip>{_SKIPPED})\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=skip)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^<>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+    rf"|<(?P<skip>{_RAW})\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=skip)\s*>|\Z)"
+    rf"|<(?P<box>{_BOXES})\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>(?:.*?</(?P=box)\s*>|.*?(?=</?(?:{_BLOCK})\b)|.*)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<more>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
                     "ruby s samp small span strike strong sub sup time tt u var wbr input".split())
 _SECTIONS = frozenset("div section nav header footer aside form article main ul ol dl table td tr figure details "
                       "dialog center".split())
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_LINK = re.compile(r"<(/?)a\b", re.I)
 #: Before a name: "has-sidebar" and the like tell of a page's layout, not of a side element.
 _NAMED = r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?<!\bno[_-])"
+#: After a name: its end, or a word for a box.  "share-price" and "social-policy" are subjects of articles.
+_BOX_NAME = (r"(?=$|\s|[_-]+(?:\d+|bars?|box|wrap|wrapper|container|section|block|area|list|items?|posts?|articles?|links?|"
+             r"stories|form|buttons?|icons?|left|right|top|bottom|inner|outer|widget|slot|unit|panel|text|menu|nav|banner|"
+             r"main|primary|secondary|modal|popup|overlay|notice|content|footer|header|thread|toggle)s?(?=$|[\s_-]))")
 _SIDE = re.compile(
     _NAMED + r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|gdpr|popup|modal|"
     r"overlay|newsletter|subscribe|signup|login|search|comments?|replies|disqus|sidebar|widget|related|recommended|"
     r"share|sharing|social|menu|nav|navbar|navigation|breadcrumbs?|pagination|footer|copyright|masthead|topbar|"
-    r"complementary|contentinfo|dialog|alert)(?=$|[\s_-])", re.I)
+    r"complementary|contentinfo|dialog|alert)" + _BOX_NAME, re.I)
 #: Side elements that hold articles other than the page's own.
 _OTHERS = re.compile(
     _NAMED + r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|comments?|replies|disqus|related|recommended)"
@@ -77,7 +87,7 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     found, parts, linked = [], [], []
     open_tags: list[tuple[str, int, bool]] = []
     side = 0  # 1: ends at an article or <main>, 2: only at a <main>, 3: hidden
-    article = link = False
+    article = link = across = False
     form_ends = [m.start() for m in _FORM_END.finditer(page)]
 
     def end() -> None:
@@ -104,11 +114,13 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if tag in _INLINE:
             if tag == "a":
                 link = not token["close"]
+                ending = _LINK.search(page, at) if link else None
+                across = ending is not None and ending[1] == "/"  # teasers have blocks inside their link
             elif tag == "br":
                 parts.append(" ")
             continue
         end()
-        link = False
+        link = link and across
         if tag not in _SECTIONS:
             continue
         if token["close"]:

@@ -23,8 +23,8 @@ from pyspark.sql.window import Window
 from sitebook.llm.words import SPACE, byte_table, lower_ascii, positions_in, span_hashes, text_slices
 
 END_ID = 2
-KEPT_PIECES = 1_000_000
-"""Different pieces that a worker remembers before it starts anew (about 100 MB)."""
+KEPT_PIECES = 250_000
+"""Different pieces that a worker remembers before it starts anew (about 25 MB)."""
 
 _WIDE_SPACE = re.compile(
     b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
