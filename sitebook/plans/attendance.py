@@ -379,10 +379,10 @@ def org_subtree_headcount(feed: DataFrame, paths_with_chain: DataFrame,
     """
     present = (feed.select("person_id").distinct()
                .join(people.select("person_id", "org_id"), "person_id"))
-    pairs = subtree_pairs(paths_with_chain)
-    in_subtree = (present.join(pairs, present["org_id"] == pairs["id"])
-                  .groupBy("ancestor").agg(F.count_distinct("person_id").alias("people")))
+    # Each card holder has one unit, so counts per unit add up to those of the units above.
     own = present.groupBy("org_id").agg(F.count_distinct("person_id").alias("own_people"))
+    in_subtree = (subtree_pairs(paths_with_chain).withColumnRenamed("id", "org_id").join(own, "org_id")
+                  .groupBy("ancestor").agg(F.sum("own_people").alias("people")))
     units = paths_with_chain.select("id", "path", "depth")
     return (units.join(in_subtree, units["id"] == in_subtree["ancestor"], "left")
             .join(own, units["id"] == own["org_id"], "left")

@@ -11,6 +11,7 @@ report-by-audience agree by construction.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -189,9 +190,8 @@ def audience_base(base: DataFrame, cost_centres: DataFrame) -> DataFrame:
     return base.join(audience_groups(cost_centres), "cc_group")
 
 
-def audience_reports(base: DataFrame, cost_centres: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
-    """All eight reports with an ``audience`` column."""
-    ab = audience_base(base, cost_centres)
+def audience_reports(ab: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
+    """All nine reports with an ``audience`` column, from ``audience_base`` rows."""
     by = ["audience"]
     return {
         "monthly_provision": monthly_provision(ab, by),
@@ -207,9 +207,10 @@ def audience_reports(base: DataFrame, cost_centres: DataFrame, k: int = TOP_K) -
 
 
 def publish_by_audience(reports: dict[str, DataFrame], store, folder: str = "audience_reports") -> dict[str, str]:
-    """Write each report partitioned by audience, so each audience reads its own folder."""
-    return {name: store.replace(f"{folder}/{name}", df, partition_by=["audience"])
-            for name, df in reports.items()}
+    """Write the reports side by side, partitioned by audience, so each audience reads its own folder."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(reports, pool.map(
+            lambda item: store.replace(f"{folder}/{item[0]}", item[1], partition_by=["audience"]), reports.items())))
 
 
 # ------------------------------------------------------------------ jobs ---
@@ -268,10 +269,14 @@ def provision_amount_labels_job(spark, source_dir):
 
 
 def audience_monthly_provision_job(spark, source_dir):
-    """Publishes every audience report, then returns the monthly one as written."""
-    cost_centres = read_table(spark, source_dir, "cost_centres")
-    reports = audience_reports(base_for(spark, source_dir), cost_centres)
-    paths = publish_by_audience(reports, default_store(spark))
+    """Publishes every audience report, then returns the monthly one as written.
+
+    The rows that the audiences may see are written once, and all reports read them.
+    """
+    store = default_store(spark)
+    seen = store.replace_and_read("audience_base", audience_base(
+        base_for(spark, source_dir), read_table(spark, source_dir, "cost_centres")))
+    paths = publish_by_audience(audience_reports(seen), store)
     return spark.read.parquet(paths["monthly_provision"]).select(
         "audience", "month_no", "month_name", *COST_MEASURES)
 

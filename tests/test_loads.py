@@ -66,7 +66,7 @@ def test_each_audience_reads_its_own_published_slice(spark, sf001):
     base = procurement_reports.report_base(procurement.run_nightly_load(spark, sf001, store).mart,
                                            spark.read.parquet(f"{sf001}/cost_centres.parquet"))
     cc = spark.read.parquet(f"{sf001}/cost_centres.parquet")
-    reports = procurement_reports.audience_reports(base, cc)
+    reports = procurement_reports.audience_reports(procurement_reports.audience_base(base, cc))
     paths = procurement_reports.publish_by_audience(reports, store)
     assert set(paths) == set(reports)
     audiences = [r.audience for r in procurement_reports.audience_groups(cc)

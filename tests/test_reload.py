@@ -21,7 +21,7 @@ def _copy(folder: str, *changed: str) -> str:
     """A source folder of links to another one's tables, but copies of those that a test changes."""
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in os.listdir(folder):
-        (shutil.copy if name in changed else os.symlink)(f"{folder}/{name}", f"{target}/{name}")
+        (shutil.copyfile if name in changed else os.symlink)(f"{folder}/{name}", f"{target}/{name}")
     return target
 
 
