@@ -4,10 +4,11 @@ Learning takes a bounded sample of labelled documents:
 
 * a word's log-odds compare its document counts among toxic and clean
   documents, with a Dirichlet prior that pulls rare words towards the common
-  background;
+  background; they shrink towards 0 where the counts prove little, and are
+  negative for words that speak for a clean text;
 * words seen too rarely take the log-odds of their beginning (5 to 8 bytes), so
   unseen forms of an insult count as well;
-* all other words share one small negative score.
+* every word costs a small amount, so that ordinary text lowers a segment's score.
 
 Scoring finds all maximum-scoring segments of a text in one linear scan.  By
 extreme-value theory, a text of n words holds a segment of score S by chance
@@ -41,58 +42,51 @@ PREFIXES = (8, 7, 6, 5)
 LEAST_DOCS = 5
 """Documents that must hold a word or beginning before it gets log-odds of its own."""
 
+WORD_COST = 0.3
+"""What each word takes from the score of a segment."""
+
 CUTOFF = 0.7
 RESULT = "score double, passages array<struct<first_word: long, last_word: long, significance: double>>"
 
 
 @dataclass
 class Model:
-    """Sorted hashes with log-odds; ``known`` are all words with counts of their own."""
+    """Sorted hashes with log-odds, of words and of beginnings by their length."""
 
-    known: np.ndarray
     words: tuple[np.ndarray, np.ndarray]
     beginnings: dict[int, tuple[np.ndarray, np.ndarray]]
-    other: float
     rate: float = 1.0
     curve: tuple[float, float] = (-4.0, 1.0)
 
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the words that speak for toxicity."""
-        scores = np.zeros(len(words.hashes))
+    def scores(self, words: Words) -> np.ndarray:
+        """The score of every word."""
+        scores = np.full(len(words.hashes), -WORD_COST)
         at = positions_in(self.words[0], words.hashes)
-        scores[at >= 0] = self.words[1][at[at >= 0]]
+        scores[at >= 0] += self.words[1][at[at >= 0]]
+        unseen = np.flatnonzero(at < 0)
         for k in PREFIXES:
             table, odds = self.beginnings[k]
-            at = positions_in(table, words.prefixes[k])
-            new = np.flatnonzero((at >= 0) & (scores == 0))
-            new = new[positions_in(self.known, words.hashes[new]) < 0]
-            scores[new] = odds[at[new]]
-        found = np.flatnonzero(scores)
-        return found, scores[found]
-
-    def passages(self, positions: np.ndarray, scores: np.ndarray, n_words: int) -> list[tuple[int, int, float]]:
+            at = positions_in(table, words.prefixes[k][unseen])
+            scores[unseen[at >= 0]] += odds[at[at >= 0]]
+            unseen = unseen[at < 0]
+        return scores
+
+    def passages(self, scores: np.ndarray) -> list[tuple[int, int, float]]:
         """Significant segments of one text as (first word, last word, significance)."""
-        chance = math.log(max(n_words, 1))
-        found = [(a, b, self.rate * s - chance) for a, b, s in maximal_segments(positions, scores, self.other)]
+        chance = math.log(max(len(scores), 1))
+        found = [(a, b, self.rate * s - chance) for a, b, s in maximal_segments(scores)]
         return [p for p in found if p[2] > 0]
 
     def probability(self, significance: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.curve[0] + self.curve[1] * math.log1p(significance)))))
 
 
-def maximal_segments(positions: np.ndarray, scores: np.ndarray, other: float) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments in linear time (first, last, score).
-
-    positions: ascending places of the positive words; each word between them
-    scores ``other``, which is negative.
-    """
+def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """All maximal scoring segments in linear time (first, last, score); only positive words start or end one."""
     stack: list[tuple[int, int, float, float]] = []  # first, last, total before, total behind
-    total, last = 0.0, -1
-    for at, score in zip(positions.tolist(), scores.tolist()):
-        total += other * (at - last - 1)
-        first, before = at, total
-        total += score
-        last = at
+    totals, positive = np.concatenate([[0.0], np.cumsum(scores)]), np.flatnonzero(scores > 0)
+    for at, before, total in zip(positive.tolist(), totals[positive].tolist(), totals[positive + 1].tolist()):
+        first = at
         while stack:
             i = len(stack) - 1
             while i >= 0 and stack[i][2] >= before:
@@ -141,15 +135,15 @@ def count_documents(sample: DataFrame, known: np.ndarray | None) -> dict[int, di
 
 
 def log_odds(counts: dict[int, tuple[int, int]], toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and log-odds of those that clearly speak for toxicity."""
-    prior, kept = toxic / max(toxic + clean, 1), {}
-    for term, (bad, good) in counts.items():
-        a, b = bad + 2 * prior, good + 2 * (1 - prior)
-        odds = math.log(a / (toxic + 2 - a)) - math.log(b / (clean + 2 - b))
-        if odds > 1 and odds / math.sqrt(1 / a + 1 / b) > 3:
-            kept[term] = odds
-    terms = np.array(sorted(kept), np.uint64)
-    return terms, np.array([kept[int(t)] for t in terms])
+    """Sorted hashes and their log-odds, shrunk where the counts prove little."""
+    terms = np.array(sorted(counts), np.uint64)
+    if not len(terms):
+        return terms, np.zeros(0)
+    prior = toxic / max(toxic + clean, 1)
+    bad, good = np.array([counts[int(t)] for t in terms], float).T + np.array([[2 * prior], [2 * (1 - prior)]])
+    odds = np.log(bad / (toxic + 2 - bad)) - np.log(good / (clean + 2 - good))
+    proof = (odds ** 2 / (1 / bad + 1 / good) / 9) ** 3  # 1 at a z-value of 3
+    return terms, odds * proof / (proof + 1)
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
@@ -167,9 +161,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     if len(n) < 2:
         return None
     words = count_documents(sample, None)[0]
-    known = np.array(sorted(words), np.uint64)
+    known, odds = log_odds(words, n[1], n[0])
     beginnings = {k: log_odds(c, n[1], n[0]) for k, c in count_documents(sample, known).items()}
-    model = Model(known, log_odds(words, n[1], n[0]), beginnings, other=-0.1)
+    model = Model((known, odds), beginnings)
 
     lines = sample.select("toxic", on_texts("n long, best double, total array<double>", model_scores(model))(
         F.col("text")).alias("s")).select("toxic", "s.*").toPandas()
@@ -183,19 +177,16 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
 def model_scores(model: Model):
     def work(data: np.ndarray, bounds: np.ndarray) -> dict:
-        rows = [[s for _, _, s in maximal_segments(p, s, model.other)] for _, p, s in by_row(model, data, bounds)]
-        sizes = [n for n, _, _ in by_row(model, data, bounds)]
-        return {"n": sizes, "best": [max(r, default=0.0) for r in rows], "total": rows}
+        texts = by_row(model, data, bounds)
+        rows = [[s for _, _, s in maximal_segments(scores)] for scores in texts]
+        return {"n": [len(scores) for scores in texts], "best": [max(r, default=0.0) for r in rows], "total": rows}
     return work
 
 
-def by_row(model: Model, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Number of words, places and scores of the positive ones, for each row."""
+def by_row(model: Model, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The scores of each row's words."""
     words = find_words(lower_ascii(data), bounds, ALPHANUMERIC, PREFIXES)
-    at, scores = model.find(words)
-    cuts = np.searchsorted(at, words.rows)
-    for i, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
-        yield int(words.rows[i + 1] - words.rows[i]), at[low:high] - words.rows[i], scores[low:high]
+    return np.split(model.scores(words), words.rows[1:-1])
 
 
 def tail_rate(best: np.ndarray, sizes: np.ndarray) -> float:
@@ -231,7 +222,7 @@ def with_toxicity(docs: DataFrame, model: Model | None, text: str = "text", name
     def work(data: np.ndarray, bounds: np.ndarray) -> dict:
         if model is None:
             return {"score": np.zeros(len(bounds) - 1), "passages": [[]] * (len(bounds) - 1)}
-        rows = [model.passages(at, scores, n) for n, at, scores in by_row(model, data, bounds)]
+        rows = [model.passages(scores) for scores in by_row(model, data, bounds)]
         return {"score": [model.probability(sum(p[2] for p in r)) for r in rows],
                 "passages": [[{"first_word": a, "last_word": b, "significance": s} for a, b, s in r] for r in rows]}
 

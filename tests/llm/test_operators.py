@@ -260,7 +260,8 @@ def test_automaton_finds_the_longest_match():
 
 def test_toxic_texts_are_found_and_clean_ones_left(spark, docs, none):
     bad = ["vilegrub", "nastyoaf"]  # invented insults
-    rows = [(i, prose(100) + (" " + " ".join(rng.choices(bad, k=3)) + " " + prose(40) if i % 5 == 0 else ""))
+    # equally long texts, so that ordinary words say nothing about the label
+    rows = [(i, f"{prose(100)} {' '.join(rng.choices(bad, k=3)) if i % 5 == 0 else prose(3)} {prose(40)}")
             for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)] + [(None, 1), (1, None)],
@@ -284,9 +285,8 @@ def test_maximal_segments_equal_their_definition():
         return slow(scores[:a]) + [(a, b - 1)] + [(b + x, b + y) for x, y in slow(scores[b:])]
 
     for _ in range(200):
-        scores = [rng.choice([-1.03, -1.03, 1.3, 2.7, 0.4]) for _ in range(12)]
-        at = np.array([i for i, s in enumerate(scores) if s > 0], int)
-        found = toxicity.maximal_segments(at, np.array([scores[i] for i in at]), -1.03)
+        scores = [rng.choice([-1.03, -0.57, 1.3, 2.7, 0.4]) for _ in range(12)]
+        found = toxicity.maximal_segments(np.array(scores))
         assert [f[:2] for f in found] == slow(scores)
 
 
