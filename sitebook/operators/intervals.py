@@ -12,9 +12,9 @@ unbucketed window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ENTRY = "in"
@@ -78,24 +78,33 @@ def pair_events(events: DataFrame, key: str = "full_name", time_col: str = "mome
     ``carry`` columns are copied from that event.
     """
     order = [time_col, id_col]
-    payload = [direction_col, *attrs]
     ev = events.where(F.col(key).isNotNull())
-    nb = neighbours(ev, key, order, payload, F.date_trunc(bucket_unit, F.col(time_col)))
-    d = F.col(direction_col)
-    prev_is_entry = F.col(f"_prev.{direction_col}") == ENTRY
-    next_is_exit = F.col(f"_next.{direction_col}") == EXIT
-    paired = (d == EXIT) & F.coalesce(prev_is_entry, F.lit(False))
-    orphan_exit = (d == EXIT) & ~F.coalesce(prev_is_entry, F.lit(False))
-    orphan_entry = (d == ENTRY) & ~F.coalesce(next_is_exit, F.lit(False))
-    rows = nb.where(paired | orphan_exit | orphan_entry)
-    entry_id = F.when(paired, F.col(f"_prev.{id_col}")).when(orphan_entry, F.col(id_col))
-    entry_ts = F.when(paired, F.col(f"_prev.{time_col}")).when(orphan_entry, F.col(time_col))
-    exit_id = F.when(d == EXIT, F.col(id_col))
-    exit_ts = F.when(d == EXIT, F.col(time_col))
-    attr_cols = [F.when(paired, F.col(f"_prev.{a}")).otherwise(F.col(a)).alias(a) for a in attrs]
-    return rows.select(F.col(key), entry_id.alias("entry_event_id"),
-                       exit_id.alias("exit_event_id"), entry_ts.alias("entry"),
-                       exit_ts.alias("exit"), *attr_cols, *[F.col(c) for c in carry])
+    nb = neighbours(ev, key, order, [direction_col, *attrs], F.date_trunc(bucket_unit, F.col(time_col)))
+    makes_row, fields = pair_row(F.col, F.col("_prev"), F.col("_next"), time_col, id_col, direction_col, attrs)
+    return nb.where(makes_row).select(F.col(key), *fields, *[F.col(c) for c in carry])
+
+
+def pair_row(event: Callable[[str], Column], before: Column, after: Column, time_col: str = "moment",
+             id_col: str = "event_id", direction_col: str = "direction",
+             attrs: Sequence[str] = ("position_name", "path", "outstaff")) -> tuple[Column, list[Column]]:
+    """Whether an event produces a row of ``pair_events``, and the fields of that row.
+
+    ``event`` gives a field of the event by name; ``before`` and ``after`` are
+    its neighbours in time as structs, NULL where there is none.
+    """
+    is_exit = event(direction_col) == EXIT
+    after_entry = F.coalesce(before[direction_col] == ENTRY, F.lit(False))
+    before_exit = F.coalesce(after[direction_col] == EXIT, F.lit(False))
+    paired = is_exit & after_entry
+    open_entry = (event(direction_col) == ENTRY) & ~before_exit
+
+    def of_entry(name: str) -> Column:
+        return F.when(paired, before[name]).when(open_entry, event(name))
+
+    fields = [of_entry(id_col).alias("entry_event_id"), F.when(is_exit, event(id_col)).alias("exit_event_id"),
+              of_entry(time_col).alias("entry"), F.when(is_exit, event(time_col)).alias("exit"),
+              *[F.when(paired, before[a]).otherwise(event(a)).alias(a) for a in attrs]]
+    return is_exit | open_entry, fields
 
 
 def split_at_midnight(intervals: DataFrame, start: str = "entry", end: str = "exit") -> DataFrame:

@@ -9,10 +9,9 @@ event carry the same ``event_id`` and are dropped.
 * ``hourly_gate_traffic`` is a windowed count with an event-time watermark;
   Spark's state store keeps the open hours, and every micro-batch writes the
   hours it changed to its own folder, so a replayed batch overwrites itself.
-* ``gate_pairs`` keeps the entry/exit pairs current: each micro-batch appends
-  its feed events (batch-numbered, so replays overwrite), pairs the events
-  that the watermark has just closed plus the carried open entry of each
-  person who has one, and appends the rows that became final.
+* ``gate_pairs`` groups each person's events by hour in the same way and pairs
+  them there.  A pair can span hours, so the first and last event of an hour are
+  stored beside its pairs, and only these are lined up when the result is read.
 """
 
 from __future__ import annotations
@@ -23,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitebook.operators.intervals import pair_events
+from sitebook.operators.intervals import ENTRY, EXIT, pair_events, pair_row
 from sitebook.plans import attendance
 from sitebook.session import ensure_checkpoint_dir
 from sitebook.sources.tables import read_tables
 
-LATENESS_DAYS = 11
-LATENESS = f"{LATENESS_DAYS} days"
+LATENESS = "11 days"
 
 GATE_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -52,14 +50,8 @@ def read_gate_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
-               dynamic: bool = False) -> None:
-    writer = df.write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _overwrite(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
 
 
 # ------------------------------------------------------------- traffic ---
@@ -118,154 +110,83 @@ def current_traffic(spark: SparkSession, updates_path: str) -> DataFrame:
 
 # --------------------------------------------------------------- pairs ---
 
-#: Stored feed events.  The schema is given when they are read, since a batch may have none.
-_EVENTS = ("event_id bigint, moment timestamp_ntz, direction string, person_id bigint, full_name string, "
-           "position_name string, function_name string, path string, outstaff int, day date")
-_FEED_COLUMNS = ["event_id", "moment", "direction", "full_name", "position_name", "path",
-                 "outstaff"]
+_EVENT = "moment timestamp_ntz, event_id bigint, direction string, position_name string, path string, outstaff int"
+_PAIR = ("entry_event_id bigint, exit_event_id bigint, entry timestamp_ntz, exit timestamp_ntz, "
+         "position_name string, path string, outstaff int")
+_HOURS = (f"full_name string, hour timestamp, pairs array<struct<{_PAIR}>>, "
+          f"edges array<struct<{_EVENT}, open boolean>>, batch_id int")
 
 
-def _pair_window(events: DataFrame, tails: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Pairs of ``events`` preceded by each person's carried tail event.
+def hourly_events(events: DataFrame, holders: DataFrame) -> DataFrame:
+    """Streaming events of each person and hour, in time order; ``holders`` as from ``card_holders``."""
+    passes = attendance.gate_passes(events).withColumn("_event_time", event_instant(F.col("moment")))
+    unique = passes.withWatermark("_event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    event = F.struct("moment", "event_id", "direction", "position_name", "path", "outstaff")
+    return (unique.join(holders, "person_id")
+            .groupBy("full_name", F.window("_event_time", "1 hour").alias("hour"))
+            .agg(F.array_sort(F.collect_list(event)).alias("events")))
 
-    A tail that already produced its row (an exit) only supplies the
-    predecessor of the person's first new event.  Returns all rows produced by
-    non-tail-context events, each tagged with its producing event id, and the
-    new tails: the last event of every person whose last event is an entry.
-    A last exit is not carried: it has produced its row, and as a predecessor
-    it changes nothing (a following exit is an orphan either way, and an entry
-    is paired by what comes after it).  So the carried table holds the people
-    with an open entry, not everyone ever seen.
+
+def pair_in_hour(hours: DataFrame) -> DataFrame:
+    """The pairs and orphans that an hour's events settle, and its first and last event.
+
+    An exit that comes first and an entry that comes last depend on other
+    hours: they make no row here and are marked ``open`` among the edges.
     """
-    window = events.select(*_FEED_COLUMNS, F.lit(False).alias("_context"))
-    if tails is not None:
-        window = window.unionByName(tails.select(*_FEED_COLUMNS, F.col("emitted").alias("_context")))
-    window = window.withColumn("_producer", F.col("event_id"))
-    rows = pair_events(window, carry=["_context", "_producer"]).where(~F.col("_context"))
-    last = window.groupBy("full_name").agg(
-        F.max_by(F.struct(*_FEED_COLUMNS), F.struct("moment", "event_id")).alias("e"))
-    new_tails = (last.select("e.*").where(F.col("direction") != "out")
-                 .withColumn("emitted", F.lit(False)))
-    return rows.drop("_context"), new_tails
+    events = F.col("events")
+    placed = F.transform(events, lambda e, i: F.struct(
+        e.alias("event"), F.get(events, i - 1).alias("before"), F.get(events, i + 1).alias("after")))
+
+    def is_open(p):
+        direction = p["event"]["direction"]
+        return (p["before"].isNull() & (direction == EXIT)) | (p["after"].isNull() & (direction == ENTRY))
+
+    def outcome(p):
+        return pair_row(lambda name: p["event"][name], p["before"], p["after"])
+
+    settled = F.filter("placed", lambda p: ~is_open(p) & outcome(p)[0])
+    ends = F.filter("placed", lambda p: p["before"].isNull() | p["after"].isNull())
+    return hours.withColumn("placed", placed).select(
+        "full_name", F.col("hour.start").alias("hour"),
+        F.transform(settled, lambda p: F.struct(*outcome(p)[1])).alias("pairs"),
+        F.transform(ends, lambda p: p["event"].withField("open", is_open(p))).alias("edges"))
 
 
 def run_gate_pairs(spark: SparkSession, source: str, static_dir: str, out_root: str,
                    max_files_per_trigger: int | None = None,
                    stop_after_batches: int | None = None) -> DataFrame:
-    """Keep midnight-split pairs current; returns the pairs after the processed batches.
-
-    Events are accepted up to ``LATENESS`` after the newest event time seen,
-    so everything before that watermark is complete.  Each micro-batch
-    (1) appends its feed events, (2) pairs only the events between the
-    previous and the new watermark, plus the carried open entry of each person,
-    (3) appends the rows that are now final and stores the new tails.  Work
-    per batch follows the new data, not the history.  The current result is
-    the final rows plus a provisional pairing of the open window.
+    """Process everything available (or ``stop_after_batches``), then return the current pairs.
+
+    Spark's state store keeps the hours that late events can still reach; each
+    micro-batch writes the hours it changed to its own folder.
     """
-    static = read_tables(spark, static_dir, "people", "org_units")
-    paths = attendance.org_unit_paths(static["org_units"]).cache()
     ensure_checkpoint_dir(spark)
+    static = read_tables(spark, static_dir, "people", "org_units")
+    holders = attendance.card_holders(static["people"], attendance.org_unit_paths(static["org_units"]))
+    holders = holders.where(F.col("full_name").isNotNull()).checkpoint()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        feed = attendance.gate_event_feed(batch, static["people"], paths).where(
-            F.col("full_name").isNotNull()).withColumn("day", F.to_date("moment"))
-        _overwrite(feed, f"{out_root}/events/batch_id={batch_id}", partition_by=["day"])
-        previous = _step_state(spark, out_root, batch_id - 1)
-        newest = spark.read.schema(_EVENTS).parquet(f"{out_root}/events/batch_id={batch_id}").agg(
-            F.max("moment")).first()[0]
-        candidates = [t for t in (previous["newest"], newest) if t is not None]
-        newest_all = max(candidates) if candidates else None
-        mark = newest_all - dt.timedelta(days=LATENESS_DAYS) if newest_all is not None else None
-        low = previous["mark"]
-        tails_path = f"{out_root}/tails/step={batch_id}"
-        final_path = f"{out_root}/final/step={batch_id}"
-        prev_tails = _read_optional(spark, f"{out_root}/tails/step={batch_id - 1}")
-        if mark is not None and (low is None or mark > low):
-            events = _events_between(spark, out_root, low, mark)
-            events = events.dropDuplicates(["event_id"])
-            rows, tails = _pair_window(events, prev_tails)
-            tails = tails.checkpoint()
-            open_tail_ins = tails.where(~F.col("emitted")).select(
-                F.col("event_id").alias("_producer"))
-            final = rows.join(open_tail_ins, "_producer", "left_anti")
-            _overwrite(final.drop("_producer"), final_path)
-            _overwrite(tails, tails_path)
-        else:
-            mark = low
-            _overwrite(_empty_rows(spark), final_path)
-            if prev_tails is not None:
-                _overwrite(prev_tails, tails_path)
-        spark.createDataFrame([(newest_all, mark)], "newest timestamp_ntz, mark timestamp_ntz") \
-            .write.mode("overwrite").parquet(f"{out_root}/state/step={batch_id}")
-
-    stream = read_gate_stream(spark, source, max_files_per_trigger)
-    _drive(stream.writeStream.foreachBatch(write_batch)
+        _overwrite(pair_in_hour(batch), f"{out_root}/hours/batch_id={batch_id}")
+
+    hours = hourly_events(read_gate_stream(spark, source, max_files_per_trigger), holders)
+    _drive(hours.writeStream.outputMode("update").foreachBatch(write_batch)
            .option("checkpointLocation", f"{out_root}/_checkpoint"), stop_after_batches)
     return current_pairs(spark, out_root)
 
 
 def current_pairs(spark: SparkSession, out_root: str) -> DataFrame:
-    """Final rows plus the provisional pairing of the open window, cut at midnight."""
-    state = _latest_state(spark, out_root)
-    if state is None:
-        return attendance.split_intervals_at_midnight(_empty_rows(spark))
-    step, mark = state["step"], state["mark"]
-    # A run that stopped inside a batch may have left rows of a step without a state.
-    final = spark.read.parquet(f"{out_root}/final").where(F.col("step") <= step).drop("step")
-    events = _events_between(spark, out_root, mark, None)
-    tails = _read_optional(spark, f"{out_root}/tails/step={step}")
-    open_rows, _ = _pair_window(events.dropDuplicates(["event_id"]), tails)
-    rows = final.unionByName(open_rows.drop("_producer"))
-    return attendance.split_intervals_at_midnight(rows)
-
-
-def _events_between(spark: SparkSession, out_root: str, low: dt.datetime | None,
-                    high: dt.datetime | None) -> DataFrame:
-    """Stored feed events with ``low <= moment < high``; the day bounds prune folders."""
-    events = spark.read.schema(_EVENTS + ", batch_id int").parquet(f"{out_root}/events")
-    if low is not None:
-        events = events.where((F.col("day") >= F.lit(low.date()))
-                              & (F.col("moment") >= _ntz(low)))
-    if high is not None:
-        events = events.where((F.col("day") <= F.lit(high.date()))
-                              & (F.col("moment") < _ntz(high)))
-    return events
-
-
-def _ntz(value: dt.datetime) -> F.Column:
-    """A wall-clock literal, independent of the session time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def _empty_rows(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [], "full_name string, entry_event_id bigint, exit_event_id bigint, "
-            "entry timestamp_ntz, exit timestamp_ntz, position_name string, path string, "
-            "outstaff int")
-
-
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def _step_state(spark: SparkSession, out_root: str, step: int) -> dict:
-    row = None
-    if step >= 0:
-        df = _read_optional(spark, f"{out_root}/state/step={step}")
-        row = df.first() if df is not None else None
-    return {"newest": row["newest"] if row else None, "mark": row["mark"] if row else None}
-
-
-def _latest_state(spark: SparkSession, out_root: str):
-    df = _read_optional(spark, f"{out_root}/state")
-    if df is None:
-        return None
-    return df.orderBy(F.col("step").desc()).first()
+    """All pairs and orphans so far, cut at midnight.
+
+    Hours only gain events, so an hour's newest batch wins.
+    """
+    updates = spark.read.schema(_HOURS).parquet(f"{out_root}/hours")
+
+    def latest(column: str) -> DataFrame:
+        newest = updates.groupBy("full_name", "hour").agg(F.max_by(column, "batch_id").alias(column))
+        return newest.select("full_name", F.inline(column))
+
+    across = pair_events(latest("edges"), carry=["open"]).where("open").drop("open")
+    return attendance.split_intervals_at_midnight(latest("pairs").unionByName(across))
 
 
 def _drive(writer, stop_after_batches: int | None) -> None:

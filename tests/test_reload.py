@@ -58,8 +58,8 @@ def test_gate_pairs_with_an_empty_batch_and_an_unfinished_step(spark, sf001):
     log.coalesce(1).write.parquet(f"{folder}/in/part=2")
     rows = gate_stream.run_gate_pairs(spark, **run).count()
     assert rows == attendance.split_for(spark, sf001).count() > 0
-    last = max(os.listdir(f"{folder}/out/final"))
-    shutil.copytree(f"{folder}/out/final/{last}", f"{folder}/out/final/step=99")  # written, but its state was not
+    last = max(os.listdir(f"{folder}/out/hours"))
+    shutil.copytree(f"{folder}/out/hours/{last}", f"{folder}/out/hours/batch_id=99")  # written, but not committed
     assert gate_stream.current_pairs(spark, f"{folder}/out").count() == rows
 
 
