@@ -7,12 +7,15 @@ found by moving its words' lists back by the words' offsets and intersecting
 them, from the word that is rarest in the whole corpus to the most common one;
 most phrases end after one or two lists.
 
-Only words of the test set get lists, since no other list is ever read.
+The index holds every word, so one index serves any number of test sets.  Test
+items pass in blocks of limited size, each searched in the whole index; neither
+the driver nor a task ever holds more than one block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,53 +32,57 @@ WINDOW = 10
 NEAR_WORDS, NEAR_STRETCH = 5, 2
 """An item is near a place if its rarest words stand within so many times its length, in any order."""
 
-ITEMS_AT_ONCE = 20_000
-"""Items that a task holds at a time; larger test sets are searched in blocks, in one pass."""
+WORDS_AT_ONCE = 250_000
+"""Words of test items that are searched at a time; an item is never divided, so a longer one is a block of its own."""
 
-SEGMENTS = ("keys array<{key}>, bounds array<long>, terms array<long>, counts array<long>, places binary, "
-            "hit binary, items array<struct<row: long, item: string, near: boolean>>")
+MATCHES = "array<struct<row: long, item: string, near: boolean>>"
+_MATCHES = pa.list_(pa.struct([("row", pa.int64()), ("item", pa.string()), ("near", pa.bool_())]))
 
 
-def index_words(docs: DataFrame, terms: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The stored index of the given word hashes, one row per segment.
+def index_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The stored index, one row per segment.
 
     keys and bounds: documents and the numbers of their first words; terms,
-    counts, places: the words in the segment and their lists; hit and items: results
-    of ``search``, empty at first.
+    counts, places: the segment's words and their lists; segment: its number.
     """
-    terms = np.unique(terms)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
         for batch in batches:
             row = 0
             for data, bounds in text_slices(batch.column(1)):
                 words = find_words(lower_ascii(data), bounds, ALPHANUMERIC)
-                term = positions_in(terms, words.hashes)
-                at = np.flatnonzero(term >= 0)
-                at = at[np.argsort(term[at], kind="stable")]
-                held, counts = np.unique(term[at], return_counts=True)
+                at = np.argsort(words.hashes, kind="stable")
+                terms, counts = np.unique(words.hashes[at], return_counts=True)
                 n = len(bounds) - 1
                 keys = batch.column(0).slice(row, n)
                 row += n
                 yield pa.record_batch([
-                    pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys), pa.array([words.rows]),
-                    pa.array([terms[held].view(np.int64)], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64())),
-                    pa.array([at.astype(np.int32).tobytes()]), pa.array([bytes(-(-len(words.hashes) // 8))]),
-                    pa.array([[]], _ITEMS)], _NAMES)
+                    pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys), pa.array([words.rows], longs),
+                    pa.array([terms.view(np.int64)], longs), pa.array([counts], longs),
+                    pa.array([at.astype(np.int32).tobytes()])], ["keys", "bounds", "terms", "counts", "places"])
 
-    schema = SEGMENTS.format(key=docs.schema[key].dataType.simpleString())
-    return stored(docs.select(key, text).mapInArrow(work, schema))
+    kind = docs.schema[key].dataType.simpleString()
+    rows = docs.select(key, text).mapInArrow(
+        work, f"keys array<{kind}>, bounds array<long>, terms array<long>, counts array<long>, places binary")
+    return stored(rows.withColumn("segment", F.monotonically_increasing_id()))
 
 
-_NAMES = ["keys", "bounds", "terms", "counts", "places", "hit", "items"]
-_ITEMS = pa.list_(pa.struct([("row", pa.int64()), ("item", pa.string()), ("near", pa.bool_())]))
+def term_frequencies(index: DataFrame, terms: np.ndarray) -> dict[int, int]:
+    """Occurrences in the whole corpus of each of the given words that it has."""
+    terms = np.unique(terms)
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(terms), np.int64)
+        for batch in batches:
+            held, counts = (c.flatten().to_numpy(zero_copy_only=False) for c in batch.columns)
+            at = positions_in(terms, held.view(np.uint64))
+            np.add.at(total, at[at >= 0], counts[at >= 0])
+        found = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(terms[found].view(np.int64)), pa.array(total[found])], ["term", "n"])
 
-def term_frequencies(index: DataFrame) -> dict[int, int]:
-    """Occurrences of each indexed word in the whole corpus; as many as the test set has different words."""
-    rows = (index.select(F.explode(F.arrays_zip("terms", "counts")).alias("t"))
-            .groupBy("t.terms").agg(F.sum("t.counts").alias("n")).collect())
-    return {r.terms & (1 << 64) - 1: r.n for r in rows}
+    rows = index.select("terms", "counts").mapInArrow(work, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return {r.term & (1 << 64) - 1: r.n for r in rows.collect()}
 
 
 class Queries:
@@ -134,67 +141,87 @@ def search_segment(queries: Queries, terms: np.ndarray, counts: np.ndarray, plac
     return np.cumsum(change[:-1]) > 0, found
 
 
-def search(index: DataFrame, items: list[tuple[str, np.ndarray]], frequency: dict[int, int], window: int) -> DataFrame:
-    """The index with hits and matches of these items added."""
-    queries = Queries(items, frequency, window)
+def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int) -> DataFrame:
+    """The stored matches of a block of items: for each segment with any, its words in leaked windows as bits."""
+    queries = Queries(items, term_frequencies(index, np.concatenate([words for _, words in items])), window)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits, matches = [], []
             for i in range(batch.num_rows):
                 bounds, terms, counts = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in (1, 2, 3))
                 places = np.frombuffer(batch.column(4)[i].as_py(), np.int32).astype(np.int64)
                 hit, found = search_segment(queries, terms.view(np.uint64), counts, places, bounds)
-                before = np.frombuffer(batch.column(5)[i].as_py(), np.uint8)
-                hits.append((np.packbits(hit) | before).tobytes())
-                matches.append(batch.column(6)[i].as_py() + [dict(row=r, item=t, near=near) for r, t, near in found])
-            yield pa.record_batch([*batch.columns[:5], pa.array(hits, pa.binary()), pa.array(matches, _ITEMS)], _NAMES)
+                if found:
+                    yield pa.record_batch([
+                        batch.column(0).slice(i, 1), pa.array([np.packbits(hit).tobytes()]),
+                        pa.array([[dict(row=r, item=t, near=near) for r, t, near in found]], _MATCHES)],
+                        ["segment", "hit", "matches"])
 
-    return index.select(*_NAMES).mapInArrow(work, index.schema)
+    return stored(index.select("segment", "bounds", "terms", "counts", "places").mapInArrow(
+        work, f"segment long, hit binary, matches {MATCHES}"))
 
 
-def matches_by_document(index: DataFrame) -> DataFrame:
-    """One row per document: key, n_words, n_hit, items (exact) and near_items, both sorted."""
+def matches_by_document(index: DataFrame, found: list[DataFrame]) -> DataFrame:
+    """One row per document: key, n_words, n_hit, items (exact) and near_items (only near), both sorted.
+
+    ``found`` has the matches of each block of items.
+    """
     kind = index.schema["keys"].dataType.elementType.simpleString()
+    none = index.sparkSession.createDataFrame([], f"segment long, hit binary, matches {MATCHES}")
+    by_segment = reduce(DataFrame.unionByName, found, none).groupBy("segment").agg(
+        F.collect_list("hit").alias("hits"), F.flatten(F.collect_list("matches")).alias("matches"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 bounds = batch.column(1)[i].values.to_numpy(zero_copy_only=False)
                 n = len(bounds) - 1
-                hit = np.unpackbits(np.frombuffer(batch.column(2)[i].as_py(), np.uint8))[:bounds[-1]]
+                hit = np.zeros(bounds[-1], np.uint8)
+                for bits in batch.column(2)[i].as_py() or ():
+                    hit |= np.unpackbits(np.frombuffer(bits, np.uint8))[:bounds[-1]]
                 exact, near = [set() for _ in range(n)], [set() for _ in range(n)]
-                for m in batch.column(3)[i].as_py():
+                for m in batch.column(3)[i].as_py() or ():
                     (near if m["near"] else exact)[m["row"]].add(m["item"])
                 texts = pa.list_(pa.string())
                 yield pa.record_batch([
                     batch.column(0)[i].values, pa.array(np.diff(bounds)),
                     pa.array(np.diff(np.concatenate([[0], np.cumsum(hit, dtype=np.int64)])[bounds])),
-                    pa.array([sorted(x) for x in exact], texts), pa.array([sorted(x) for x in near], texts)],
+                    pa.array([sorted(x) for x in exact], texts),
+                    pa.array([sorted(x - y) for x, y in zip(near, exact)], texts)],
                     ["key", "n_words", "n_hit", "items", "near_items"])
 
-    return index.select("keys", "bounds", "hit", "items").mapInArrow(
+    return index.select("segment", "keys", "bounds").join(by_segment, "segment", "left").select(
+        "keys", "bounds", "hits", "matches").mapInArrow(
         work, f"key {kind}, n_words long, n_hit long, items array<string>, near_items array<string>")
 
 
+def item_blocks(tests: DataFrame, item: str, item_text: str, words_at_once: int
+                ) -> Iterator[list[tuple[str, np.ndarray]]]:
+    """Items as (id, word hashes), read partition by partition and handed on in blocks."""
+    block, held = [], 0
+    for name, text in tests.select(F.col(item).cast("string"), item_text).toLocalIterator():
+        words = hash_words(text or "")
+        if block and held + len(words) > words_at_once:
+            yield block
+            block, held = [], 0
+        if len(words):
+            block.append((name or "", words))
+            held += len(words)
+    if block:
+        yield block
+
+
 def find_leaks(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-               item_text: str = "text", window: int = WINDOW) -> DataFrame:
+               item_text: str = "text", window: int = WINDOW, words_at_once: int = WORDS_AT_ONCE) -> DataFrame:
     """One row per document, see ``matches_by_document``.
 
-    ``tests`` is a test set: small beside the corpus, and read by the driver.
     Items without words match nothing; a null item id counts as an empty one,
     and items with one id count as one.  Items with fewer than NEAR_WORDS
     different words have exact matches only.
     """
-    items = [(r[0] or "", hash_words(r[1] or ""))
-             for r in tests.select(F.col(item).cast("string"), item_text).toLocalIterator()]
-    items = [i for i in items if len(i[1])]
-    terms = np.concatenate([words for _, words in items]) if items else np.zeros(0, np.uint64)
-    index = index_words(docs, terms, key, text)
-    frequency = term_frequencies(index)
-    for i in range(0, len(items), ITEMS_AT_ONCE):
-        index = search(index, items[i:i + ITEMS_AT_ONCE], frequency, window)
-    return matches_by_document(index)
+    index = index_words(docs, key, text)
+    return matches_by_document(index, [search(index, block, window)
+                                       for block in item_blocks(tests, item, item_text, words_at_once)])
 
 
 def without_leaks(docs: DataFrame, tests: DataFrame, text: str = "text") -> DataFrame:

@@ -150,6 +150,8 @@ def test_leaks_equal_brute_force(spark, docs, none):
         expected.append((key, len(words), len(hit), sorted(found)))
     got = [(r.key, r.n_words, r.n_hit, r["items"]) for r in decontamination.find_leaks(docs, tests).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+    blocks = decontamination.find_leaks(docs, tests, words_at_once=20)  # every item is a block of its own
+    assert blocks.exceptAll(decontamination.find_leaks(docs, tests)).count() == 0 and blocks.count() == len(got)
     kept = decontamination.without_leaks(docs, tests)
     assert kept.columns == docs.columns and kept.count() == sum(not e[2] for e in expected)
     assert decontamination.find_leaks(none, tests).count() == 0
