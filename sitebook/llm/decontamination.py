@@ -1,7 +1,7 @@
 """Test-set passages in a corpus, found through a positional inverted index.
 
-The index is built by the corpus's own partitions: a segment covers about half
-a megabyte of text and holds, for each word, the ascending places where it stands.
+The index is built by the corpus's own partitions: a segment covers about
+128 KB of text and holds, for each word, the ascending places where it stands.
 A word that is in every document is thus spread over all segments.  A phrase is
 found by moving its words' lists back by the words' offsets and intersecting
 them, from the word that is rarest in the whole corpus to the most common one;
@@ -32,6 +32,9 @@ WINDOW = 10
 NEAR_WORDS, NEAR_STRETCH = 5, 2
 """An item is near a place if its rarest words stand within so many times its length, in any order."""
 
+SEGMENT_BYTES = 1 << 17
+"""Text of a segment; its lists stay small enough for Java's heap to reuse their room at once."""
+
 WORDS_AT_ONCE = 250_000
 """Words of test items that are searched at a time; an item is never divided, so a longer one is a block of its own."""
 
@@ -43,14 +46,14 @@ def index_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """The stored index, one row per segment.
 
     keys and bounds: documents and the numbers of their first words; terms,
-    counts, places: the segment's words and their lists; segment: its number.
+    counts, places: the segment's words and their lists, as plain bytes since
+    Spark only carries them; segment: its number.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longs = pa.list_(pa.int64())
         for batch in batches:
             row = 0
-            for data, bounds in text_slices(batch.column(1)):
+            for data, bounds in text_slices(batch.column(1), SEGMENT_BYTES):
                 words = find_words(lower_ascii(data), bounds, ALPHANUMERIC)
                 at = np.argsort(words.hashes, kind="stable")
                 terms, counts = np.unique(words.hashes[at], return_counts=True)
@@ -58,13 +61,14 @@ def index_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 keys = batch.column(0).slice(row, n)
                 row += n
                 yield pa.record_batch([
-                    pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys), pa.array([words.rows], longs),
-                    pa.array([terms.view(np.int64)], longs), pa.array([counts], longs),
-                    pa.array([at.astype(np.int32).tobytes()])], ["keys", "bounds", "terms", "counts", "places"])
+                    pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys),
+                    pa.array([words.rows], pa.list_(pa.int64())), pa.array([terms.tobytes()]),
+                    pa.array([counts.tobytes()]), pa.array([at.astype(np.int32).tobytes()])],
+                    ["keys", "bounds", "terms", "counts", "places"])
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(key, text).mapInArrow(
-        work, f"keys array<{kind}>, bounds array<long>, terms array<long>, counts array<long>, places binary")
+        work, f"keys array<{kind}>, bounds array<long>, terms binary, counts binary, places binary")
     return stored(rows.withColumn("segment", F.monotonically_increasing_id()))
 
 
@@ -75,9 +79,9 @@ def term_frequencies(index: DataFrame, terms: np.ndarray) -> dict[int, int]:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
         for batch in batches:
-            held, counts = (c.flatten().to_numpy(zero_copy_only=False) for c in batch.columns)
-            at = positions_in(terms, held.view(np.uint64))
-            np.add.at(total, at[at >= 0], counts[at >= 0])
+            for held, counts in zip(*batch.columns):
+                at = positions_in(terms, np.frombuffer(held.as_py(), np.uint64))
+                total[at[at >= 0]] += np.frombuffer(counts.as_py(), np.int64)[at >= 0]
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(terms[found].view(np.int64)), pa.array(total[found])], ["term", "n"])
 
@@ -148,9 +152,10 @@ def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int) -
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                bounds, terms, counts = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in (1, 2, 3))
-                places = np.frombuffer(batch.column(4)[i].as_py(), np.int32).astype(np.int64)
-                hit, found = search_segment(queries, terms.view(np.uint64), counts, places, bounds)
+                bounds = batch.column(1)[i].values.to_numpy(zero_copy_only=False)
+                terms, counts, places = (np.frombuffer(batch.column(c)[i].as_py(), kind)
+                                         for c, kind in ((2, np.uint64), (3, np.int64), (4, np.int32)))
+                hit, found = search_segment(queries, terms, counts, places.astype(np.int64), bounds)
                 if found:
                     yield pa.record_batch([
                         batch.column(0).slice(i, 1), pa.array([np.packbits(hit).tobytes()]),

@@ -74,8 +74,8 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes and row bounds of about SLICE_BYTES of rows at a time; null is empty."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """UTF-8 bytes and row bounds of about ``size`` bytes of rows at a time; null is empty."""
     if not len(column):
         return
     column = pa.concat_arrays([column.cast(pa.large_string()).fill_null("")])
@@ -83,8 +83,8 @@ def text_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
-        stop = min(stop, row + SLICE_BYTES // 64, len(column))
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
+        stop = min(stop, row + size // 64, len(column))
         yield data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row]
         row = stop
 
