@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import os
 import tempfile
 
 from pyspark.sql import Window
@@ -57,3 +60,25 @@ def test_gate_pairs_match_batch_on_odd_rows_in_many_batches(spark, odd_dir):
     result = gate_stream.run_gate_pairs(spark, source, odd_dir, out, max_files_per_trigger=1)
     expected = attendance.split_for(spark, odd_dir)
     assert_frames_equal(result, expected)
+
+
+def test_gate_pairs_keep_state_per_hour_on_disk(spark):
+    """Copies of events and repeated card holders, with one state store that holds hours, not single events."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = [(i, dt.datetime(2025, 3, 5, hour, 10), person, kind, "SYS-NORTH", "turnstile", 1,
+            dt.datetime(2025, 3, 5, hour, 11)) for i, hour, person, kind in
+           [(1, 8, 1, "Normal entry"), (1, 8, 1, "Normal entry"), (2, 8, 2, "Normal entry"), (3, 17, 1, "Normal exit"),
+            (4, 18, 2, "Normal exit"), (3, 17, 1, "Normal exit"), (5, 19, 1, "Normal entry")]]
+    people = [(1, "A", "B", "C", 2, "Welder", "F", 0), (2, "D", "E", "F", 2, "Guard", "F", 1),
+              (2, "D", "E", "F", 2, "Guard", "F", 1)]
+    spark.createDataFrame(log, gate_stream.GATE_SCHEMA).write.parquet(f"{folder}/gate_events.parquet")
+    spark.createDataFrame(people, "person_id long, last_name string, first_name string, middle_name string, "
+                                  "org_id long, position_name string, function_name string, outstaff int"
+                          ).write.parquet(f"{folder}/people.parquet")
+    spark.createDataFrame([(1, None, "top"), (2, 1, "North")], "id long, parent_id long, name string"
+                          ).write.parquet(f"{folder}/org_units.parquet")
+    result = gate_stream.run_gate_pairs(spark, f"{folder}/gate_events.parquet", folder, f"{folder}/out")
+    rows = sorted((r.full_name, r.entry_event_id or 0, r.exit_event_id or 0) for r in result.collect())
+    assert rows == [("A B C", 1, 3), ("A B C", 5, 0), ("D E F", 0, 4), ("D E F", 2, 0), ("D E F", 2, 4)]
+    assert os.listdir(f"{folder}/out/_checkpoint/state") == ["0"]
+    assert glob.glob(f"{folder}/out/_checkpoint/state/0/*/*.zip")
