@@ -268,3 +268,31 @@ def test_numbering_does_not_rely_on_a_shared_exchange(spark):
     finally:
         spark.conf.set(key, before)
     assert got == _brute_numbers(rows)
+
+
+def test_stored_row_ids_are_dense_however_the_files_are_split(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    spark.range(1000).repartition(7).write.parquet(folder)
+    ids = [r.row_id for r in with_row_id(spark.read.parquet(folder)).collect()]
+    assert sorted(ids) == list(range(1000))
+
+
+def test_mart_moves_order_lines_once(spark):
+    """With all joins shuffled, order lines are dealt out by document and item and summed where they lie."""
+    shared = "'a' contractor, 'b' site, 'o' object, 'd' division, 'p' plan_type, 'g' item_group, 'u' unit, '2025' year, " \
+             "concat('July') month_name, date'2025-07-01' doc_date, 1.0D qty, 2.0D cost, 'cc' cost_centre"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, own in (("estimates", "id plan_line_id"), ("receipts", "string(id) document, 'i' item"),
+                      ("orders", "string(id) document, 'i' item, 't' item_type, 'no' prior_flag, 1 planned")):
+        spark.sql(f"select {own}, {shared} from range(50)").write.parquet(f"{folder}/{name}")
+    tables = [spark.read.parquet(f"{folder}/{name}") for name in ("estimates", "orders", "receipts")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        mart = procurement.sum_mart(procurement.stack_mart_sources(*tables))
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    wide = [line for line in plan.splitlines() if "Exchange hashpartitioning(contractor" in line and "cost_centre" in line]
+    assert len(wide) == 1  # for the other sources only
+    assert mart.agg(F.sum("ord_cost"), F.sum("rcv_cost"), F.sum("est_cost")).first()[:] == (100.0, 100.0, 100.0)
