@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from sitebook.functions.dates import parse_date_any
 from sitebook.operators.hierarchy import hierarchy_paths
 from sitebook.operators.layouts import parse_number
 from sitebook.plans import attendance, procurement, procurement_reports
-from sitebook.sources.store import default_store
+from sitebook.sources.store import TableStore, default_store
 from sitebook.streaming import gate_stream
 
 
@@ -42,6 +44,27 @@ def test_reports_follow_changed_source_files(spark, sf001):
     assert after > 5 * before > 0
 
 
+REPORTS = ["audience_monthly_provision"]
+
+RUN_REPORTS = """
+import sys
+from sitebook.plans import procurement_reports
+from sitebook.session import build_session
+source, warehouse, *reports = sys.argv[1:]
+spark = build_session("local[2]", shuffle_partitions=2, extra={"spark.sitebook.warehouse.dir": warehouse})
+for name in reports:
+    assert getattr(procurement_reports, f"{name}_job")(spark, source).count() > 0
+"""
+
+
+def test_reports_of_another_application_read_the_loaded_mart(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    procurement.run_nightly_load(spark, sf001, store)
+    subprocess.run([sys.executable, "-c", RUN_REPORTS, sf001, store.root, *REPORTS], check=True, timeout=300,
+                   cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert len(store.versions("procurement_mart")) == 1
+
+
 def test_staging_writes_its_row_counts(spark, sf001):
     rows = procurement.stage_orders_job(spark, sf001)
     (counts,) = default_store(spark).read("load_counts_orders").collect()
