@@ -44,7 +44,7 @@ def test_reports_follow_changed_source_files(spark, sf001):
     assert after > 5 * before > 0
 
 
-REPORTS = ["audience_monthly_provision", "unmapped_cost_centres", "provision_amount_labels"]
+REPORTS = ["audience_monthly_provision", "unmapped_cost_centres", "provision_amount_labels", "annual_kpis"]
 
 RUN_REPORTS = """
 import sys
