@@ -44,7 +44,8 @@ def test_reports_follow_changed_source_files(spark, sf001):
     assert after > 5 * before > 0
 
 
-REPORTS = ["audience_monthly_provision", "unmapped_cost_centres", "provision_amount_labels", "annual_kpis"]
+REPORTS = ["audience_monthly_provision", "unmapped_cost_centres", "provision_amount_labels", "annual_kpis",
+           "receipt_split"]
 
 RUN_REPORTS = """
 import sys
