@@ -296,3 +296,19 @@ def test_mart_moves_order_lines_once(spark):
     wide = [line for line in plan.splitlines() if "Exchange hashpartitioning(contractor" in line and "cost_centre" in line]
     assert len(wide) == 1  # for the other sources only
     assert mart.agg(F.sum("ord_cost"), F.sum("rcv_cost"), F.sum("est_cost")).first()[:] == (100.0, 100.0, 100.0)
+
+
+def test_mart_moves_order_and_receipt_lines_together(spark, sf001):
+    """One exchange by document and item carries whole lines, even with all joins shuffled."""
+    tables = [spark.read.parquet(f"{sf001}/{name}_lines.parquet").withColumns({"year": F.lit("2025"), "cost_centre": F.lit("cc")})
+              for name in ("estimate", "order", "receipt")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        mart = procurement.sum_mart(procurement.stack_mart_sources(*tables))
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = mart._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    steps = [step for step in plan.split("\n\n") if "hashpartitioning(document" in step and "item#" in step.split("hashpartitioning(")[1]]
+    assert len([step for step in steps if "doc_date#" in step]) == 1
