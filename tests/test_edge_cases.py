@@ -115,6 +115,28 @@ def test_receipt_with_both_flags_counts_in_and_off_plan(spark):
     assert total == 207.0
 
 
+def test_mart_keeps_lines_without_document_or_item(spark):
+    def order(document, item, flag):
+        return (document, item, None, *_shared(), "2025", "July", D(2025, 7, 1), 1.0, 50.0, flag, None, "cc")
+
+    def receipt(document, item, cost):
+        return (document, item, *_shared(), "2025", "March", D(2025, 3, 1), 1.0, cost, "cc")
+
+    orders = _lines(spark, [order("D1", None, "yes"), order(None, "A", "yes"), order("D2", "A", None),
+                            order("D2", "A", "no")], ORDER_DDL)
+    receipts = _lines(spark, [receipt("D1", None, 1.0), receipt(None, "A", 10.0), receipt("D2", "A", 100.0)], RECEIPT_DDL)
+    estimates = _lines(spark, [(1, *_shared(), "2025", "July", D(2025, 7, 1), 1.0, 7.0, "cc")], ESTIMATE_DDL)
+    mart = procurement.aggregate_mart(procurement.stack_mart_sources(estimates, orders, receipts))
+    sums = ["est_cost", "ord_cost", "rcv_cost", "early_cost", "advance_cost"]
+    got = {(r.document, r.item, r.month_no, r.prior_flag): tuple(r[c] for c in sums) for r in mart.collect()}
+    assert got == {
+        (None, None, 7, None): (7.0, 0.0, 0.0, 0.0, 0.0),
+        ("D1", None, 7, "yes"): (0.0, 50.0, 0.0, 0.0, 0.0), (None, "A", 7, "yes"): (0.0, 50.0, 0.0, 0.0, 0.0),
+        ("D2", "A", 7, None): (0.0, 50.0, 0.0, 100.0, 0.0), ("D2", "A", 7, "no"): (0.0, 50.0, 0.0, 100.0, 0.0),
+        ("D1", None, 3, None): (0.0, 0.0, 1.0, 0.0, 1.0), (None, "A", 3, None): (0.0, 0.0, 10.0, 0.0, 0.0),
+        ("D2", "A", 3, None): (0.0, 0.0, 100.0, 0.0, 100.0), ("D2", "A", 3, "no"): (0.0, 0.0, 100.0, 0.0, 0.0)}
+
+
 def test_variances_use_their_own_bases(spark):
     base = spark.createDataFrame(
         [(1, "January", "x", "1_G_1_N", "no", "1", "G", "N", 1, 0.0, 200.0, 0.0, 100.0, 0.0, 80.0,
